@@ -25,15 +25,23 @@ BROADCAST_MAX_ROWS = 500_000
 def row_count_at_most(df: DataFrame, max_rows: int) -> bool:
     """True when ``df`` holds at most ``max_rows`` rows.
 
-    Counts at most ``max_rows + 1`` rows, so the check stays cheap on a
-    large input as far as the plan allows a limit to stop early.
+    Counts at most ``max_rows + 1`` rows. Meant for scans of dimension
+    tables, where the count is one cheap job.
     """
     return df.limit(max_rows + 1).count() <= max_rows
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """``broadcast(df)`` when its row count is within the bound, else ``df``."""
-    return F.broadcast(df) if row_count_at_most(df, max_rows) else df
+def bounded_broadcast(df: DataFrame, row_bound: int | None = None, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """``broadcast(df)`` when its size is proven within ``max_rows``, else ``df``.
+
+    ``row_bound`` is a proven upper bound of the rows of ``df`` (for example
+    the row count of the dimension table it derives from); without one the
+    rows are counted, which suits only cheap inputs. Above the bound the join
+    is left to the planner: a shuffle join, or a broadcast that AQE picks
+    after measuring the side at run time.
+    """
+    small = row_bound <= max_rows if row_bound is not None else row_count_at_most(df, max_rows)
+    return F.broadcast(df) if small else df
 
 
 def null_safe_cond(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Column:
@@ -75,16 +83,15 @@ def attach_group_aggregates(
     df: DataFrame,
     keys: Sequence[str],
     aggs: Sequence[Column],
-    max_rows: int = BROADCAST_MAX_ROWS,
 ) -> DataFrame:
     """Add per-group aggregates to every row of its group (NULL keys a group).
 
     The scalable form of a whole-partition window: the aggregate is partial
     (map-side combined), so a hot group never lands in one task as raw rows.
-    The aggregated table holds one row per group; it is kept in memory,
-    counted, and broadcast when within the bound, else joined by a shuffle
-    join whose skewed partitions AQE splits.
+    The aggregated table (one row per group) is joined back without a hint:
+    AQE measures it when its stage completes and broadcasts it when small;
+    otherwise the sort-merge join runs with AQE's skew split, so the rows of
+    a hot group are spread over several tasks.
     """
-    stats = df.groupBy(*keys).agg(*aggs).persist()
-    side = F.broadcast(stats) if row_count_at_most(stats, max_rows) else stats
-    return join_null_safe(df, side, keys, "left")
+    stats = df.groupBy(*keys).agg(*aggs)
+    return join_null_safe(df, stats, keys, "left")

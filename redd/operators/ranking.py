@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from redd.operators.joins import attach_group_aggregates, bounded_broadcast, join_null_safe
+from redd.operators.joins import join_null_safe
 
 
 def reverse_position(
@@ -43,9 +43,7 @@ def reverse_position(
         F.coalesce(F.sum("__size").over(before), F.lit(0)).alias("__offset"),
         F.sum("__size").over(whole).alias("__n"),
     )
-    joined = join_null_safe(numbered, bounded_broadcast(offsets), [*group_cols, bucket_col], "left")
+    joined = join_null_safe(numbered, offsets, [*group_cols, bucket_col], "left")
     pos = F.col("__offset") + F.col("__rn")
     return joined.withColumn(out_col, (F.col("__n") - pos + 1).cast("int")).drop("__rn", "__offset", "__n")
 
-
-__all__ = ["reverse_position", "attach_group_aggregates"]

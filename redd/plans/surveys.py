@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from redd.functions import classify, returns
 from redd.functions.text import is_plain_number
-from redd.operators.joins import attach_group_aggregates, bounded_broadcast, join_null_safe, semi_null_safe
+from redd.operators.joins import attach_group_aggregates, join_null_safe, semi_null_safe
 from redd.schemas import SURVEY_COLUMNS
 from redd.sources.tables import read_surveys
 
@@ -193,7 +193,7 @@ def repeated_population_years(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("N_ROWS"), F.min(created).alias("FIRST_CREATED"), F.max(created).alias("LAST_CREATED"))
         .where(F.col("N_ROWS") >= 2)
     )
-    keys = bounded_broadcast(repeated.select("POP_ID", "ANALYSIS_YR"))
+    keys = repeated.select("POP_ID", "ANALYSIS_YR")
     versions = (
         semi_null_safe(surveys, keys, ["POP_ID", "ANALYSIS_YR"])
         .distinct()
