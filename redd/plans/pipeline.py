@@ -319,3 +319,90 @@ def multi_run_type_streams(spark: SparkSession, data_dir: str) -> DataFrame:
 def name_mismatch_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Entries whose survey stream name differs from the site name."""
     return tiles.name_mismatch_audit(TilePipeline.load(spark, data_dir).entries)
+
+
+ALL_TILES_COLUMNS = [
+    "FOCUS_GROUP",
+    "SLUG",
+    "KIND",
+    "NAME",
+    "ANALYSIS_YR",
+    "CATEGORY",
+    "CATEGORY_RANK",
+    "VALUE",
+    "N",
+    "ORDER",
+    "POSITION",
+    "CU_INDEX",
+    "CU_NAME",
+]
+
+
+def _tagged(df: DataFrame, kind: str, **cols) -> DataFrame:
+    """Project one output onto the common long layout of the whole run."""
+    types = {
+        "FOCUS_GROUP": "string",
+        "NAME": "string",
+        "ANALYSIS_YR": "int",
+        "CATEGORY": "string",
+        "CATEGORY_RANK": "int",
+        "VALUE": "double",
+        "N": "bigint",
+        "ORDER": "int",
+        "POSITION": "double",
+        "CU_INDEX": "string",
+        "CU_NAME": "string",
+    }
+    out = []
+    for name, t in types.items():
+        src = cols.get(name, F.col(name) if name in df.columns and name not in cols else None)
+        out.append((src if src is not None else F.lit(None)).cast(t).alias(name))
+    return (
+        df.select(*out)
+        .withColumn("KIND", F.lit(kind))
+        .withColumn("SLUG", slug(F.col("FOCUS_GROUP")))
+        .select(*ALL_TILES_COLUMNS)
+    )
+
+
+def all_species_tiles(
+    spark: SparkSession, data_dir: str, focus: Sequence[str] = FOCUS_SPECIES, pin: bool = True
+) -> DataFrame:
+    """The whole tile preparation for every focus species in one job.
+
+    The enriched rows feed every output, so their lineage is cut once with a
+    reliable checkpoint (``pin``); all outputs are then keyed by group and
+    returned in one long table: interest sites, missing streams, the stream
+    axis, both tile sets, unit labels and unit cuts (KIND tells them apart).
+    """
+    p = TilePipeline.load(spark, data_dir, focus=focus)
+    if pin:
+        p.enriched = p.pinned(p.enriched)
+    isites = p.interest_sites.withColumnRenamed("FOCUS_SPECIES", "FOCUS_GROUP")
+    missing = p.missing.withColumnRenamed("FOCUS_SPECIES", "FOCUS_GROUP")
+    parts = [
+        _tagged(isites, "site", NAME=F.col("SYSTEM_SITE"), CATEGORY=F.col("SPECIES_QUALIFIED")),
+        _tagged(missing, "missing", NAME=F.col("WATERBODY")),
+        _tagged(p.name_master, "axis", NAME=F.col("DISPLAY_NAME")),
+        _tagged(
+            p.pmax_tiles,
+            "pmax",
+            NAME=F.col("DISPLAY_NAME"),
+            CATEGORY=F.col("PMAX_CAT"),
+            CATEGORY_RANK=F.col("PMAX_CAT_RANK"),
+            VALUE=F.col("PMAX"),
+        ),
+        _tagged(
+            p.method_tiles,
+            "method",
+            NAME=F.col("DISPLAY_NAME"),
+            CATEGORY=F.col("STATUS_METHOD"),
+            CATEGORY_RANK=tiles.classify.status_method_rank(F.col("STATUS_METHOD")),
+        ),
+        _tagged(p.layout, "label", POSITION=F.col("LABEL_POS"), VALUE=F.col("MIDPOINT")),
+        _tagged(p.cuts, "cut", POSITION=F.col("CUT"), VALUE=F.col("HEIGHT")),
+    ]
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out

@@ -26,16 +26,14 @@ def member_site_names(members: DataFrame) -> DataFrame:
     return members.select("SYSTEM_SITE").distinct()
 
 
-def window_means(surveys: DataFrame, from5: int = WINDOW_FROM_5, from15: int = WINDOW_FROM_15) -> DataFrame:
-    """Mean and count of non-NULL reported returns in two recent windows.
-
-    One row per distinct (AREA, WATERBODY, SPECIES). A window with rows but no
-    value gives N = 0 and MEAN NULL; a window without rows gives both NULL.
-    """
+def window_partials(surveys: DataFrame, from5: int = WINDOW_FROM_5, from15: int = WINDOW_FROM_15) -> DataFrame:
+    """Per (AREA, WATERBODY, SPECIES): sum, non-NULL count and has-rows flag
+    of both windows. All three are combinable, so this is the map-side
+    combined first step of the window means (and the state of the stream)."""
     x = F.col("TOTAL_RETURN_TO_RIVER")
     yr = F.col("ANALYSIS_YR")
     in5, in15 = yr >= F.lit(from5), yr >= F.lit(from15)
-    per_area = surveys.groupBy("AREA", "WATERBODY", "SPECIES").agg(
+    return surveys.groupBy("AREA", "WATERBODY", "SPECIES").agg(
         F.sum(F.when(in5, x)).alias("s5"),
         F.count(F.when(in5, x)).alias("c5"),
         F.max(in5.cast("int")).alias("h5"),
@@ -43,6 +41,12 @@ def window_means(surveys: DataFrame, from5: int = WINDOW_FROM_5, from15: int = W
         F.count(F.when(in15, x)).alias("c15"),
         F.max(in15.cast("int")).alias("h15"),
     )
+
+
+def combine_partials(per_area: DataFrame) -> DataFrame:
+    """Window means per stream and species from the per-area partials, one
+    row per (AREA, WATERBODY, SPECIES). A window with rows but no value gives
+    N = 0 and MEAN NULL; a window without rows gives both NULL."""
     stream = Window.partitionBy("WATERBODY", "SPECIES")
     out = per_area
     for tag, s, c, h in (("5Y", "s5", "c5", "h5"), ("15Y", "s15", "c15", "h15")):
@@ -53,6 +57,12 @@ def window_means(surveys: DataFrame, from5: int = WINDOW_FROM_5, from15: int = W
     return out.select(*SUMMARY_COLUMNS)
 
 
+def window_means(surveys: DataFrame, from5: int = WINDOW_FROM_5, from15: int = WINDOW_FROM_15) -> DataFrame:
+    """Mean and count of non-NULL reported returns in two recent windows,
+    one row per distinct (AREA, WATERBODY, SPECIES)."""
+    return combine_partials(window_partials(surveys, from5, from15))
+
+
 def escapement_summary_df(
     surveys: DataFrame, members: DataFrame, from5: int = WINDOW_FROM_5, from15: int = WINDOW_FROM_15
 ) -> DataFrame:
