@@ -270,3 +270,107 @@ def interest_coverage(
         F.coalesce("N_YEARS_POSITIVE", F.lit(0)).cast("bigint").alias("N_YEARS_POSITIVE"),
         F.coalesce("MISSING", F.lit(False)).alias("MISSING"),
     )
+
+
+def _enriched_sql() -> str:
+    from redd.plans.sites import INTEREST_SITES_SQL
+    from redd.plans.surveys import STANDARDISED_SURVEYS_SQL
+
+    std = STANDARDISED_SURVEYS_SQL.replace(
+        "SELECT POP_ID, ANALYSIS_YR, WATERBODY, SPECIES, SPAWNERS,",
+        "SELECT AREA, GAZETTED_NAME, LOCAL_NAME_1, LOCAL_NAME_2, RUN_TYPE, ADULT_PRESENCE, ESTIMATE_CLASSIFICATION,"
+        " POP_ID, ANALYSIS_YR, WATERBODY, SPECIES, SPAWNERS,",
+    )
+    return f"""
+WITH std AS ({std}),
+isites AS ({INTEREST_SITES_SQL}),
+pops AS (SELECT DISTINCT FOCUS_SPECIES, POP_ID FROM isites),
+rows AS (
+  SELECT p.FOCUS_SPECIES, s.*, upper(s.WATERBODY) AS WB,
+    CASE WHEN ANALYSIS_YR < 1995 THEN 'Historical' WHEN ANALYSIS_YR < 2005 THEN 'Transition' ELSE 'Recent' END AS EPOCH,
+    CASE WHEN SPECIES <> 'Pink' THEN 'Normal' WHEN ANALYSIS_YR % 2 = 0 THEN 'Even' ELSE 'Odd' END AS YEAR_TYPE
+  FROM std s JOIN pops p ON s.POP_ID IS NOT DISTINCT FROM p.POP_ID
+  WHERE s.ESCAPEMENT IS NOT NULL AND s.SPECIES IN ('Chinook', 'Chum', 'Coho', 'Pink', 'Sockeye')
+),
+site_side AS (
+  SELECT FOCUS_SPECIES, POP_ID, SPECIES_QUALIFIED, SPP_GROUP, CU_NAME, CU_INDEX, SYSTEM_SITE, IS_INDICATOR,
+    CASE SPECIES_QUALIFIED WHEN 'PKE' THEN 'Even' WHEN 'PKO' THEN 'Odd' ELSE 'Normal' END AS YEAR_TYPE
+  FROM isites
+),
+j AS (
+  SELECT r.*, t.SYSTEM_SITE, t.SPECIES_QUALIFIED, t.SPP_GROUP, t.CU_INDEX, t.CU_NAME, t.IS_INDICATOR
+  FROM rows r LEFT JOIN site_side t ON r.FOCUS_SPECIES = t.FOCUS_SPECIES
+    AND r.POP_ID IS NOT DISTINCT FROM t.POP_ID AND r.YEAR_TYPE = t.YEAR_TYPE
+),
+m AS (
+  SELECT *, max(ESCAPEMENT) OVER (PARTITION BY FOCUS_SPECIES, WB, POP_ID, SPP_GROUP) AS MAX_ESC,
+    max(ESCAPEMENT) OVER (PARTITION BY FOCUS_SPECIES, WB, POP_ID, SPP_GROUP, EPOCH) AS MAX_ESC_EPOCH
+  FROM j
+)
+SELECT FOCUS_SPECIES, AREA, POP_ID, ANALYSIS_YR, WB, GAZETTED_NAME, LOCAL_NAME_1, LOCAL_NAME_2, SPECIES, RUN_TYPE,
+  RUN_TYPE_STD, ESCAPEMENT, Z, ADULT_PRESENCE, ESTIMATE_CLASSIFICATION, EPOCH, YEAR_TYPE, SYSTEM_SITE,
+  SPECIES_QUALIFIED, SPP_GROUP, CU_INDEX, CU_NAME, IS_INDICATOR, MAX_ESC, ESCAPEMENT / nullif(MAX_ESC, 0) AS PMAX,
+  MAX_ESC_EPOCH, ESCAPEMENT / nullif(MAX_ESC_EPOCH, 0) AS PMAX_EPOCH
+FROM m
+"""
+
+
+# Enriched survey rows as SQL over the tables (default run list and cuts).
+ENRICHED_SURVEYS_SQL = _enriched_sql()
+
+MISSING_STREAMS_SQL = f"""
+SELECT DISTINCT SPECIES AS FOCUS_SPECIES, upper(trim(regexp_replace(WATERBODY, '\\s+', ' ', 'g'))) AS WATERBODY
+FROM interest_streams i
+WHERE SPECIES IN ('Chinook', 'Coho', 'Chum', 'Sockeye', 'Steelhead')
+  AND NOT EXISTS (SELECT 1 FROM ({ENRICHED_SURVEYS_SQL}) e
+                  WHERE e.FOCUS_SPECIES = i.SPECIES AND e.WB = upper(trim(regexp_replace(i.WATERBODY, '\\s+', ' ', 'g'))))
+"""
+
+POPULATION_MAXIMA_SQL = f"""
+SELECT FOCUS_SPECIES, WB, POP_ID, SPP_GROUP, EPOCH, max(MAX_ESC) AS MAX_ESC, max(ESCAPEMENT) AS MAX_ESC_EPOCH,
+  count(DISTINCT ANALYSIS_YR) AS N_YEARS
+FROM ({ENRICHED_SURVEYS_SQL}) GROUP BY FOCUS_SPECIES, WB, POP_ID, SPP_GROUP, EPOCH
+"""
+
+EPOCH_MEAN_RETURNS_SQL = f"""
+SELECT FOCUS_SPECIES, WB, POP_ID, SPP_GROUP, EPOCH, count(*) AS N, avg(ESCAPEMENT) AS MEAN_ESC,
+  avg(PMAX) AS MEAN_PMAX, avg(PMAX_EPOCH) AS MEAN_PMAX_EPOCH
+FROM ({ENRICHED_SURVEYS_SQL}) GROUP BY FOCUS_SPECIES, WB, POP_ID, SPP_GROUP, EPOCH
+"""
+
+EPOCH_CROSSTAB_SQL = f"""
+SELECT FOCUS_SPECIES, WB, POP_ID,
+  nullif(count(*) FILTER (WHERE EPOCH = 'Historical'), 0) AS HISTORICAL,
+  nullif(count(*) FILTER (WHERE EPOCH = 'Transition'), 0) AS TRANSITION,
+  nullif(count(*) FILTER (WHERE EPOCH = 'Recent'), 0) AS RECENT
+FROM ({ENRICHED_SURVEYS_SQL}) GROUP BY FOCUS_SPECIES, WB, POP_ID
+"""
+
+CU_WINDOW_MEANS_SQL = f"""
+SELECT FOCUS_SPECIES, SPP_GROUP, CU_INDEX,
+  avg(ESCAPEMENT) FILTER (WHERE ANALYSIS_YR >= 2019) AS MEAN5Y, count(*) FILTER (WHERE ANALYSIS_YR >= 2019) AS N5Y,
+  count(DISTINCT POP_ID) FILTER (WHERE ANALYSIS_YR >= 2019) AS N_POPS5Y,
+  avg(ESCAPEMENT) FILTER (WHERE ANALYSIS_YR >= 2009) AS MEAN15Y, count(*) FILTER (WHERE ANALYSIS_YR >= 2009) AS N15Y,
+  count(DISTINCT POP_ID) FILTER (WHERE ANALYSIS_YR >= 2009) AS N_POPS15Y
+FROM ({ENRICHED_SURVEYS_SQL}) GROUP BY FOCUS_SPECIES, SPP_GROUP, CU_INDEX
+"""
+
+COVERAGE_SUMMARY_SQL = f"""
+WITH u AS (
+  SELECT FOCUS_SPECIES, SPECIES, SPP_GROUP, EPOCH, WB, POP_ID, count(DISTINCT ANALYSIS_YR) AS n_years,
+    min(ANALYSIS_YR) AS first, max(ANALYSIS_YR) AS last, bool_or(ESCAPEMENT > 0) AS monitored
+  FROM ({ENRICHED_SURVEYS_SQL}) GROUP BY ALL
+)
+SELECT FOCUS_SPECIES, SPECIES, SPP_GROUP, EPOCH, count(*) AS N_UNITS, count(DISTINCT POP_ID) AS N_POPS,
+  min(first) AS START, max(last) AS "END", count(DISTINCT POP_ID) FILTER (WHERE monitored) AS N_MONITORED,
+  sum(n_years) AS EFFORT
+FROM u GROUP BY FOCUS_SPECIES, SPECIES, SPP_GROUP, EPOCH
+"""
+
+INDICATOR_STYLE_SQL = f"""
+SELECT DISTINCT IS_INDICATOR,
+  CASE WHEN IS_INDICATOR = 'Y' THEN 'bold' WHEN IS_INDICATOR IS NOT NULL THEN 'plain' END AS FONT_FACE,
+  CASE WHEN IS_INDICATOR = 'Y' THEN 0.5 WHEN IS_INDICATOR IS NOT NULL THEN 0.25 END AS LINE_WIDTH,
+  CASE WHEN IS_INDICATOR = 'Y' THEN 'grey60' WHEN IS_INDICATOR IS NOT NULL THEN 'grey92' END AS LINE_COLOR
+FROM ({ENRICHED_SURVEYS_SQL})
+"""
