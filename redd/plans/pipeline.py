@@ -18,12 +18,19 @@ from pyspark.sql import functions as F
 from redd.functions.text import slug
 from redd.plans import enrichment, sites, tiles
 from redd.plans.surveys import standardise
+from redd.session import cut_lineage
 from redd.schemas import EPOCH_CUTS, FOCUS_SPECIES, WINDOW_FROM_5, WINDOW_FROM_15
 from redd.sources.tables import SurveyTables
 
 
 class TilePipeline:
-    """Lazily built DataFrames of the tile preparation for one set of tables."""
+    """Lazily built DataFrames of the tile preparation for one set of tables.
+
+    The enriched rows and the stream axis feed many joins and outputs; their
+    lineage is cut once (a reliable checkpoint in the session's checkpoint
+    folder), so every downstream plan starts from the stored rows instead of
+    repeating the survey scan, the standard score and the joins.
+    """
 
     def __init__(
         self,
@@ -60,7 +67,7 @@ class TilePipeline:
     @cached_property
     def enriched(self) -> DataFrame:
         bound = self.site_rows * len(self.focus)
-        return enrichment.enrich(self.standardised, self.interest_sites, self.epoch_cuts, bound)
+        return cut_lineage(enrichment.enrich(self.standardised, self.interest_sites, self.epoch_cuts, bound))
 
     @cached_property
     def missing(self) -> DataFrame:
@@ -76,7 +83,7 @@ class TilePipeline:
 
     @cached_property
     def name_master(self) -> DataFrame:
-        return tiles.name_master(self.entries, self.tables.overrides)
+        return cut_lineage(tiles.name_master(self.entries, self.tables.overrides))
 
     @cached_property
     def pmax_tiles(self) -> DataFrame:
@@ -98,11 +105,6 @@ class TilePipeline:
     def cuts(self) -> DataFrame:
         return tiles.group_cuts(self.name_master)
 
-    def pinned(self, df: DataFrame) -> DataFrame:
-        """Cut the lineage of a DataFrame reused by many outputs: a reliable
-        checkpoint in the session's checkpoint folder (survives executor loss)."""
-        return df.checkpoint(eager=True)
-
 
 # --- jobs ------------------------------------------------------------------
 
@@ -237,7 +239,7 @@ def pink_group_tiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Relative-abundance tiles of the Pink even-year and odd-year groups."""
     p = TilePipeline.load(spark, data_dir, focus=("Pink",))
     rows = tiles.pink_groups(p.enriched)
-    master = tiles.name_master(tiles.stream_entries(rows), p.tables.overrides)
+    master = cut_lineage(tiles.name_master(tiles.stream_entries(rows), p.tables.overrides))
     return tiles.pmax_tiles(rows, master)
 
 
@@ -365,19 +367,15 @@ def _tagged(df: DataFrame, kind: str, **cols) -> DataFrame:
     )
 
 
-def all_species_tiles(
-    spark: SparkSession, data_dir: str, focus: Sequence[str] = FOCUS_SPECIES, pin: bool = True
-) -> DataFrame:
+def all_species_tiles(spark: SparkSession, data_dir: str, focus: Sequence[str] = FOCUS_SPECIES) -> DataFrame:
     """The whole tile preparation for every focus species in one job.
 
-    The enriched rows feed every output, so their lineage is cut once with a
-    reliable checkpoint (``pin``); all outputs are then keyed by group and
-    returned in one long table: interest sites, missing streams, the stream
-    axis, both tile sets, unit labels and unit cuts (KIND tells them apart).
+    The enriched rows and the stream axis are stored once and feed every
+    output; all outputs are keyed by group and returned in one long table:
+    interest sites, missing streams, the stream axis, both tile sets, unit
+    labels and unit cuts (KIND tells them apart).
     """
     p = TilePipeline.load(spark, data_dir, focus=focus)
-    if pin:
-        p.enriched = p.pinned(p.enriched)
     isites = p.interest_sites.withColumnRenamed("FOCUS_SPECIES", "FOCUS_GROUP")
     missing = p.missing.withColumnRenamed("FOCUS_SPECIES", "FOCUS_GROUP")
     parts = [
