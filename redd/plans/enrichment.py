@@ -374,3 +374,90 @@ SELECT DISTINCT IS_INDICATOR,
   CASE WHEN IS_INDICATOR = 'Y' THEN 'grey60' WHEN IS_INDICATOR IS NOT NULL THEN 'grey92' END AS LINE_COLOR
 FROM ({ENRICHED_SURVEYS_SQL})
 """
+
+POPULATION_QUALIFIER_JOIN_SQL = f"""
+WITH std AS ({{std}}),
+rows AS (
+  SELECT POP_ID, ANALYSIS_YR, SPECIES, ESCAPEMENT,
+    CASE WHEN SPECIES <> 'Pink' THEN 'Normal' WHEN ANALYSIS_YR % 2 = 0 THEN 'Even' ELSE 'Odd' END AS YEAR_TYPE
+  FROM std WHERE ESCAPEMENT IS NOT NULL AND SPECIES IN ('Chinook', 'Chum', 'Coho', 'Pink', 'Sockeye')
+),
+g AS (SELECT *, CASE SPECIES_QUALIFIED WHEN 'PKE' THEN 'Even' WHEN 'PKO' THEN 'Odd' ELSE 'Normal' END AS YEAR_TYPE
+      FROM ({{groups}}))
+SELECT r.POP_ID, r.ANALYSIS_YR, r.SPECIES, r.ESCAPEMENT, r.YEAR_TYPE, g.SYSTEM_SITE, g.SPECIES_QUALIFIED, g.SPP_GROUP, g.CU_INDEX
+FROM rows r LEFT JOIN g ON r.POP_ID IS NOT DISTINCT FROM g.POP_ID AND r.YEAR_TYPE = g.YEAR_TYPE
+"""
+
+
+def _qualifier_sql() -> str:
+    from redd.plans.sites import SITE_SPECIES_GROUPS_SQL
+    from redd.plans.surveys import STANDARDISED_SURVEYS_SQL
+
+    return POPULATION_QUALIFIER_JOIN_SQL.replace("{std}", STANDARDISED_SURVEYS_SQL).replace(
+        "{groups}", SITE_SPECIES_GROUPS_SQL
+    )
+
+
+POPULATION_QUALIFIER_JOIN_SQL = _qualifier_sql()
+
+INTEREST_COVERAGE_SQL = f"""
+WITH k AS (SELECT DISTINCT upper(trim(regexp_replace(WATERBODY, '\\s+', ' ', 'g'))) AS KEY, SPECIES FROM interest_streams),
+d AS ({{sites}}),
+sc AS (SELECT SYSTEM_SITE AS KEY, count(*) AS N_SITE_ROWS, count(DISTINCT POP_ID) AS N_POPS FROM d GROUP BY SYSTEM_SITE),
+e AS ({ENRICHED_SURVEYS_SQL}),
+y AS (SELECT FOCUS_SPECIES AS SPECIES, WB AS KEY, min(ANALYSIS_YR) AS FIRST_YR, max(ANALYSIS_YR) AS LAST_YR,
+        count(DISTINCT ANALYSIS_YR) FILTER (WHERE ESCAPEMENT > 0) AS N_YEARS_POSITIVE FROM e GROUP BY ALL),
+m AS ({MISSING_STREAMS_SQL})
+SELECT k.KEY, k.SPECIES, coalesce(sc.N_SITE_ROWS, 0) AS N_SITE_ROWS, coalesce(sc.N_POPS, 0) AS N_POPS,
+  y.FIRST_YR, y.LAST_YR, coalesce(y.N_YEARS_POSITIVE, 0) AS N_YEARS_POSITIVE,
+  EXISTS (SELECT 1 FROM m WHERE m.FOCUS_SPECIES = k.SPECIES AND m.WATERBODY = k.KEY) AS MISSING
+FROM k LEFT JOIN sc ON sc.KEY = k.KEY LEFT JOIN y ON y.SPECIES = k.SPECIES AND y.KEY = k.KEY
+"""
+
+
+def _coverage_sql() -> str:
+    from redd.plans.sites import DISTINCT_SITES_SQL
+
+    return INTEREST_COVERAGE_SQL.replace("{sites}", DISTINCT_SITES_SQL)
+
+
+INTEREST_COVERAGE_SQL = _coverage_sql()
+
+INFILL_MISSING_SQL = f"""
+WITH e AS ({ENRICHED_SURVEYS_SQL}),
+m AS ({MISSING_STREAMS_SQL}),
+rows AS (
+  SELECT FOCUS_SPECIES, WB, SPECIES, ANALYSIS_YR, RUN_TYPE_STD, POP_ID, ESCAPEMENT, false AS INFILLED FROM e
+  UNION ALL
+  SELECT FOCUS_SPECIES, WATERBODY, 'Chinook', 2020, 'Fall', NULL, NULL, true FROM m
+  WHERE NOT EXISTS (SELECT 1 FROM e WHERE e.FOCUS_SPECIES = m.FOCUS_SPECIES AND e.WB = m.WATERBODY
+                    AND e.SPECIES = 'Chinook' AND e.ANALYSIS_YR = 2020 AND e.RUN_TYPE_STD = 'Fall')
+)
+SELECT FOCUS_SPECIES, WB, SPECIES, ANALYSIS_YR, RUN_TYPE_STD, POP_ID, ESCAPEMENT,
+  CASE RUN_TYPE_STD WHEN 'Early and Summer' THEN 1 WHEN 'Spring' THEN 2 WHEN 'Summer' THEN 3 WHEN 'Fall' THEN 4 END AS RUN_RANK,
+  INFILLED
+FROM rows
+"""
+
+# Stream entries of the species focus groups: one per distinct stream-population key.
+STREAM_ENTRIES_SQL = f"""
+SELECT FOCUS_SPECIES AS FOCUS_GROUP, AREA, WB, GAZETTED_NAME, LOCAL_NAME_1, LOCAL_NAME_2, SYSTEM_SITE, RUN_TYPE, POP_ID,
+  CU_INDEX, CU_NAME, SPECIES_QUALIFIED, IS_INDICATOR, bool_or(ESCAPEMENT > 0) AS ESC_AVAILABLE
+FROM ({ENRICHED_SURVEYS_SQL}) WHERE SPECIES = FOCUS_SPECIES
+GROUP BY ALL
+"""
+
+DUPLICATE_STREAM_NAMES_SQL = f"""
+SELECT FOCUS_GROUP, WB, count(*) AS N FROM ({STREAM_ENTRIES_SQL}) GROUP BY FOCUS_GROUP, WB HAVING count(*) >= 2
+"""
+
+MULTI_RUN_TYPE_STREAMS_SQL = f"""
+SELECT FOCUS_GROUP, WB, count(*) AS N_RUN_TYPES
+FROM (SELECT DISTINCT FOCUS_GROUP, WB, RUN_TYPE FROM ({STREAM_ENTRIES_SQL}))
+GROUP BY FOCUS_GROUP, WB HAVING count(*) >= 2
+"""
+
+NAME_MISMATCH_AUDIT_SQL = f"""
+SELECT FOCUS_GROUP, WB, SYSTEM_SITE, POP_ID, RUN_TYPE FROM ({STREAM_ENTRIES_SQL})
+WHERE WB IS NOT NULL AND SYSTEM_SITE IS NOT NULL AND WB <> SYSTEM_SITE
+"""

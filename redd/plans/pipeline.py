@@ -214,6 +214,12 @@ def name_master(spark: SparkSession, data_dir: str) -> DataFrame:
     return TilePipeline.load(spark, data_dir).name_master
 
 
+def stream_display_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Title case and display name of every distinct survey stream."""
+    t = SurveyTables.load(spark, data_dir)
+    return tiles.stream_display_names(t.surveys, t.overrides)
+
+
 def stream_axis_order(spark: SparkSession, data_dir: str) -> DataFrame:
     """Display names of each group's axis with their positions."""
     return TilePipeline.load(spark, data_dir).name_master.select("FOCUS_GROUP", "DISPLAY_NAME", "CU_INDEX", "ORDER")

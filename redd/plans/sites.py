@@ -207,3 +207,12 @@ SELECT FOCUS_SPECIES, SYSTEM_SITE, Y_LAT, X_LONGT, WATERSHED_CDE, FWA_WATERSHED_
   max(ids) FILTER (WHERE SPECIES_QUALIFIED = 'SER') AS SER
 FROM c GROUP BY FOCUS_SPECIES, SYSTEM_SITE, Y_LAT, X_LONGT, WATERSHED_CDE, FWA_WATERSHED_CDE
 """
+
+SPECIES_SLUGS_SQL = f"""
+WITH n AS (
+  SELECT DISTINCT {SPP_GROUP_SQL_EXPR} AS GROUP_NAME FROM ({DISTINCT_SITES_SQL})
+  UNION SELECT * FROM (VALUES ('Chinook'), ('Coho'), ('Chum'), ('Sockeye'), ('Steelhead')) AS f(GROUP_NAME)
+)
+SELECT GROUP_NAME, lower(regexp_replace(regexp_replace(GROUP_NAME, '[()]', '', 'g'), '\\s', '_', 'g')) AS SLUG
+FROM n WHERE GROUP_NAME IS NOT NULL
+"""

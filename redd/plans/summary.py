@@ -149,3 +149,12 @@ LEFT JOIN w15 ON w15.WATERBODY IS NOT DISTINCT FROM s.WATERBODY AND w15.SPECIES
 """
 
 MEMBER_SITE_NAMES_SQL = "SELECT DISTINCT SYSTEM_SITE FROM member_sites"
+
+INTEREST_AVERAGE_CHECK_SQL = f"""
+WITH s AS ({ESCAPEMENT_SUMMARY_SQL}),
+m AS (SELECT DISTINCT WATERBODY, SPECIES, MEAN5Y FROM s),
+i AS (SELECT upper(trim(regexp_replace(WATERBODY, '\\s+', ' ', 'g'))) AS KEY, SPECIES, Average09 AS AVERAGE09
+      FROM interest_streams WHERE Average09 IS NOT NULL)
+SELECT i.KEY, i.SPECIES, i.AVERAGE09, m.MEAN5Y, i.AVERAGE09 - m.MEAN5Y AS DIFF, abs(i.AVERAGE09 - m.MEAN5Y) <= 1 AS WITHIN_1
+FROM i LEFT JOIN m ON m.WATERBODY = i.KEY AND m.SPECIES = i.SPECIES
+"""

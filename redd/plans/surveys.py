@@ -362,3 +362,57 @@ SELECT WATERBODY, SPECIES, RUN_TYPE_STD, count(ESCAPEMENT) AS N, avg(ESCAPEMENT)
   count(*) FILTER (WHERE ESC_CAT = 'Low') AS N_LOW
 FROM s GROUP BY WATERBODY, SPECIES, RUN_TYPE_STD
 """
+
+ESCAPEMENT_OLD_SCHEMA_SQL = f"""
+WITH r AS (SELECT *, MAX_ESTIMATE AS ESCAPEMENT, {RUN_TYPE_STD_SQL_EXPR} AS RUN_TYPE_STD FROM survey_records),
+z AS (
+  SELECT *, CASE WHEN ESCAPEMENT IS NOT NULL AND s <> 0 THEN (ESCAPEMENT - m) / s END AS Z
+  FROM (SELECT *, avg(ESCAPEMENT) OVER g AS m, stddev_samp(ESCAPEMENT) OVER g AS s FROM r
+        WINDOW g AS (PARTITION BY WATERBODY, SPECIES, RUN_TYPE_STD))
+)
+SELECT POP_ID, ANALYSIS_YR, WATERBODY, SPECIES, RUN_TYPE_STD, ESCAPEMENT, Z,
+  CASE WHEN Z > 1 THEN 'High' WHEN Z < -1 THEN 'Low' WHEN Z IS NOT NULL THEN 'Avg' END AS ESC_CAT
+FROM z
+"""
+
+STATUS_METHOD_SQL = f"""
+WITH r AS (
+  SELECT POP_ID, ANALYSIS_YR, coalesce({TOTAL_RETURN_NEW_SQL_EXPR}, TOTAL_RETURN_TO_RIVER) AS ESCAPEMENT, ADULT_PRESENCE,
+    {METHOD_TYPE_SQL_EXPR} AS METHOD_TYPE
+  FROM survey_records
+), a AS (
+  SELECT *, CASE WHEN ESCAPEMENT IS NULL THEN false WHEN ESCAPEMENT = 0 THEN false WHEN ESCAPEMENT > 0 THEN true END AS AVAIL FROM r
+), s AS (
+  SELECT POP_ID, ANALYSIS_YR, METHOD_TYPE,
+    CASE WHEN NOT AVAIL AND (ADULT_PRESENCE IN ('NOT INSPECTED', 'UNKNOWN') OR ADULT_PRESENCE IS NULL) THEN 'Not Inspected'
+         WHEN NOT AVAIL AND ADULT_PRESENCE = 'NONE OBSERVED' THEN 'No Escapement'
+         WHEN NOT AVAIL AND ESCAPEMENT = 0 AND ADULT_PRESENCE = 'PRESENT' THEN 'No Escapement'
+         WHEN AVAIL AND ADULT_PRESENCE IN ('PRESENT', 'NONE OBSERVED') THEN 'Escapement'
+         ELSE 'Other' END AS STATUS
+  FROM a
+), m AS (
+  SELECT POP_ID, ANALYSIS_YR, STATUS, METHOD_TYPE,
+    CASE WHEN STATUS = 'Escapement' THEN METHOD_TYPE
+         WHEN STATUS IN ('Not Inspected', 'No Record') THEN 'Not Inspected/No Record'
+         WHEN STATUS = 'No Escapement' THEN 'No Escapement' END AS STATUS_METHOD
+  FROM s
+)
+SELECT *, CASE STATUS_METHOD WHEN 'True Abundance' THEN 1 WHEN 'Relative Abundance' THEN 2 WHEN 'Presence/Absence' THEN 3
+  WHEN 'Unknown' THEN 4 WHEN 'No Escapement' THEN 5 WHEN 'Not Inspected/No Record' THEN 6 END AS RANK
+FROM m
+"""
+
+SURVEY_PREVIEW_SQL = """
+SELECT AREA, WATERBODY, GAZETTED_NAME, LOCAL_NAME_1, LOCAL_NAME_2, POPULATION, RUN_TYPE, POP_ID, ANALYSIS_YR, SPECIES,
+  ADULT_PRESENCE, ESTIMATE_CLASSIFICATION, NATURAL_FEMALES, NATURAL_MALES, CREATED_DTT, MAX_ESTIMATE,
+  NATURAL_ADULT_SPAWNERS, NATURAL_JACK_SPAWNERS, NATURAL_SPAWNERS_TOTAL, ADULT_BROODSTOCK_REMOVALS,
+  JACK_BROODSTOCK_REMOVALS, TOTAL_BROODSTOCK_REMOVALS, OTHER_REMOVALS, TOTAL_RETURN_TO_RIVER
+FROM survey_records
+ORDER BY POP_ID NULLS LAST, ANALYSIS_YR NULLS LAST, CREATED_DTT NULLS LAST, AREA NULLS LAST, WATERBODY NULLS LAST,
+  GAZETTED_NAME NULLS LAST, LOCAL_NAME_1 NULLS LAST, LOCAL_NAME_2 NULLS LAST, POPULATION NULLS LAST, RUN_TYPE NULLS LAST,
+  SPECIES NULLS LAST, ADULT_PRESENCE NULLS LAST, ESTIMATE_CLASSIFICATION NULLS LAST, NATURAL_FEMALES NULLS LAST,
+  NATURAL_MALES NULLS LAST, MAX_ESTIMATE NULLS LAST, NATURAL_ADULT_SPAWNERS NULLS LAST, NATURAL_JACK_SPAWNERS NULLS LAST,
+  NATURAL_SPAWNERS_TOTAL NULLS LAST, ADULT_BROODSTOCK_REMOVALS NULLS LAST, JACK_BROODSTOCK_REMOVALS NULLS LAST,
+  TOTAL_BROODSTOCK_REMOVALS NULLS LAST, OTHER_REMOVALS NULLS LAST, TOTAL_RETURN_TO_RIVER NULLS LAST
+LIMIT 6
+"""

@@ -117,6 +117,15 @@ def with_display_name(entries: DataFrame, overrides: DataFrame) -> DataFrame:
     return named.withColumn("DISPLAY_NAME", display).drop("__title", "__override", "NAME_TITLE", "__n_run_types")
 
 
+def stream_display_names(surveys: DataFrame, overrides: DataFrame) -> DataFrame:
+    """Title and display name of every distinct upper-cased survey stream."""
+    names = surveys.select(F.upper(F.col("WATERBODY")).alias("WB")).distinct()
+    titled = names.withColumn("TITLE", title_case(F.col("WB")))
+    over = bounded_broadcast(override_map(overrides))
+    named = titled.join(over, titled["TITLE"] == over["NAME_TITLE"], "left")
+    return named.select("WB", "TITLE", F.coalesce(F.col("__override"), F.col("TITLE")).alias("DISPLAY"))
+
+
 def name_master(entries: DataFrame, overrides: DataFrame) -> DataFrame:
     """The stream axis of each group, with styling and reverse position ORDER.
 

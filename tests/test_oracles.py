@@ -34,6 +34,17 @@ CASES = {
     "cu_window_means": (pipeline.cu_window_means, enrichment.CU_WINDOW_MEANS_SQL),
     "coverage_summary": (pipeline.coverage_summary, enrichment.COVERAGE_SUMMARY_SQL),
     "indicator_style": (pipeline.indicator_style, enrichment.INDICATOR_STYLE_SQL),
+    "escapement_old_schema": (surveys.escapement_old_schema, surveys.ESCAPEMENT_OLD_SCHEMA_SQL),
+    "status_method": (surveys.status_method, surveys.STATUS_METHOD_SQL),
+    "survey_preview": (surveys.survey_preview, surveys.SURVEY_PREVIEW_SQL),
+    "interest_average_check": (summary.interest_average_check, summary.INTEREST_AVERAGE_CHECK_SQL),
+    "population_qualifier_join": (pipeline.population_qualifier_join, enrichment.POPULATION_QUALIFIER_JOIN_SQL),
+    "interest_coverage": (pipeline.interest_coverage, enrichment.INTEREST_COVERAGE_SQL),
+    "infill_missing": (pipeline.infill_missing, enrichment.INFILL_MISSING_SQL),
+    "duplicate_stream_names": (pipeline.duplicate_stream_names, enrichment.DUPLICATE_STREAM_NAMES_SQL),
+    "multi_run_type_streams": (pipeline.multi_run_type_streams, enrichment.MULTI_RUN_TYPE_STREAMS_SQL),
+    "name_mismatch_audit": (pipeline.name_mismatch_audit, enrichment.NAME_MISMATCH_AUDIT_SQL),
+    "species_slugs": (pipeline.species_slugs, sites.SPECIES_SLUGS_SQL),
 }
 
 

@@ -88,3 +88,100 @@ def test_title_case_word_rule(spark):
     got = [r[0] for r in df.select(title_case(df["t"])).collect()]
     assert got == [ref.title(t) for t in texts]
     assert got[0] == "La-Tesh Creek" and got[1] == "O'kalo River" and got[2] == "St. Mary's Lake"
+
+
+def test_stream_display_names(spark, mid_dir):
+    con = duck(mid_dir)
+    wbs = [r[0] for r in con.execute("SELECT DISTINCT upper(WATERBODY) FROM survey_records").fetchall()]
+    over = {}
+    for name_title, display in con.execute("SELECT NAME_TITLE, DISPLAY_NAME FROM display_overrides").fetchall():
+        over[name_title] = min(display, over.get(name_title, display))
+    want = [{"WB": w, "TITLE": ref.title(w), "DISPLAY": over.get(ref.title(w), ref.title(w))} for w in wbs]
+    got = as_dicts(pipeline.stream_display_names(spark, mid_dir))
+    assert canon(got, ["WB", "TITLE", "DISPLAY"]) == canon(want, ["WB", "TITLE", "DISPLAY"])
+
+
+def test_display_unique_and_extent(spark, case):
+    folder, _, master = case
+    counts = {}
+    for m in master:
+        key = (m["FOCUS_GROUP"], m["DISPLAY_NAME"])
+        counts[key] = counts.get(key, 0) + 1
+    want = [{"FOCUS_GROUP": g, "DISPLAY_NAME": d, "N": n} for (g, d), n in counts.items() if n >= 2]
+    got = as_dicts(pipeline.check_display_unique(spark, folder))
+    assert canon(got, ["FOCUS_GROUP", "DISPLAY_NAME", "N"]) == canon(want, ["FOCUS_GROUP", "DISPLAY_NAME", "N"])
+    labels, _ = ref.layout(master)
+    extent = {r["FOCUS_GROUP"]: r for r in as_dicts(pipeline.layout_extent(spark, folder))}
+    for g in {m["FOCUS_GROUP"] for m in master}:
+        rows = [m for m in master if m["FOCUS_GROUP"] == g]
+        e = extent[g]
+        assert e["N_STREAMS"] == len(rows) == e["MAX_ORDER"]
+        assert e["N_UNITS"] == len({m["CU_INDEX"] for m in rows})
+        assert e["HEIGHT"] == pytest.approx(len(rows) * 0.2 + 2)
+        lengths = [len(lb["CU_INDEX"]) for lb in labels if lb["FOCUS_GROUP"] == g and lb["CU_INDEX"] is not None]
+        assert e["BUFFER"] == (max(lengths) if lengths else None)
+
+
+def test_tile_counts(spark, case):
+    folder, rows, master = case
+    pmax = ref.pmax_tiles(rows, master)
+    cells, years = {}, {}
+    for t in pmax:
+        key = (t["FOCUS_GROUP"], t["ANALYSIS_YR"], t["PMAX_CAT"])
+        cells[key] = cells.get(key, 0) + 1
+        years[key[:2]] = years.get(key[:2], 0) + 1
+    want = [dict(FOCUS_GROUP=g, ANALYSIS_YR=y, PMAX_CAT=c, N=n, SHARE=n / years[(g, y)]) for (g, y, c), n in cells.items()]
+    cols = ["FOCUS_GROUP", "ANALYSIS_YR", "PMAX_CAT", "N", "SHARE"]
+    assert canon(as_dicts(pipeline.pmax_category_counts(spark, folder)), cols) == canon(want, cols)
+
+    method = ref.method_tiles(rows, master)
+    agg = {}
+    for t in method:
+        key = (t["FOCUS_GROUP"], t["ANALYSIS_YR"], t["STATUS_METHOD"])
+        names, n = agg.get(key, (set(), 0))
+        names.add(t["DISPLAY_NAME"])
+        agg[key] = (names, n + t["N"])
+    want = [
+        dict(FOCUS_GROUP=g, ANALYSIS_YR=y, STATUS_METHOD=s, N_STREAMS=len(names), N_RECORDS=n,
+             RANK=ref.LEGEND.index(s) + 1 if s else None)
+        for (g, y, s), (names, n) in agg.items()
+    ]
+    cols = ["FOCUS_GROUP", "ANALYSIS_YR", "STATUS_METHOD", "N_STREAMS", "N_RECORDS", "RANK"]
+    assert canon(as_dicts(pipeline.status_method_year_counts(spark, folder)), cols) == canon(want, cols)
+    after = [t for t in method if t["ANALYSIS_YR"] > 1954]
+    assert canon(as_dicts(pipeline.method_tiles_after_year(spark, folder)), tiles.METHOD_TILE_COLUMNS) == canon(
+        after, tiles.METHOD_TILE_COLUMNS
+    )
+
+
+def test_year_grid_law(spark, case):
+    folder, _, _ = case
+    grid = pipeline.survey_year_grid(spark, folder)
+    for g in [r[0] for r in grid.select("FOCUS_GROUP").distinct().collect()]:
+        part = grid.where(grid["FOCUS_GROUP"] == g)
+        product = (
+            part.select("SPECIES").distinct().count()
+            * part.select("ANALYSIS_YR").distinct().count()
+            * part.select("DISPLAY_NAME").distinct().count()
+        )
+        assert part.count() >= product
+
+
+def test_pink_group_tiles(spark, mid_dir):
+    con = duck(mid_dir)
+    sql = enrichment.ENRICHED_SURVEYS_SQL.replace(
+        "WHERE SPECIES IN ('Chinook', 'Coho', 'Chum', 'Sockeye', 'Steelhead')", "WHERE SPECIES IN ('Pink')"
+    )
+    cur = con.execute(sql)
+    names = [d[0] for d in cur.description]
+    enriched = [dict(zip(names, r)) for r in cur.fetchall()]
+    rows = [
+        dict(r, FOCUS_GROUP=r["SPP_GROUP"])
+        for r in enriched
+        if r["FOCUS_SPECIES"] == "Pink" and r["SPP_GROUP"] in ("Pink (even)", "Pink (odd)")
+    ]
+    overrides = con.execute("SELECT NAME_TITLE, DISPLAY_NAME FROM display_overrides").fetchall()
+    master = ref.name_master(rows, overrides)
+    want = ref.pmax_tiles(rows, master)
+    got = as_dicts(pipeline.pink_group_tiles(spark, mid_dir))
+    assert want and canon(got, tiles.PMAX_TILE_COLUMNS) == canon(want, tiles.PMAX_TILE_COLUMNS)
