@@ -9,7 +9,7 @@ from redd.schemas import SURVEY_COLUMNS
 from redd.sources import ingest, sinks
 from redd.sources.tables import read_members, read_surveys
 from redd.streaming import summary as stream_summary
-from tests.conftest import rows_of_spark
+from tests.conftest import assert_rows_close, rows_of_spark
 
 
 def test_survey_ingest_law_and_layout(spark, odd_dir, tmp_path):
@@ -23,7 +23,7 @@ def test_survey_ingest_law_and_layout(spark, odd_dir, tmp_path):
     species_dirs = os.listdir(os.path.join(out, "data", f"version={version}", "ROW_STATUS=accepted"))
     assert all(d.startswith("SPECIES=") for d in species_dirs if not d.startswith((".", "_")))
     again, _ = ingest.ingest_surveys(spark, odd_dir, out)
-    assert rows_of_spark(again) == rows_of_spark(accepted)
+    assert_rows_close(rows_of_spark(again), rows_of_spark(accepted))
 
 
 def test_site_ingest_keeps_blank_text(spark, odd_dir, tmp_path):
@@ -45,7 +45,7 @@ def test_distinct_site_export_round_trip(spark, odd_dir, tmp_path):
     want = spark.read.parquet(f"{odd_dir}/system_sites.parquet").select(
         F.coalesce("SYSTEM_SITE", F.lit("")).alias("SYSTEM_SITE"), "Y_LAT", "X_LONGT"
     ).distinct()
-    assert rows_of_spark(got) == rows_of_spark(want)
+    assert_rows_close(rows_of_spark(got), rows_of_spark(want))
 
 
 def test_tile_export_reports_what_it_wrote(spark, mid_dir, tmp_path):
@@ -70,7 +70,8 @@ def test_merge_is_order_independent_and_idempotent(spark, odd_dir, tmp_path):
     merge.merge_batch(spark, b, str(tmp_path / "ba"))
     merge.merge_batch(spark, a, str(tmp_path / "ba"))
     ba = rows_of_spark(merge.merge_batch(spark, a, str(tmp_path / "ba")))
-    assert once == ab == ba
+    assert_rows_close(once, ab)
+    assert_rows_close(once, ba)
     keys = rows.select("POP_ID", "ANALYSIS_YR").distinct().count()
     assert len(once) == keys
 
@@ -112,8 +113,8 @@ def test_stream_restart_counts_each_row_once(spark, odd_dir, tmp_path):
     after = stream_summary.run_summary_stream(spark, str(source), members, state)
     again = stream_summary.run_summary_stream(spark, str(source), members, state)
     want = rows_of_spark(summary.escapement_summary_df(rows, members))
-    assert rows_of_spark(after) == want
-    assert rows_of_spark(again) == want
+    assert_rows_close(rows_of_spark(after), want)
+    assert_rows_close(rows_of_spark(again), want)
 
 
 def test_all_species_tiles_holds_every_part(spark, mid_dir):

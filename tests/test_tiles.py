@@ -5,7 +5,7 @@ import pytest
 from redd.functions.text import title_case
 from redd.plans import enrichment, pipeline, tiles
 from tests import tile_reference as ref
-from tests.conftest import _norm, duck
+from tests.conftest import assert_rows_close, canon_rows, duck
 
 
 def as_dicts(df):
@@ -13,7 +13,7 @@ def as_dicts(df):
 
 
 def canon(rows, cols):
-    return sorted((tuple(_norm(r[c]) for c in cols) for r in rows), key=repr)
+    return canon_rows(rows, cols)
 
 
 @pytest.fixture(scope="module", params=["mid_dir", "odd_dir"])
@@ -32,7 +32,7 @@ def case(request, spark):
 def test_name_master(spark, case):
     folder, _, master = case
     got = as_dicts(pipeline.name_master(spark, folder))
-    assert canon(got, tiles.NAME_MASTER_COLUMNS) == canon(master, tiles.NAME_MASTER_COLUMNS)
+    assert_rows_close(canon(got, tiles.NAME_MASTER_COLUMNS), canon(master, tiles.NAME_MASTER_COLUMNS))
 
 
 def test_axis_order_is_a_permutation(spark, case):
@@ -48,22 +48,23 @@ def test_axis_order_is_a_permutation(spark, case):
 def test_pmax_tiles(spark, case):
     folder, rows, master = case
     got = as_dicts(pipeline.pmax_tiles(spark, folder))
-    assert canon(got, tiles.PMAX_TILE_COLUMNS) == canon(ref.pmax_tiles(rows, master), tiles.PMAX_TILE_COLUMNS)
+    assert_rows_close(canon(got, tiles.PMAX_TILE_COLUMNS), canon(ref.pmax_tiles(rows, master), tiles.PMAX_TILE_COLUMNS))
 
 
 def test_method_tiles(spark, case):
     folder, rows, master = case
     got = as_dicts(pipeline.method_tiles(spark, folder))
-    assert canon(got, tiles.METHOD_TILE_COLUMNS) == canon(ref.method_tiles(rows, master), tiles.METHOD_TILE_COLUMNS)
+    assert_rows_close(canon(got, tiles.METHOD_TILE_COLUMNS), canon(ref.method_tiles(rows, master), tiles.METHOD_TILE_COLUMNS))
 
 
 def test_layout_and_cuts(spark, case):
     folder, _, master = case
     labels, cuts = ref.layout(master)
     cols = ["FOCUS_GROUP", "CU_INDEX", "CU_NAME", "MIDPOINT", "LABEL_POS", "BUFFER"]
-    assert canon(as_dicts(pipeline.group_layout(spark, folder)), cols) == canon(labels, cols)
-    assert canon(as_dicts(pipeline.group_cuts(spark, folder)), ["FOCUS_GROUP", "CUT", "HEIGHT"]) == canon(
-        cuts, ["FOCUS_GROUP", "CUT", "HEIGHT"]
+    assert_rows_close(canon(as_dicts(pipeline.group_layout(spark, folder)), cols), canon(labels, cols))
+    assert_rows_close(
+        canon(as_dicts(pipeline.group_cuts(spark, folder)), ["FOCUS_GROUP", "CUT", "HEIGHT"]),
+        canon(cuts, ["FOCUS_GROUP", "CUT", "HEIGHT"]),
     )
 
 
@@ -98,7 +99,7 @@ def test_stream_display_names(spark, mid_dir):
         over[name_title] = min(display, over.get(name_title, display))
     want = [{"WB": w, "TITLE": ref.title(w), "DISPLAY": over.get(ref.title(w), ref.title(w))} for w in wbs]
     got = as_dicts(pipeline.stream_display_names(spark, mid_dir))
-    assert canon(got, ["WB", "TITLE", "DISPLAY"]) == canon(want, ["WB", "TITLE", "DISPLAY"])
+    assert_rows_close(canon(got, ["WB", "TITLE", "DISPLAY"]), canon(want, ["WB", "TITLE", "DISPLAY"]))
 
 
 def test_display_unique_and_extent(spark, case):
@@ -109,7 +110,7 @@ def test_display_unique_and_extent(spark, case):
         counts[key] = counts.get(key, 0) + 1
     want = [{"FOCUS_GROUP": g, "DISPLAY_NAME": d, "N": n} for (g, d), n in counts.items() if n >= 2]
     got = as_dicts(pipeline.check_display_unique(spark, folder))
-    assert canon(got, ["FOCUS_GROUP", "DISPLAY_NAME", "N"]) == canon(want, ["FOCUS_GROUP", "DISPLAY_NAME", "N"])
+    assert_rows_close(canon(got, ["FOCUS_GROUP", "DISPLAY_NAME", "N"]), canon(want, ["FOCUS_GROUP", "DISPLAY_NAME", "N"]))
     labels, _ = ref.layout(master)
     extent = {r["FOCUS_GROUP"]: r for r in as_dicts(pipeline.layout_extent(spark, folder))}
     for g in {m["FOCUS_GROUP"] for m in master}:
@@ -132,7 +133,7 @@ def test_tile_counts(spark, case):
         years[key[:2]] = years.get(key[:2], 0) + 1
     want = [dict(FOCUS_GROUP=g, ANALYSIS_YR=y, PMAX_CAT=c, N=n, SHARE=n / years[(g, y)]) for (g, y, c), n in cells.items()]
     cols = ["FOCUS_GROUP", "ANALYSIS_YR", "PMAX_CAT", "N", "SHARE"]
-    assert canon(as_dicts(pipeline.pmax_category_counts(spark, folder)), cols) == canon(want, cols)
+    assert_rows_close(canon(as_dicts(pipeline.pmax_category_counts(spark, folder)), cols), canon(want, cols))
 
     method = ref.method_tiles(rows, master)
     agg = {}
@@ -147,10 +148,11 @@ def test_tile_counts(spark, case):
         for (g, y, s), (names, n) in agg.items()
     ]
     cols = ["FOCUS_GROUP", "ANALYSIS_YR", "STATUS_METHOD", "N_STREAMS", "N_RECORDS", "RANK"]
-    assert canon(as_dicts(pipeline.status_method_year_counts(spark, folder)), cols) == canon(want, cols)
+    assert_rows_close(canon(as_dicts(pipeline.status_method_year_counts(spark, folder)), cols), canon(want, cols))
     after = [t for t in method if t["ANALYSIS_YR"] > 1954]
-    assert canon(as_dicts(pipeline.method_tiles_after_year(spark, folder)), tiles.METHOD_TILE_COLUMNS) == canon(
-        after, tiles.METHOD_TILE_COLUMNS
+    assert_rows_close(
+        canon(as_dicts(pipeline.method_tiles_after_year(spark, folder)), tiles.METHOD_TILE_COLUMNS),
+        canon(after, tiles.METHOD_TILE_COLUMNS),
     )
 
 
@@ -184,4 +186,5 @@ def test_pink_group_tiles(spark, mid_dir):
     master = ref.name_master(rows, overrides)
     want = ref.pmax_tiles(rows, master)
     got = as_dicts(pipeline.pink_group_tiles(spark, mid_dir))
-    assert want and canon(got, tiles.PMAX_TILE_COLUMNS) == canon(want, tiles.PMAX_TILE_COLUMNS)
+    assert want
+    assert_rows_close(canon(got, tiles.PMAX_TILE_COLUMNS), canon(want, tiles.PMAX_TILE_COLUMNS))
