@@ -1,10 +1,10 @@
 """The tile preparation as one plan keyed by focus species and group.
 
-``TilePipeline`` builds each intermediate DataFrame once (lazily) from the
+``TilePreparation`` builds each intermediate DataFrame once (lazily) from the
 input tables: standardised surveys, interest sites, enriched rows, stream
 entries, the stream axis, tiles and layout. Every public job below is a
 function of (spark, data_dir) that reads the tables and returns one
-DataFrame of the pipeline.
+DataFrame of the preparation.
 """
 
 from __future__ import annotations
@@ -23,7 +23,7 @@ from redd.schemas import EPOCH_CUTS, FOCUS_SPECIES, WINDOW_FROM_5, WINDOW_FROM_1
 from redd.sources.tables import SurveyTables
 
 
-class TilePipeline:
+class TilePreparation:
     """Lazily built DataFrames of the tile preparation for one set of tables.
 
     The enriched rows and the stream axis feed many joins and outputs; their
@@ -43,7 +43,7 @@ class TilePipeline:
         self.epoch_cuts = tuple(epoch_cuts)
 
     @classmethod
-    def load(cls, spark: SparkSession, data_dir: str, **kwargs) -> "TilePipeline":
+    def load(cls, spark: SparkSession, data_dir: str, **kwargs) -> "TilePreparation":
         return cls(SurveyTables.load(spark, data_dir), **kwargs)
 
     @cached_property
@@ -111,22 +111,22 @@ class TilePipeline:
 
 def interest_sites(spark: SparkSession, data_dir: str, focus: Sequence[str] = FOCUS_SPECIES) -> DataFrame:
     """Per focus species, the distinct site rows of its interest streams."""
-    return TilePipeline.load(spark, data_dir, focus=focus).interest_sites
+    return TilePreparation.load(spark, data_dir, focus=focus).interest_sites
 
 
 def population_crosswalk(spark: SparkSession, data_dir: str) -> DataFrame:
     """Population ids per interest site and qualified code, one column per code."""
-    return sites.population_crosswalk(TilePipeline.load(spark, data_dir).interest_sites)
+    return sites.population_crosswalk(TilePreparation.load(spark, data_dir).interest_sites)
 
 
 def code_group_crosstab(spark: SparkSession, data_dir: str) -> DataFrame:
     """Interest site rows per unit name by qualified code."""
-    return sites.code_group_crosstab(TilePipeline.load(spark, data_dir).interest_sites)
+    return sites.code_group_crosstab(TilePreparation.load(spark, data_dir).interest_sites)
 
 
 def indicator_status_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Interest sites with indicator status from the whole site list."""
-    p = TilePipeline.load(spark, data_dir)
+    p = TilePreparation.load(spark, data_dir)
     return sites.indicator_status_join(p.interest_sites, p.tables.sites)
 
 
@@ -151,67 +151,67 @@ def enriched_surveys(
 ) -> DataFrame:
     """Interest-population survey rows per focus species with site, unit,
     epoch and share of the population's maximum."""
-    return TilePipeline.load(spark, data_dir, focus=focus, epoch_cuts=epoch_cuts).enriched
+    return TilePreparation.load(spark, data_dir, focus=focus, epoch_cuts=epoch_cuts).enriched
 
 
 def population_qualifier_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Surveyed rows of the five species joined to the whole site list."""
-    p = TilePipeline.load(spark, data_dir)
+    p = TilePreparation.load(spark, data_dir)
     return enrichment.population_qualifier_join(p.standardised, sites.site_species_groups(p.tables.sites), p.site_rows)
 
 
 def missing_streams(spark: SparkSession, data_dir: str, focus: Sequence[str] = FOCUS_SPECIES) -> DataFrame:
     """Interest streams of each focus species without enriched survey data."""
-    return TilePipeline.load(spark, data_dir, focus=focus).missing
+    return TilePreparation.load(spark, data_dir, focus=focus).missing
 
 
 def population_maxima(spark: SparkSession, data_dir: str) -> DataFrame:
     """Maximum return per stream, population, group and epoch."""
-    return enrichment.population_maxima(TilePipeline.load(spark, data_dir).enriched)
+    return enrichment.population_maxima(TilePreparation.load(spark, data_dir).enriched)
 
 
 def epoch_mean_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean return and shares of maximum per population and epoch."""
-    return enrichment.epoch_mean_returns(TilePipeline.load(spark, data_dir).enriched)
+    return enrichment.epoch_mean_returns(TilePreparation.load(spark, data_dir).enriched)
 
 
 def epoch_crosstab(spark: SparkSession, data_dir: str) -> DataFrame:
     """Enriched rows per epoch for each stream and population, wide."""
-    return enrichment.epoch_crosstab(TilePipeline.load(spark, data_dir).enriched)
+    return enrichment.epoch_crosstab(TilePreparation.load(spark, data_dir).enriched)
 
 
 def cu_window_means(
     spark: SparkSession, data_dir: str, from5: int = WINDOW_FROM_5, from15: int = WINDOW_FROM_15
 ) -> DataFrame:
     """Recent-window mean recomputed return per unit and species group."""
-    return enrichment.cu_window_means(TilePipeline.load(spark, data_dir).enriched, from5, from15)
+    return enrichment.cu_window_means(TilePreparation.load(spark, data_dir).enriched, from5, from15)
 
 
 def coverage_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monitoring coverage per focus species, species group and epoch."""
-    return enrichment.coverage_summary(TilePipeline.load(spark, data_dir).enriched)
+    return enrichment.coverage_summary(TilePreparation.load(spark, data_dir).enriched)
 
 
 def infill_missing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Enriched rows plus placeholders for missing interest streams."""
-    p = TilePipeline.load(spark, data_dir)
+    p = TilePreparation.load(spark, data_dir)
     return enrichment.infill_missing(p.enriched, p.missing)
 
 
 def indicator_style(spark: SparkSession, data_dir: str) -> DataFrame:
     """Figure styling of each indicator flag among enriched rows."""
-    return enrichment.indicator_style(TilePipeline.load(spark, data_dir).enriched)
+    return enrichment.indicator_style(TilePreparation.load(spark, data_dir).enriched)
 
 
 def interest_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Site, survey and missing status of every interest entry."""
-    p = TilePipeline.load(spark, data_dir)
+    p = TilePreparation.load(spark, data_dir)
     return enrichment.interest_coverage(p.tables.interest, p.distinct_sites, p.enriched, p.missing)
 
 
 def name_master(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stream axis of each focus group."""
-    return TilePipeline.load(spark, data_dir).name_master
+    return TilePreparation.load(spark, data_dir).name_master
 
 
 def stream_display_names(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -222,13 +222,13 @@ def stream_display_names(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_axis_order(spark: SparkSession, data_dir: str) -> DataFrame:
     """Display names of each group's axis with their positions."""
-    return TilePipeline.load(spark, data_dir).name_master.select("FOCUS_GROUP", "DISPLAY_NAME", "CU_INDEX", "ORDER")
+    return TilePreparation.load(spark, data_dir).name_master.select("FOCUS_GROUP", "DISPLAY_NAME", "CU_INDEX", "ORDER")
 
 
 def pmax_tiles(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """Relative-abundance tile data; in strict mode fails when a group's tiles
     do not show every axis entry."""
-    p = TilePipeline.load(spark, data_dir)
+    p = TilePreparation.load(spark, data_dir)
     check = tiles.tile_coverage(p.name_master, p.pmax_tiles)
     if strict:
         tiles.enforce(check, F.col("N_DISPLAY") != F.col("N_MASTER"), "relative-abundance tiles miss display streams")
@@ -237,13 +237,13 @@ def pmax_tiles(spark: SparkSession, data_dir: str, strict: bool = False) -> Data
 
 def pmax_tiles_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """The per-group display check of the relative-abundance tiles."""
-    p = TilePipeline.load(spark, data_dir)
+    p = TilePreparation.load(spark, data_dir)
     return tiles.tile_coverage(p.name_master, p.pmax_tiles)
 
 
 def pink_group_tiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Relative-abundance tiles of the Pink even-year and odd-year groups."""
-    p = TilePipeline.load(spark, data_dir, focus=("Pink",))
+    p = TilePreparation.load(spark, data_dir, focus=("Pink",))
     rows = tiles.pink_groups(p.enriched)
     master = cut_lineage(tiles.name_master(tiles.stream_entries(rows), p.tables.overrides))
     return tiles.pmax_tiles(rows, master)
@@ -251,7 +251,7 @@ def pink_group_tiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def survey_year_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """Status rows of each group completed to its stream-by-year grid."""
-    return TilePipeline.load(spark, data_dir).year_grid.select(
+    return TilePreparation.load(spark, data_dir).year_grid.select(
         "FOCUS_GROUP", "SPECIES", "ANALYSIS_YR", "DISPLAY_NAME", "STATUS"
     )
 
@@ -259,7 +259,7 @@ def survey_year_grid(spark: SparkSession, data_dir: str) -> DataFrame:
 def method_tiles(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """Monitoring-method tile data; in strict mode fails when a group's tiles
     do not show every axis entry."""
-    p = TilePipeline.load(spark, data_dir)
+    p = TilePreparation.load(spark, data_dir)
     if strict:
         check = tiles.tile_coverage(p.name_master, p.method_tiles)
         tiles.enforce(check, F.col("N_DISPLAY") != F.col("N_MASTER"), "method tiles miss display streams")
@@ -268,38 +268,38 @@ def method_tiles(spark: SparkSession, data_dir: str, strict: bool = False) -> Da
 
 def method_tiles_after_year(spark: SparkSession, data_dir: str, after_year: int = 1954) -> DataFrame:
     """Method tile data of the years after a lower bound (grid and counts unchanged)."""
-    return TilePipeline.load(spark, data_dir).method_tiles.where(F.col("ANALYSIS_YR") > F.lit(after_year))
+    return TilePreparation.load(spark, data_dir).method_tiles.where(F.col("ANALYSIS_YR") > F.lit(after_year))
 
 
 def status_method_year_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Display streams per group, year and legend category."""
-    return tiles.status_method_year_counts(TilePipeline.load(spark, data_dir).method_tiles)
+    return tiles.status_method_year_counts(TilePreparation.load(spark, data_dir).method_tiles)
 
 
 def pmax_category_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tiles per group, year and share-of-maximum category."""
-    return tiles.pmax_category_counts(TilePipeline.load(spark, data_dir).pmax_tiles)
+    return tiles.pmax_category_counts(TilePreparation.load(spark, data_dir).pmax_tiles)
 
 
 def group_layout(spark: SparkSession, data_dir: str) -> DataFrame:
     """Label positions of units on each group's stream axis."""
-    return TilePipeline.load(spark, data_dir).layout
+    return TilePreparation.load(spark, data_dir).layout
 
 
 def group_cuts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Positions of the lines between units on each group's stream axis."""
-    return TilePipeline.load(spark, data_dir).cuts
+    return TilePreparation.load(spark, data_dir).cuts
 
 
 def layout_extent(spark: SparkSession, data_dir: str) -> DataFrame:
     """Figure extent figures per group."""
-    p = TilePipeline.load(spark, data_dir)
+    p = TilePreparation.load(spark, data_dir)
     return tiles.layout_extent(p.name_master, p.layout)
 
 
 def check_display_coverage(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """Per group: every axis entry appears among both tile sets."""
-    p = TilePipeline.load(spark, data_dir)
+    p = TilePreparation.load(spark, data_dir)
     check = tiles.display_coverage(p.name_master, p.pmax_tiles, p.method_tiles)
     if strict:
         tiles.enforce(check, ~F.col("OK"), "tiles miss display streams")
@@ -308,7 +308,7 @@ def check_display_coverage(spark: SparkSession, data_dir: str, strict: bool = Fa
 
 def check_display_unique(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """Display names used by more than one axis entry of a group."""
-    check = tiles.display_unique(TilePipeline.load(spark, data_dir).name_master)
+    check = tiles.display_unique(TilePreparation.load(spark, data_dir).name_master)
     if strict:
         tiles.enforce(check, F.lit(True), "display names repeat on a stream axis")
     return check
@@ -316,17 +316,17 @@ def check_display_unique(spark: SparkSession, data_dir: str, strict: bool = Fals
 
 def duplicate_stream_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Streams with several axis entries in a group."""
-    return tiles.duplicate_stream_names(TilePipeline.load(spark, data_dir).entries)
+    return tiles.duplicate_stream_names(TilePreparation.load(spark, data_dir).entries)
 
 
 def multi_run_type_streams(spark: SparkSession, data_dir: str) -> DataFrame:
     """Streams whose entries carry several raw run types."""
-    return tiles.multi_run_type_streams(TilePipeline.load(spark, data_dir).entries)
+    return tiles.multi_run_type_streams(TilePreparation.load(spark, data_dir).entries)
 
 
 def name_mismatch_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Entries whose survey stream name differs from the site name."""
-    return tiles.name_mismatch_audit(TilePipeline.load(spark, data_dir).entries)
+    return tiles.name_mismatch_audit(TilePreparation.load(spark, data_dir).entries)
 
 
 ALL_TILES_COLUMNS = [
@@ -381,7 +381,7 @@ def all_species_tiles(spark: SparkSession, data_dir: str, focus: Sequence[str] =
     interest sites, missing streams, the stream axis, both tile sets, unit
     labels and unit cuts (KIND tells them apart).
     """
-    p = TilePipeline.load(spark, data_dir, focus=focus)
+    p = TilePreparation.load(spark, data_dir, focus=focus)
     isites = p.interest_sites.withColumnRenamed("FOCUS_SPECIES", "FOCUS_GROUP")
     missing = p.missing.withColumnRenamed("FOCUS_SPECIES", "FOCUS_GROUP")
     parts = [

@@ -4,7 +4,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from redd.plans import exports, merge, pipeline, summary
+from redd.plans import exports, merge, preparation, summary
 from redd.schemas import SURVEY_COLUMNS
 from redd.sources import ingest, sinks
 from redd.sources.tables import read_members, read_surveys
@@ -53,7 +53,7 @@ def test_tile_export_reports_what_it_wrote(spark, mid_dir, tmp_path):
     first = rows_of_spark(exports.tile_export(spark, mid_dir, out))
     second = rows_of_spark(exports.tile_export(spark, mid_dir, out))
     assert first == second
-    p = pipeline.TilePipeline.load(spark, mid_dir)
+    p = preparation.TilePreparation.load(spark, mid_dir)
     assert sum(r[2] for r in first if r[1] == "pmax") == p.pmax_tiles.count()
     assert sum(r[2] for r in first if r[1] == "method") == p.method_tiles.count()
     latest = sinks.read_latest(spark, os.path.join(out, "pmax"))
@@ -118,9 +118,9 @@ def test_stream_restart_counts_each_row_once(spark, odd_dir, tmp_path):
 
 
 def test_all_species_tiles_holds_every_part(spark, mid_dir):
-    df = pipeline.all_species_tiles(spark, mid_dir)
+    df = preparation.all_species_tiles(spark, mid_dir)
     kinds = {r[0] for r in df.select("KIND").distinct().collect()}
     assert {"site", "axis", "pmax", "method", "label", "cut"} <= kinds
-    p = pipeline.TilePipeline.load(spark, mid_dir)
+    p = preparation.TilePreparation.load(spark, mid_dir)
     assert df.where(F.col("KIND") == "pmax").count() == p.pmax_tiles.count()
     assert df.where(F.col("KIND") == "method").count() == p.method_tiles.count()

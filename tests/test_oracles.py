@@ -2,7 +2,7 @@
 
 import pytest
 
-from redd.plans import enrichment, pipeline, sites, summary, surveys
+from redd.plans import enrichment, preparation, sites, summary, surveys
 from redd.streaming import summary as stream_summary
 from tests.conftest import assert_same_rows
 
@@ -20,31 +20,31 @@ CASES = {
     "survey_method_type": (surveys.survey_method_type, surveys.SURVEY_METHOD_TYPE_SQL),
     "repeated_population_years": (surveys.repeated_population_years, surveys.REPEATED_POPULATION_YEARS_SQL),
     "mistyped_column_audit": (surveys.mistyped_column_audit, surveys.MISTYPED_COLUMN_AUDIT_SQL),
-    "interest_sites": (pipeline.interest_sites, sites.INTEREST_SITES_SQL),
-    "site_species_groups": (pipeline.site_species_groups, sites.SITE_SPECIES_GROUPS_SQL),
-    "unmapped_site_codes": (pipeline.unmapped_site_codes, sites.UNMAPPED_SITE_CODES_SQL),
-    "code_group_crosstab": (pipeline.code_group_crosstab, sites.CODE_GROUP_CROSSTAB_SQL),
-    "indicator_status_join": (pipeline.indicator_status_join, sites.INDICATOR_STATUS_JOIN_SQL),
-    "population_crosswalk": (pipeline.population_crosswalk, sites.POPULATION_CROSSWALK_SQL),
-    "enriched_surveys": (pipeline.enriched_surveys, enrichment.ENRICHED_SURVEYS_SQL),
-    "missing_streams": (pipeline.missing_streams, enrichment.MISSING_STREAMS_SQL),
-    "population_maxima": (pipeline.population_maxima, enrichment.POPULATION_MAXIMA_SQL),
-    "epoch_mean_returns": (pipeline.epoch_mean_returns, enrichment.EPOCH_MEAN_RETURNS_SQL),
-    "epoch_crosstab": (pipeline.epoch_crosstab, enrichment.EPOCH_CROSSTAB_SQL),
-    "cu_window_means": (pipeline.cu_window_means, enrichment.CU_WINDOW_MEANS_SQL),
-    "coverage_summary": (pipeline.coverage_summary, enrichment.COVERAGE_SUMMARY_SQL),
-    "indicator_style": (pipeline.indicator_style, enrichment.INDICATOR_STYLE_SQL),
+    "interest_sites": (preparation.interest_sites, sites.INTEREST_SITES_SQL),
+    "site_species_groups": (preparation.site_species_groups, sites.SITE_SPECIES_GROUPS_SQL),
+    "unmapped_site_codes": (preparation.unmapped_site_codes, sites.UNMAPPED_SITE_CODES_SQL),
+    "code_group_crosstab": (preparation.code_group_crosstab, sites.CODE_GROUP_CROSSTAB_SQL),
+    "indicator_status_join": (preparation.indicator_status_join, sites.INDICATOR_STATUS_JOIN_SQL),
+    "population_crosswalk": (preparation.population_crosswalk, sites.POPULATION_CROSSWALK_SQL),
+    "enriched_surveys": (preparation.enriched_surveys, enrichment.ENRICHED_SURVEYS_SQL),
+    "missing_streams": (preparation.missing_streams, enrichment.MISSING_STREAMS_SQL),
+    "population_maxima": (preparation.population_maxima, enrichment.POPULATION_MAXIMA_SQL),
+    "epoch_mean_returns": (preparation.epoch_mean_returns, enrichment.EPOCH_MEAN_RETURNS_SQL),
+    "epoch_crosstab": (preparation.epoch_crosstab, enrichment.EPOCH_CROSSTAB_SQL),
+    "cu_window_means": (preparation.cu_window_means, enrichment.CU_WINDOW_MEANS_SQL),
+    "coverage_summary": (preparation.coverage_summary, enrichment.COVERAGE_SUMMARY_SQL),
+    "indicator_style": (preparation.indicator_style, enrichment.INDICATOR_STYLE_SQL),
     "escapement_old_schema": (surveys.escapement_old_schema, surveys.ESCAPEMENT_OLD_SCHEMA_SQL),
     "status_method": (surveys.status_method, surveys.STATUS_METHOD_SQL),
     "survey_preview": (surveys.survey_preview, surveys.SURVEY_PREVIEW_SQL),
     "interest_average_check": (summary.interest_average_check, summary.INTEREST_AVERAGE_CHECK_SQL),
-    "population_qualifier_join": (pipeline.population_qualifier_join, enrichment.POPULATION_QUALIFIER_JOIN_SQL),
-    "interest_coverage": (pipeline.interest_coverage, enrichment.INTEREST_COVERAGE_SQL),
-    "infill_missing": (pipeline.infill_missing, enrichment.INFILL_MISSING_SQL),
-    "duplicate_stream_names": (pipeline.duplicate_stream_names, enrichment.DUPLICATE_STREAM_NAMES_SQL),
-    "multi_run_type_streams": (pipeline.multi_run_type_streams, enrichment.MULTI_RUN_TYPE_STREAMS_SQL),
-    "name_mismatch_audit": (pipeline.name_mismatch_audit, enrichment.NAME_MISMATCH_AUDIT_SQL),
-    "species_slugs": (pipeline.species_slugs, sites.SPECIES_SLUGS_SQL),
+    "population_qualifier_join": (preparation.population_qualifier_join, enrichment.POPULATION_QUALIFIER_JOIN_SQL),
+    "interest_coverage": (preparation.interest_coverage, enrichment.INTEREST_COVERAGE_SQL),
+    "infill_missing": (preparation.infill_missing, enrichment.INFILL_MISSING_SQL),
+    "duplicate_stream_names": (preparation.duplicate_stream_names, enrichment.DUPLICATE_STREAM_NAMES_SQL),
+    "multi_run_type_streams": (preparation.multi_run_type_streams, enrichment.MULTI_RUN_TYPE_STREAMS_SQL),
+    "name_mismatch_audit": (preparation.name_mismatch_audit, enrichment.NAME_MISMATCH_AUDIT_SQL),
+    "species_slugs": (preparation.species_slugs, sites.SPECIES_SLUGS_SQL),
 }
 
 

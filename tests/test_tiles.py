@@ -3,7 +3,7 @@
 import pytest
 
 from redd.functions.text import title_case
-from redd.plans import enrichment, pipeline, tiles
+from redd.plans import enrichment, preparation, tiles
 from tests import tile_reference as ref
 from tests.conftest import assert_rows_close, canon_rows, duck
 
@@ -31,13 +31,13 @@ def case(request, spark):
 
 def test_name_master(spark, case):
     folder, _, master = case
-    got = as_dicts(pipeline.name_master(spark, folder))
+    got = as_dicts(preparation.name_master(spark, folder))
     assert_rows_close(canon(got, tiles.NAME_MASTER_COLUMNS), canon(master, tiles.NAME_MASTER_COLUMNS))
 
 
 def test_axis_order_is_a_permutation(spark, case):
     folder, _, _ = case
-    got = as_dicts(pipeline.stream_axis_order(spark, folder))
+    got = as_dicts(preparation.stream_axis_order(spark, folder))
     by_group = {}
     for r in got:
         by_group.setdefault(r["FOCUS_GROUP"], []).append(r["ORDER"])
@@ -47,13 +47,13 @@ def test_axis_order_is_a_permutation(spark, case):
 
 def test_pmax_tiles(spark, case):
     folder, rows, master = case
-    got = as_dicts(pipeline.pmax_tiles(spark, folder))
+    got = as_dicts(preparation.pmax_tiles(spark, folder))
     assert_rows_close(canon(got, tiles.PMAX_TILE_COLUMNS), canon(ref.pmax_tiles(rows, master), tiles.PMAX_TILE_COLUMNS))
 
 
 def test_method_tiles(spark, case):
     folder, rows, master = case
-    got = as_dicts(pipeline.method_tiles(spark, folder))
+    got = as_dicts(preparation.method_tiles(spark, folder))
     assert_rows_close(canon(got, tiles.METHOD_TILE_COLUMNS), canon(ref.method_tiles(rows, master), tiles.METHOD_TILE_COLUMNS))
 
 
@@ -61,16 +61,16 @@ def test_layout_and_cuts(spark, case):
     folder, _, master = case
     labels, cuts = ref.layout(master)
     cols = ["FOCUS_GROUP", "CU_INDEX", "CU_NAME", "MIDPOINT", "LABEL_POS", "BUFFER"]
-    assert_rows_close(canon(as_dicts(pipeline.group_layout(spark, folder)), cols), canon(labels, cols))
+    assert_rows_close(canon(as_dicts(preparation.group_layout(spark, folder)), cols), canon(labels, cols))
     assert_rows_close(
-        canon(as_dicts(pipeline.group_cuts(spark, folder)), ["FOCUS_GROUP", "CUT", "HEIGHT"]),
+        canon(as_dicts(preparation.group_cuts(spark, folder)), ["FOCUS_GROUP", "CUT", "HEIGHT"]),
         canon(cuts, ["FOCUS_GROUP", "CUT", "HEIGHT"]),
     )
 
 
 def test_display_coverage_counts(spark, case):
     folder, rows, master = case
-    got = {r["FOCUS_GROUP"]: r for r in as_dicts(pipeline.check_display_coverage(spark, folder))}
+    got = {r["FOCUS_GROUP"]: r for r in as_dicts(preparation.check_display_coverage(spark, folder))}
     pmax_names, n_master = {}, {}
     for m in master:
         n_master[m["FOCUS_GROUP"]] = n_master.get(m["FOCUS_GROUP"], 0) + 1
@@ -98,7 +98,7 @@ def test_stream_display_names(spark, mid_dir):
     for name_title, display in con.execute("SELECT NAME_TITLE, DISPLAY_NAME FROM display_overrides").fetchall():
         over[name_title] = min(display, over.get(name_title, display))
     want = [{"WB": w, "TITLE": ref.title(w), "DISPLAY": over.get(ref.title(w), ref.title(w))} for w in wbs]
-    got = as_dicts(pipeline.stream_display_names(spark, mid_dir))
+    got = as_dicts(preparation.stream_display_names(spark, mid_dir))
     assert_rows_close(canon(got, ["WB", "TITLE", "DISPLAY"]), canon(want, ["WB", "TITLE", "DISPLAY"]))
 
 
@@ -109,10 +109,10 @@ def test_display_unique_and_extent(spark, case):
         key = (m["FOCUS_GROUP"], m["DISPLAY_NAME"])
         counts[key] = counts.get(key, 0) + 1
     want = [{"FOCUS_GROUP": g, "DISPLAY_NAME": d, "N": n} for (g, d), n in counts.items() if n >= 2]
-    got = as_dicts(pipeline.check_display_unique(spark, folder))
+    got = as_dicts(preparation.check_display_unique(spark, folder))
     assert_rows_close(canon(got, ["FOCUS_GROUP", "DISPLAY_NAME", "N"]), canon(want, ["FOCUS_GROUP", "DISPLAY_NAME", "N"]))
     labels, _ = ref.layout(master)
-    extent = {r["FOCUS_GROUP"]: r for r in as_dicts(pipeline.layout_extent(spark, folder))}
+    extent = {r["FOCUS_GROUP"]: r for r in as_dicts(preparation.layout_extent(spark, folder))}
     for g in {m["FOCUS_GROUP"] for m in master}:
         rows = [m for m in master if m["FOCUS_GROUP"] == g]
         e = extent[g]
@@ -133,7 +133,7 @@ def test_tile_counts(spark, case):
         years[key[:2]] = years.get(key[:2], 0) + 1
     want = [dict(FOCUS_GROUP=g, ANALYSIS_YR=y, PMAX_CAT=c, N=n, SHARE=n / years[(g, y)]) for (g, y, c), n in cells.items()]
     cols = ["FOCUS_GROUP", "ANALYSIS_YR", "PMAX_CAT", "N", "SHARE"]
-    assert_rows_close(canon(as_dicts(pipeline.pmax_category_counts(spark, folder)), cols), canon(want, cols))
+    assert_rows_close(canon(as_dicts(preparation.pmax_category_counts(spark, folder)), cols), canon(want, cols))
 
     method = ref.method_tiles(rows, master)
     agg = {}
@@ -148,17 +148,17 @@ def test_tile_counts(spark, case):
         for (g, y, s), (names, n) in agg.items()
     ]
     cols = ["FOCUS_GROUP", "ANALYSIS_YR", "STATUS_METHOD", "N_STREAMS", "N_RECORDS", "RANK"]
-    assert_rows_close(canon(as_dicts(pipeline.status_method_year_counts(spark, folder)), cols), canon(want, cols))
+    assert_rows_close(canon(as_dicts(preparation.status_method_year_counts(spark, folder)), cols), canon(want, cols))
     after = [t for t in method if t["ANALYSIS_YR"] > 1954]
     assert_rows_close(
-        canon(as_dicts(pipeline.method_tiles_after_year(spark, folder)), tiles.METHOD_TILE_COLUMNS),
+        canon(as_dicts(preparation.method_tiles_after_year(spark, folder)), tiles.METHOD_TILE_COLUMNS),
         canon(after, tiles.METHOD_TILE_COLUMNS),
     )
 
 
 def test_year_grid_law(spark, case):
     folder, _, _ = case
-    grid = pipeline.survey_year_grid(spark, folder)
+    grid = preparation.survey_year_grid(spark, folder)
     for g in [r[0] for r in grid.select("FOCUS_GROUP").distinct().collect()]:
         part = grid.where(grid["FOCUS_GROUP"] == g)
         product = (
@@ -185,6 +185,6 @@ def test_pink_group_tiles(spark, mid_dir):
     overrides = con.execute("SELECT NAME_TITLE, DISPLAY_NAME FROM display_overrides").fetchall()
     master = ref.name_master(rows, overrides)
     want = ref.pmax_tiles(rows, master)
-    got = as_dicts(pipeline.pink_group_tiles(spark, mid_dir))
+    got = as_dicts(preparation.pink_group_tiles(spark, mid_dir))
     assert want
     assert_rows_close(canon(got, tiles.PMAX_TILE_COLUMNS), canon(want, tiles.PMAX_TILE_COLUMNS))
