@@ -5,11 +5,14 @@ interest sites are kept, classified by epoch and year type, joined to the
 site rows on population and year parity (fan-out kept), and scored against
 the population's maximum overall and per epoch.
 
-Scale notes: the standard score is computed once over all survey rows and
-shared by every focus species. The maxima are windows partitioned by
-(FOCUS_SPECIES, WB, POP_ID, SPP_GROUP), whose groups hold one population's
-years, so no window partition grows with the table. The per-epoch window
-reuses the first window's exchange (its keys are a superset).
+Scale notes: the statistics of the standard score are one partial
+aggregate over every surveyed row of the species, shared by all focus
+species; they are attached only to the rows of interest populations, which
+are selected first by a broadcast join with the (small) interest sites, so
+the bulk of the survey table is scanned but never shuffled. The maxima are
+aggregates per population and epoch joined back to the rows, not windows:
+a population holding a large share of all rows is combined map-side rather
+than sent to one task.
 """
 
 from __future__ import annotations
@@ -24,6 +27,7 @@ from redd.functions.text import squish_upper
 from redd.operators.joins import anti_null_safe, bounded_broadcast, join_null_safe
 from redd.schemas import ENRICHED_SPECIES, EPOCH_CUTS, RUN_TYPE_LEVELS
 from redd.plans.sites import interest_keys
+from redd.plans.surveys import apply_zscore, zscore_stats
 
 ENRICHED_COLUMNS = [
     "FOCUS_SPECIES",
@@ -58,11 +62,10 @@ ENRICHED_COLUMNS = [
 SITE_JOIN_COLUMNS = ["SPECIES_QUALIFIED", "SPP_GROUP", "CU_NAME", "CU_INDEX", "SYSTEM_SITE", "IS_INDICATOR"]
 
 
-def surveyed_rows(std: DataFrame, species: Sequence[str] = ENRICHED_SPECIES, cuts=EPOCH_CUTS) -> DataFrame:
-    """Standardised rows with a return, of the enriched species, with WB,
-    EPOCH and YEAR_TYPE. The filters sit above the standard score (its
-    groups need every row) and reach the scan through the left join."""
-    rows = std.where(F.col("ESCAPEMENT").isNotNull() & F.col("SPECIES").isin(*species))
+def surveyed_rows(rows: DataFrame, species: Sequence[str] = ENRICHED_SPECIES, cuts=EPOCH_CUTS) -> DataFrame:
+    """Survey rows with a return, of the enriched species, with WB, EPOCH and
+    YEAR_TYPE. The species filter reaches the scan."""
+    rows = rows.where(F.col("ESCAPEMENT").isNotNull() & F.col("SPECIES").isin(*species))
     return rows.withColumns(
         {
             "WB": F.upper(F.col("WATERBODY")),
@@ -79,11 +82,17 @@ def site_side(sites: DataFrame, focus_col: str | None = "FOCUS_SPECIES") -> Data
 
 
 def with_maxima(rows: DataFrame, group_cols: Sequence[str]) -> DataFrame:
-    """Add MAX_ESC and PMAX over ``group_cols``, then per epoch as well."""
+    """Add MAX_ESC and PMAX over ``group_cols``, then per epoch as well.
+
+    One aggregate per group and epoch (map-side combined); the overall
+    maximum is the maximum of its epochs, taken over that small table (at
+    most one row per epoch in a group). Joined back to the rows once.
+    """
+    keys = [*group_cols, "EPOCH"]
+    per_epoch = rows.groupBy(*keys).agg(F.max("ESCAPEMENT").alias("MAX_ESC_EPOCH"))
+    maxima = per_epoch.withColumn("MAX_ESC", F.max("MAX_ESC_EPOCH").over(Window.partitionBy(*group_cols)))
+    out = join_null_safe(rows, maxima, keys, "left")
     esc = F.col("ESCAPEMENT")
-    whole = Window.partitionBy(*group_cols)
-    per_epoch = Window.partitionBy(*group_cols, "EPOCH")
-    out = rows.withColumn("MAX_ESC", F.max(esc).over(whole)).withColumn("MAX_ESC_EPOCH", F.max(esc).over(per_epoch))
     return out.withColumns(
         {
             "PMAX": F.when(F.col("MAX_ESC") != 0, esc / F.col("MAX_ESC")),
@@ -92,15 +101,21 @@ def with_maxima(rows: DataFrame, group_cols: Sequence[str]) -> DataFrame:
     )
 
 
-def enrich(std: DataFrame, isites: DataFrame, cuts=EPOCH_CUTS, isites_bound: int | None = None) -> DataFrame:
+def enrich(returns_rows: DataFrame, isites: DataFrame, cuts=EPOCH_CUTS, isites_bound: int | None = None) -> DataFrame:
     """Enriched survey rows per focus species (one row per site match).
 
-    ``isites_bound`` is a proven row bound of ``isites`` (site rows times
-    focus species); within the broadcast limit both site sides are broadcast.
+    ``returns_rows`` are survey rows with the recomputed return and standard
+    run type. ``isites_bound`` is a proven row bound of ``isites`` (site rows
+    times focus species); within the broadcast limit both site sides are
+    broadcast.
     """
-    rows = surveyed_rows(std, cuts=cuts)
+    rows = surveyed_rows(returns_rows, cuts=cuts)
+    # Score groups are (stream, species, run type): dropping rows without a
+    # return or of other species leaves every kept group whole, and the
+    # mean and spread ignore missing returns anyway.
+    stats = zscore_stats(rows)
     pops = bounded_broadcast(isites.select("FOCUS_SPECIES", "POP_ID").distinct(), isites_bound)
-    per_focus = join_null_safe(rows, pops, ["POP_ID"], "inner")
+    per_focus = apply_zscore(join_null_safe(rows, pops, ["POP_ID"], "inner"), stats)
     site_rows = bounded_broadcast(site_side(isites), isites_bound)
     joined = join_null_safe(per_focus, site_rows, ["FOCUS_SPECIES", "POP_ID", "YEAR_TYPE"], "left")
     return with_maxima(joined, ["FOCUS_SPECIES", "WB", "POP_ID", "SPP_GROUP"]).select(*ENRICHED_COLUMNS)
@@ -108,7 +123,7 @@ def enrich(std: DataFrame, isites: DataFrame, cuts=EPOCH_CUTS, isites_bound: int
 
 def population_qualifier_join(std: DataFrame, site_groups: DataFrame, sites_bound: int | None = None) -> DataFrame:
     """Every surveyed row of the five species joined to the whole site list on
-    population and year parity. The site side is broadcast only when its
+    population and year parity (``std`` needs the return columns only). The site side is broadcast only when its
     size is checked small; otherwise both sides shuffle on POP_ID, whose
     groups are bounded by the years of one population."""
     rows = surveyed_rows(std).select("POP_ID", "ANALYSIS_YR", "SPECIES", "ESCAPEMENT", "YEAR_TYPE")

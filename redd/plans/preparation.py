@@ -1,7 +1,7 @@
 """The tile preparation as one plan keyed by focus species and group.
 
 ``TilePreparation`` builds each intermediate DataFrame once (lazily) from the
-input tables: standardised surveys, interest sites, enriched rows, stream
+input tables: survey returns, interest sites, enriched rows, stream
 entries, the stream axis, tiles and layout. Every public job below is a
 function of (spark, data_dir) that reads the tables and returns one
 DataFrame of the preparation.
@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from redd.functions.text import slug
 from redd.plans import enrichment, sites, tiles
-from redd.plans.surveys import standardise
+from redd.plans.surveys import with_returns
 from redd.session import cut_lineage
 from redd.schemas import EPOCH_CUTS, FOCUS_SPECIES, WINDOW_FROM_5, WINDOW_FROM_15
 from redd.sources.tables import SurveyTables
@@ -53,8 +53,9 @@ class TilePreparation:
         return self.tables.sites.count()
 
     @cached_property
-    def standardised(self) -> DataFrame:
-        return standardise(self.tables.surveys)
+    def returns(self) -> DataFrame:
+        """Survey rows with recomputed return and standard run type."""
+        return with_returns(self.tables.surveys)
 
     @cached_property
     def distinct_sites(self) -> DataFrame:
@@ -67,7 +68,7 @@ class TilePreparation:
     @cached_property
     def enriched(self) -> DataFrame:
         bound = self.site_rows * len(self.focus)
-        return cut_lineage(enrichment.enrich(self.standardised, self.interest_sites, self.epoch_cuts, bound))
+        return cut_lineage(enrichment.enrich(self.returns, self.interest_sites, self.epoch_cuts, bound))
 
     @cached_property
     def missing(self) -> DataFrame:
@@ -157,7 +158,7 @@ def enriched_surveys(
 def population_qualifier_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Surveyed rows of the five species joined to the whole site list."""
     p = TilePreparation.load(spark, data_dir)
-    return enrichment.population_qualifier_join(p.standardised, sites.site_species_groups(p.tables.sites), p.site_rows)
+    return enrichment.population_qualifier_join(p.returns, sites.site_species_groups(p.tables.sites), p.site_rows)
 
 
 def missing_streams(spark: SparkSession, data_dir: str, focus: Sequence[str] = FOCUS_SPECIES) -> DataFrame:

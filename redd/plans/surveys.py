@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from redd.functions import classify, returns
 from redd.functions.text import is_plain_number
-from redd.operators.joins import attach_group_aggregates, join_null_safe, semi_null_safe
+from redd.operators.joins import join_null_safe, semi_null_safe
 from redd.schemas import SURVEY_COLUMNS
 from redd.sources.tables import read_surveys
 
@@ -52,20 +52,34 @@ def zscore(x: Column, mean: Column, sd: Column) -> Column:
     return F.when(x.isNotNull() & sd.isNotNull() & (sd != 0), (x - mean) / sd)
 
 
-def with_zscore(std: DataFrame) -> DataFrame:
-    """Add Z and ESC_CAT from per-group mean and sample standard deviation."""
+def zscore_stats(rows: DataFrame) -> DataFrame:
+    """Mean and sample standard deviation of the return per score group.
+
+    A partial (map-side combined) aggregate: a stream holding a large share
+    of all rows is reduced where its rows lie, never gathered in one task.
+    """
     esc = F.col("ESCAPEMENT")
-    scored = attach_group_aggregates(
-        std,
-        ZSCORE_KEYS,
-        [F.avg(esc).alias("__mean"), F.stddev_samp(esc).alias("__sd")],
-    )
-    z = zscore(esc, F.col("__mean"), F.col("__sd"))
+    return rows.groupBy(*ZSCORE_KEYS).agg(F.avg(esc).alias("__mean"), F.stddev_samp(esc).alias("__sd"))
+
+
+def apply_zscore(rows: DataFrame, stats: DataFrame) -> DataFrame:
+    """Add Z and ESC_CAT to ``rows`` from the group statistics ``stats``.
+
+    The statistics table has one row per group; it is joined without a hint,
+    so AQE broadcasts it when small and otherwise splits skewed partitions.
+    """
+    scored = join_null_safe(rows, stats, ZSCORE_KEYS, "left")
+    z = zscore(F.col("ESCAPEMENT"), F.col("__mean"), F.col("__sd"))
     return scored.withColumn("Z", z).withColumn("ESC_CAT", classify.escapement_category(F.col("Z"))).drop(
         "__mean", "__sd"
     )
 
 
+def with_zscore(std: DataFrame) -> DataFrame:
+    """Add Z and ESC_CAT from per-group mean and sample standard deviation."""
+    return apply_zscore(std, zscore_stats(std))
+
+
 def standardise(surveys: DataFrame, old_schema: bool = False) -> DataFrame:
     """Every survey column plus recomputed return, run type and standard score."""
     return with_zscore(with_returns(surveys, old_schema))
