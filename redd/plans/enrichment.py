@@ -115,10 +115,13 @@ def enrich(returns_rows: DataFrame, isites: DataFrame, cuts=EPOCH_CUTS, isites_b
     # mean and spread ignore missing returns anyway.
     stats = zscore_stats(rows)
     pops = bounded_broadcast(isites.select("FOCUS_SPECIES", "POP_ID").distinct(), isites_bound)
-    per_focus = apply_zscore(join_null_safe(rows, pops, ["POP_ID"], "inner"), stats)
+    per_focus = join_null_safe(rows, pops, ["POP_ID"], "inner")
     site_rows = bounded_broadcast(site_side(isites), isites_bound)
     joined = join_null_safe(per_focus, site_rows, ["FOCUS_SPECIES", "POP_ID", "YEAR_TYPE"], "left")
-    return with_maxima(joined, ["FOCUS_SPECIES", "WB", "POP_ID", "SPP_GROUP"]).select(*ENRICHED_COLUMNS)
+    # The maxima are taken before the score is attached, so their aggregate
+    # does not carry (and recompute) the score statistics.
+    maxed = with_maxima(joined, ["FOCUS_SPECIES", "WB", "POP_ID", "SPP_GROUP"])
+    return apply_zscore(maxed, stats).select(*ENRICHED_COLUMNS)
 
 
 def population_qualifier_join(std: DataFrame, site_groups: DataFrame, sites_bound: int | None = None) -> DataFrame:

@@ -68,7 +68,7 @@ class TilePreparation:
     @cached_property
     def enriched(self) -> DataFrame:
         bound = self.site_rows * len(self.focus)
-        return cut_lineage(enrichment.enrich(self.returns, self.interest_sites, self.epoch_cuts, bound))
+        return cut_lineage(enrichment.enrich(self.returns, self.interest_sites, self.epoch_cuts, bound), "enriched")
 
     @cached_property
     def missing(self) -> DataFrame:
@@ -84,7 +84,7 @@ class TilePreparation:
 
     @cached_property
     def name_master(self) -> DataFrame:
-        return cut_lineage(tiles.name_master(self.entries, self.tables.overrides))
+        return cut_lineage(tiles.name_master(self.entries, self.tables.overrides), "name-master")
 
     @cached_property
     def pmax_tiles(self) -> DataFrame:
@@ -246,7 +246,7 @@ def pink_group_tiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Relative-abundance tiles of the Pink even-year and odd-year groups."""
     p = TilePreparation.load(spark, data_dir, focus=("Pink",))
     rows = tiles.pink_groups(p.enriched)
-    master = cut_lineage(tiles.name_master(tiles.stream_entries(rows), p.tables.overrides))
+    master = cut_lineage(tiles.name_master(tiles.stream_entries(rows), p.tables.overrides), "name-master")
     return tiles.pmax_tiles(rows, master)
 
 

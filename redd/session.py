@@ -8,6 +8,7 @@ local session without the setting gets a fresh scratch folder of its own.
 from __future__ import annotations
 
 import tempfile
+import uuid
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -30,13 +31,20 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
     return None
 
 
-def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` and start later plans from the stored result.
+def cut_lineage(df: DataFrame, name: str = "cut") -> DataFrame:
+    """Materialise ``df`` once and start later plans from the stored result.
 
-    A reliable checkpoint (survives executor loss, keeps the plans of every
-    consumer small); without a checkpoint folder, a persisted copy that a
-    lost executor recomputes.
+    The rows are written as a Parquet table in a new folder under the
+    session's checkpoint folder and read back: one job computes them, the
+    copy survives executor loss, every consumer's plan starts from a scan
+    with the true size (so AQE can choose broadcasts from it), and no lineage
+    is repeated. Without a checkpoint folder, a persisted copy that a lost
+    executor recomputes.
     """
-    if checkpoint_dir(df.sparkSession) is not None:
-        return df.checkpoint(eager=True)
-    return df.persist(StorageLevel.MEMORY_AND_DISK)
+    spark = df.sparkSession
+    folder = checkpoint_dir(spark)
+    if folder is None:
+        return df.persist(StorageLevel.MEMORY_AND_DISK)
+    path = f"{folder.rstrip('/')}/{name}-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.parquet(path)
