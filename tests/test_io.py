@@ -124,3 +124,20 @@ def test_all_species_tiles_holds_every_part(spark, mid_dir):
     p = preparation.TilePreparation.load(spark, mid_dir)
     assert df.where(F.col("KIND") == "pmax").count() == p.pmax_tiles.count()
     assert df.where(F.col("KIND") == "method").count() == p.method_tiles.count()
+
+
+def test_crosswalk_export_round_trip(spark, odd_dir, tmp_path):
+    out = str(tmp_path / "crosswalk_csv")
+    got = exports.crosswalk_export(spark, odd_dir, out)
+    codes = [c for c in exports.CROSSWALK_EXPORT_COLUMNS if c not in ("FOCUS_SPECIES", "SYSTEM_SITE")]
+    version = sinks.latest_version(spark, out)
+    schema = ", ".join(["SYSTEM_SITE string"] + [f"{c} string" for c in codes] + ["FOCUS_SPECIES string"])
+    back = sinks.read_version(spark, out, version, "csv", schema, sinks.CSV_OPTIONS).select(
+        *exports.CROSSWALK_EXPORT_COLUMNS
+    )
+    # The text format writes a missing value as NA, so a cell holding only the
+    # text NA (a site whose only population id is missing) reads back missing.
+    na = [F.when(F.col(c) != "NA", F.col(c)).alias(c) for c in codes]
+    want = got.select("FOCUS_SPECIES", F.coalesce("SYSTEM_SITE", F.lit("")).alias("SYSTEM_SITE"), *na)
+    assert_rows_close(rows_of_spark(back.fillna("", ["SYSTEM_SITE"])), rows_of_spark(want))
+    assert back.count() == got.count() > 0
