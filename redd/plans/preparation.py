@@ -66,9 +66,15 @@ class TilePreparation:
         return sites.interest_sites(self.tables.sites, self.tables.interest, self.focus)
 
     @cached_property
-    def enriched(self) -> DataFrame:
+    def enriched_plan(self) -> DataFrame:
+        """The enriched rows as a plan, for an output that reads them once."""
         bound = self.site_rows * len(self.focus)
-        return cut_lineage(enrichment.enrich(self.returns, self.interest_sites, self.epoch_cuts, bound), "enriched")
+        return enrichment.enrich(self.returns, self.interest_sites, self.epoch_cuts, bound)
+
+    @cached_property
+    def enriched(self) -> DataFrame:
+        """The enriched rows stored once, for plans that read them several times."""
+        return cut_lineage(self.enriched_plan, "enriched")
 
     @cached_property
     def missing(self) -> DataFrame:
@@ -82,9 +88,15 @@ class TilePreparation:
     def entries(self) -> DataFrame:
         return tiles.stream_entries(self.group_rows)
 
+    @cached_property
+    def name_master_plan(self) -> DataFrame:
+        """The stream axis as a plan, for an output that reads it once."""
+        return tiles.name_master(self.entries, self.tables.overrides)
+
     @cached_property
     def name_master(self) -> DataFrame:
-        return cut_lineage(tiles.name_master(self.entries, self.tables.overrides), "name-master")
+        """The stream axis stored once: every tile set and layout joins it."""
+        return cut_lineage(self.name_master_plan, "name-master")
 
     @cached_property
     def pmax_tiles(self) -> DataFrame:
@@ -152,7 +164,7 @@ def enriched_surveys(
 ) -> DataFrame:
     """Interest-population survey rows per focus species with site, unit,
     epoch and share of the population's maximum."""
-    return TilePreparation.load(spark, data_dir, focus=focus, epoch_cuts=epoch_cuts).enriched
+    return TilePreparation.load(spark, data_dir, focus=focus, epoch_cuts=epoch_cuts).enriched_plan
 
 
 def population_qualifier_join(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -168,29 +180,29 @@ def missing_streams(spark: SparkSession, data_dir: str, focus: Sequence[str] = F
 
 def population_maxima(spark: SparkSession, data_dir: str) -> DataFrame:
     """Maximum return per stream, population, group and epoch."""
-    return enrichment.population_maxima(TilePreparation.load(spark, data_dir).enriched)
+    return enrichment.population_maxima(TilePreparation.load(spark, data_dir).enriched_plan)
 
 
 def epoch_mean_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean return and shares of maximum per population and epoch."""
-    return enrichment.epoch_mean_returns(TilePreparation.load(spark, data_dir).enriched)
+    return enrichment.epoch_mean_returns(TilePreparation.load(spark, data_dir).enriched_plan)
 
 
 def epoch_crosstab(spark: SparkSession, data_dir: str) -> DataFrame:
     """Enriched rows per epoch for each stream and population, wide."""
-    return enrichment.epoch_crosstab(TilePreparation.load(spark, data_dir).enriched)
+    return enrichment.epoch_crosstab(TilePreparation.load(spark, data_dir).enriched_plan)
 
 
 def cu_window_means(
     spark: SparkSession, data_dir: str, from5: int = WINDOW_FROM_5, from15: int = WINDOW_FROM_15
 ) -> DataFrame:
     """Recent-window mean recomputed return per unit and species group."""
-    return enrichment.cu_window_means(TilePreparation.load(spark, data_dir).enriched, from5, from15)
+    return enrichment.cu_window_means(TilePreparation.load(spark, data_dir).enriched_plan, from5, from15)
 
 
 def coverage_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monitoring coverage per focus species, species group and epoch."""
-    return enrichment.coverage_summary(TilePreparation.load(spark, data_dir).enriched)
+    return enrichment.coverage_summary(TilePreparation.load(spark, data_dir).enriched_plan)
 
 
 def infill_missing(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -201,7 +213,7 @@ def infill_missing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def indicator_style(spark: SparkSession, data_dir: str) -> DataFrame:
     """Figure styling of each indicator flag among enriched rows."""
-    return enrichment.indicator_style(TilePreparation.load(spark, data_dir).enriched)
+    return enrichment.indicator_style(TilePreparation.load(spark, data_dir).enriched_plan)
 
 
 def interest_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -212,7 +224,7 @@ def interest_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def name_master(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stream axis of each focus group."""
-    return TilePreparation.load(spark, data_dir).name_master
+    return TilePreparation.load(spark, data_dir).name_master_plan
 
 
 def stream_display_names(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -223,7 +235,8 @@ def stream_display_names(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_axis_order(spark: SparkSession, data_dir: str) -> DataFrame:
     """Display names of each group's axis with their positions."""
-    return TilePreparation.load(spark, data_dir).name_master.select("FOCUS_GROUP", "DISPLAY_NAME", "CU_INDEX", "ORDER")
+    master = TilePreparation.load(spark, data_dir).name_master_plan
+    return master.select("FOCUS_GROUP", "DISPLAY_NAME", "CU_INDEX", "ORDER")
 
 
 def pmax_tiles(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
