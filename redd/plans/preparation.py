@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from redd.functions.text import slug
-from redd.plans import enrichment, sites, tiles
+from redd.plans import enrichment, report_tables, sites, tiles
 from redd.plans.surveys import with_returns
 from redd.session import cut_lineage
 from redd.schemas import EPOCH_CUTS, FOCUS_SPECIES, WINDOW_FROM_5, WINDOW_FROM_15
@@ -343,6 +343,19 @@ def name_mismatch_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return tiles.name_mismatch_audit(TilePreparation.load(spark, data_dir).entries)
 
 
+def cu_coverage_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per focus species, group, unit and epoch: interest populations, how many
+    were surveyed and monitored, survey effort and year range."""
+    p = TilePreparation.load(spark, data_dir)
+    return report_tables.cu_coverage_table(p.interest_sites, p.enriched)
+
+
+def stream_methods_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per display stream of each focus group and epoch: years in each legend
+    category of the method tiles."""
+    return report_tables.stream_methods_table(TilePreparation.load(spark, data_dir).method_tiles)
+
+
 ALL_TILES_COLUMNS = [
     "FOCUS_GROUP",
     "SLUG",

@@ -2,7 +2,7 @@
 
 import pytest
 
-from redd.plans import enrichment, preparation, sites, summary, surveys
+from redd.plans import enrichment, preparation, report_tables, sites, summary, surveys
 from redd.streaming import summary as stream_summary
 from tests.conftest import assert_same_rows
 
@@ -45,6 +45,7 @@ CASES = {
     "multi_run_type_streams": (preparation.multi_run_type_streams, enrichment.MULTI_RUN_TYPE_STREAMS_SQL),
     "name_mismatch_audit": (preparation.name_mismatch_audit, enrichment.NAME_MISMATCH_AUDIT_SQL),
     "species_slugs": (preparation.species_slugs, sites.SPECIES_SLUGS_SQL),
+    "cu_coverage_table": (preparation.cu_coverage_table, report_tables.CU_COVERAGE_TABLE_SQL),
 }
 
 

@@ -3,7 +3,7 @@
 import pytest
 
 from redd.functions.text import title_case
-from redd.plans import enrichment, preparation, tiles
+from redd.plans import enrichment, preparation, report_tables, tiles
 from tests import tile_reference as ref
 from tests.conftest import assert_rows_close, canon_rows, duck
 
@@ -188,3 +188,28 @@ def test_pink_group_tiles(spark, mid_dir):
     got = as_dicts(preparation.pink_group_tiles(spark, mid_dir))
     assert want
     assert_rows_close(canon(got, tiles.PMAX_TILE_COLUMNS), canon(want, tiles.PMAX_TILE_COLUMNS))
+
+
+def test_stream_methods_table(spark, case):
+    folder, rows, master = case
+    levels = ref.LEGEND
+    cells = {}
+    for t in ref.method_tiles(rows, master):
+        yr = t["ANALYSIS_YR"]
+        ep = "Historical" if yr < 1995 else "Transition" if yr < 2005 else "Recent"
+        cell = cells.setdefault((t["FOCUS_GROUP"], t["DISPLAY_NAME"], ep), {"years": set(), "monitored": set()})
+        cell["years"].add(yr)
+        cell.setdefault(t["STATUS_METHOD"], set()).add(yr)
+        if t["STATUS_METHOD"] in levels[:4]:
+            cell["monitored"].add(yr)
+    want = []
+    for (g, d, ep), cell in cells.items():
+        row = {"FOCUS_GROUP": g, "DISPLAY_NAME": d, "EPOCH": ep,
+               "EPOCH_RANK": ["Historical", "Transition", "Recent"].index(ep) + 1,
+               "N_YEARS": len(cell["years"]), "N_YEARS_MONITORED": len(cell["monitored"])}
+        for label in levels:
+            row[report_tables.legend_column(label)] = len(cell.get(label, ()))
+        want.append(row)
+    got = as_dicts(preparation.stream_methods_table(spark, folder))
+    cols = report_tables.STREAM_METHOD_COLUMNS
+    assert_rows_close(canon(got, cols), canon(want, cols))
