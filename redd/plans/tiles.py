@@ -130,7 +130,7 @@ def name_master(entries: DataFrame, overrides: DataFrame) -> DataFrame:
     """The stream axis of each group, with styling and reverse position ORDER.
 
     Sorted by CU_INDEX, DISPLAY_NAME, then the remaining columns, NULL last;
-    numbered in two levels (inside each unit, then unit offsets).
+    numbered by a global sort, so no group or unit is numbered in one task.
     """
     distinct = with_display_name(entries, overrides).select("FOCUS_GROUP", *MASTER_KEYS).distinct()
     rest = [c for c in MASTER_KEYS if c not in ("CU_INDEX", "DISPLAY_NAME")]
