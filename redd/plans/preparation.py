@@ -26,10 +26,10 @@ from redd.sources.tables import SurveyTables
 class TilePreparation:
     """Lazily built DataFrames of the tile preparation for one set of tables.
 
-    The enriched rows and the stream axis feed many joins and outputs; their
-    lineage is cut once (a reliable checkpoint in the session's checkpoint
-    folder), so every downstream plan starts from the stored rows instead of
-    repeating the survey scan, the standard score and the joins.
+    The enriched rows and the stream axis feed many joins and outputs; each
+    is stored once as a Parquet table in the session's checkpoint folder, so
+    every downstream plan starts from the stored rows instead of repeating the
+    survey scan, the standard score and the joins.
     """
 
     def __init__(

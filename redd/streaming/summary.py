@@ -44,12 +44,14 @@ def run_summary_stream(
     from15: int = WINDOW_FROM_15,
     max_files_per_trigger: int = 1,
 ) -> DataFrame:
-    """Consume every survey file available at ``survey_source`` (a folder or
-    file of Parquet) and return the up-to-date window means."""
+    """Consume every survey file available at ``survey_source`` (a Parquet
+    file, or a folder of them at any depth, such as one subfolder per delivery)
+    and return the up-to-date window means."""
     partials_dir = os.path.join(state_dir, "partials")
     stream = (
         spark.readStream.schema(SURVEY_SCHEMA)
         .option("maxFilesPerTrigger", max_files_per_trigger)
+        .option("recursiveFileLookup", "true")
         .parquet(exact_glob(survey_source))
         .select("AREA", "WATERBODY", "SPECIES", "ANALYSIS_YR", "TOTAL_RETURN_TO_RIVER")
     )

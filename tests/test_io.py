@@ -108,8 +108,8 @@ def test_stream_restart_counts_each_row_once(spark, odd_dir, tmp_path):
     for part in parts[:2]:
         part.coalesce(1).write.mode("append").parquet(str(source))
     stream_summary.run_summary_stream(spark, str(source), members, state).count()
-    # Old years arrive late: the third file holds rows of all windows.
-    parts[2].coalesce(1).write.mode("append").parquet(str(source))
+    # Old years arrive late, in a delivery subfolder: the third file holds rows of all windows.
+    parts[2].coalesce(1).write.mode("append").parquet(str(source / "delivery=3"))
     after = stream_summary.run_summary_stream(spark, str(source), members, state)
     again = stream_summary.run_summary_stream(spark, str(source), members, state)
     want = rows_of_spark(summary.escapement_summary_df(rows, members))
