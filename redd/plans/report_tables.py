@@ -109,7 +109,9 @@ def stream_methods_table(method_tiles: DataFrame, cuts=EPOCH_CUTS) -> DataFrame:
         classify.epoch(F.col("ANALYSIS_YR"), cuts).alias("EPOCH"),
     )
     cat, yr = F.col("STATUS_METHOD"), F.col("ANALYSIS_YR")
-    counts = [F.countDistinct(F.when(cat == F.lit(label), yr)).alias(legend_column(label)) for label in STATUS_METHOD_LEVELS]
+    counts = [
+        F.countDistinct(F.when(cat == F.lit(label), yr)).alias(legend_column(label)) for label in STATUS_METHOD_LEVELS
+    ]
     out = rows.groupBy("FOCUS_GROUP", "DISPLAY_NAME", "EPOCH").agg(
         *counts,
         F.countDistinct(yr).alias("N_YEARS"),
@@ -137,8 +139,8 @@ SELECT c.FOCUS_SPECIES, c.SPP_GROUP, c.CU_INDEX, p.CU_NAME, c.EPOCH, c.EPOCH_RAN
   CASE WHEN coalesce(p.N_POPS, 0) > 0 THEN coalesce(s.N_MONITORED, 0) / p.N_POPS END AS SHARE_MONITORED,
   coalesce(s.EFFORT, 0) AS EFFORT, s.FIRST_YR, s.LAST_YR
 FROM cells c
-LEFT JOIN pops p ON c.FOCUS_SPECIES IS NOT DISTINCT FROM p.FOCUS_SPECIES AND c.SPP_GROUP IS NOT DISTINCT FROM p.SPP_GROUP
-  AND c.CU_INDEX IS NOT DISTINCT FROM p.CU_INDEX
+LEFT JOIN pops p ON c.FOCUS_SPECIES IS NOT DISTINCT FROM p.FOCUS_SPECIES
+  AND c.SPP_GROUP IS NOT DISTINCT FROM p.SPP_GROUP AND c.CU_INDEX IS NOT DISTINCT FROM p.CU_INDEX
 LEFT JOIN s ON c.FOCUS_SPECIES IS NOT DISTINCT FROM s.FOCUS_SPECIES AND c.SPP_GROUP IS NOT DISTINCT FROM s.SPP_GROUP
   AND c.CU_INDEX IS NOT DISTINCT FROM s.CU_INDEX AND c.EPOCH = s.EPOCH
 """
