@@ -243,10 +243,12 @@ def pmax_tiles(spark: SparkSession, data_dir: str, strict: bool = False) -> Data
     """Relative-abundance tile data; in strict mode fails when a group's tiles
     do not show every axis entry."""
     p = TilePreparation.load(spark, data_dir)
-    check = tiles.tile_coverage(p.name_master, p.pmax_tiles)
     if strict:
+        check = tiles.tile_coverage(p.name_master, p.pmax_tiles)
         tiles.enforce(check, F.col("N_DISPLAY") != F.col("N_MASTER"), "relative-abundance tiles miss display streams")
-    return p.pmax_tiles
+        return p.pmax_tiles
+    # One join with the axis: its plan is read once, so it is not stored.
+    return tiles.pmax_tiles(p.group_rows, p.name_master_plan)
 
 
 def pmax_tiles_check(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -292,7 +294,8 @@ def status_method_year_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pmax_category_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tiles per group, year and share-of-maximum category."""
-    return tiles.pmax_category_counts(TilePreparation.load(spark, data_dir).pmax_tiles)
+    p = TilePreparation.load(spark, data_dir)
+    return tiles.pmax_category_counts(tiles.pmax_tiles(p.group_rows, p.name_master_plan))
 
 
 def group_layout(spark: SparkSession, data_dir: str) -> DataFrame:
