@@ -77,7 +77,7 @@ def cu_coverage_table(isites: DataFrame, enriched: DataFrame) -> DataFrame:
         F.coalesce(F.col("EFFORT"), F.lit(0)).cast("bigint").alias("EFFORT"),
         "FIRST_YR",
         "LAST_YR",
-    )
+    ).select(*CU_COVERAGE_COLUMNS)
 
 
 def legend_column(label: str) -> str:
