@@ -141,3 +141,16 @@ def test_crosswalk_export_round_trip(spark, odd_dir, tmp_path):
     want = got.select("FOCUS_SPECIES", F.coalesce("SYSTEM_SITE", F.lit("")).alias("SYSTEM_SITE"), *na)
     assert_rows_close(rows_of_spark(back.fillna("", ["SYSTEM_SITE"])), rows_of_spark(want))
     assert back.count() == got.count() > 0
+
+
+def test_lineage_cut_round_trip_under_checkpoint_folder(spark, odd_dir):
+    from urllib.parse import urlparse
+
+    from redd.session import checkpoint_dir, cut_lineage
+
+    rows = read_members(spark, odd_dir)
+    stored = cut_lineage(rows, "members")
+    assert_rows_close(rows_of_spark(stored), rows_of_spark(rows))
+    folder = urlparse(checkpoint_dir(spark)).path.rstrip("/")
+    files = [urlparse(f).path for f in stored.inputFiles()]
+    assert files and all(f.startswith(folder + "/members-") for f in files)
