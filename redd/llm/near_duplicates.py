@@ -8,8 +8,8 @@ hopeless ones, and the rest are confirmed on the full shingle sets.
 
 Documents with equal shingle sets are one class from the start, and only its
 smallest id takes part. In a band's group, every member is compared with one
-centre first. Only pairs that this leaves in different components follow, so
-a large group of copies costs about one comparison a member, not one a pair.
+centre. Where this leaves members in different components, these are compared by
+their differences from the centre, so no pairs are listed for a large group of copies.
 """
 
 from __future__ import annotations
@@ -31,6 +31,9 @@ MANTISSA_BITS = 10
 BAND_ROWS = 6  # 42 bands: two documents with a similarity of 0.8 share none with a probability of 3e-6
 BANDS = BUCKETS // BAND_ROWS
 
+# What a block of a group's members holds, in shingles that tell them from the group's centre.
+BLOCK_ITEMS = 1_000_000
+
 # Chance that two unrelated registers agree, for buckets that hold many values: 0.17 in units of the last bit.
 _COLLISION = 0.17 / 2**MANTISSA_BITS
 
@@ -112,8 +115,8 @@ def _confirmed(pairs: DataFrame, signed: DataFrame, docs: DataFrame, size: int,
         for batch in batches:
             a, b = (np.frombuffer(b"".join(batch.column(i).to_pylist()), np.uint16).reshape(-1, BUCKETS) for i in (2, 3))
             sizes = np.minimum(*(batch.column(i).to_numpy() for i in (4, 5)))
-            # Five standard deviations of the estimate, which a small set makes coarser.
-            slack = 5 * np.sqrt(0.25 / np.minimum(sizes, BUCKETS))
+            # Four standard deviations of the estimate at the bound; a small set makes it coarser.
+            slack = 4 * np.sqrt(percent / 100 * (1 - percent / 100) / np.minimum(sizes, BUCKETS))
             keep = estimated_jaccard(a, b) + slack >= percent / 100
             yield batch.select([0, 1]).filter(pa.array(keep))
 
@@ -133,8 +136,7 @@ def _confirmed(pairs: DataFrame, signed: DataFrame, docs: DataFrame, size: int,
                 yield part.select([0, 1]).filter(pa.array(keep))
 
     kind = pairs.schema["a"].dataType.simpleString()
-    sized = pairs.filter("a != b").distinct()
-    sized = _attach(sized, signed, "registers", "n_shingles").select("a", "b", "a_registers", "b_registers", "a_n_shingles", "b_n_shingles")
+    sized = _attach(pairs, signed, "registers", "n_shingles").select("a", "b", "a_registers", "b_registers", "a_n_shingles", "b_n_shingles")
     # A set much smaller than the other can't have enough in common.
     sized = sized.filter(F.least("a_n_shingles", "b_n_shingles") * 100 >= F.greatest("a_n_shingles", "b_n_shingles") * percent)
     hopeful = cut_lineage(sized.mapInArrow(likely, f"a {kind}, b {kind}"), "near-pairs")
@@ -142,6 +144,76 @@ def _confirmed(pairs: DataFrame, signed: DataFrame, docs: DataFrame, size: int,
     return cut_lineage(texts.mapInArrow(confirm, f"a {kind}, b {kind}"), "near-links")
 
 
+def _missed_links(tested: DataFrame, found: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
+    """Links between members of a centre's group that ``found`` has in different components.
+
+    ``tested``: (a, b), centres and members. One of two such members isn't in
+    the centre's component. Each member is reduced to what tells its set from the
+    centre's, which is little in a group of copies and still gives exact
+    similarities. These differences are compared in blocks, so that a group of
+    any size is spread over tasks, and only links leave them: one for each member and component.
+    """
+    labelled = tested
+    for end in "ab":
+        label = found.select(F.col("node").alias("_node"), F.col("component").alias("_label"))
+        labelled = labelled.join(label, F.col(end) == F.col("_node"), "left")
+        labelled = labelled.withColumn(f"{end}_label", F.coalesce("_label", end)).drop("_node", "_label")
+    labelled = cut_lineage(labelled.withColumn("outside", F.col("a_label") != F.col("b_label")), "near-labelled")
+    open_groups = labelled.filter("outside").select(F.col("a").alias("of")).distinct()
+    members = labelled.join(spread(open_groups), F.col("a") == F.col("of"), "left_semi")
+
+    def differ(batches):
+        for rows in batches:
+            for start in range(0, len(rows), 64):
+                part = rows.slice(start, 64)
+                codes = part.column(4).dictionary_encode()
+                centres = shingle_sets(codes.dictionary, size)
+                centres = [centres[i] for i in codes.indices.to_pylist()]
+                own = shingle_sets(part.column(5), size)
+                sizes = [pa.array([len(s) for s in sets], pa.int64()) for sets in (centres, own)]
+                items = [np.setxor1d(c, s, assume_unique=True).view(np.int64) for c, s in zip(centres, own)]
+                columns = [*part.columns[:4], *sizes, pa.array(items, pa.list_(pa.int64()))]
+                yield pa.RecordBatch.from_arrays(columns, ["a", "b", "label", "outside", "a_size", "b_size", "items"])
+
+    kind = tested.schema["a"].dataType.simpleString()
+    columns = f"a {kind}, b {kind}, label {kind}, outside boolean, a_size long, b_size long, items array<long>"
+    texts = _attach(members.select("a", "b", "b_label", "outside"), docs, "text")
+    texts = texts.select("a", "b", "b_label", "outside", "a_text", "b_text")
+    reduced = cut_lineage(texts.mapInArrow(differ, columns), "near-differences")
+
+    blocks = reduced.groupBy(F.col("a").alias("of")).agg((1 + F.floor(F.sum(F.size("items")) / BLOCK_ITEMS)).cast("int").alias("n"))
+    dealt = reduced.join(spread(blocks), F.col("a") == F.col("of")).withColumn("at", F.pmod(F.xxhash64("b"), "n").cast("int"))
+    others = F.explode(F.sequence(F.lit(0), F.col("n") - 1))
+    rows = reduced.columns
+    left = dealt.filter("outside").select(*rows, F.col("at").alias("i"), others.alias("j"), F.lit(True).alias("left"))
+    right = dealt.select(*rows, others.alias("i"), F.col("at").alias("j"), F.lit(False).alias("left"))
+
+    def compare(table: pa.Table) -> pa.Table:
+        is_left = table.column("left").to_numpy()
+        ids, labels, sizes = (table.column(c).to_numpy() for c in ("b", "label", "b_size"))
+        lists = table.column("items").combine_chunks()
+        ends = lists.offsets.to_numpy()
+        items, centre = lists.values.to_numpy(), table.column("a_size")[0].as_py()
+        gone = (np.diff(ends) + centre - sizes) // 2  # of the centre's shingles
+        owners = np.repeat(np.arange(len(ids)), np.diff(ends))
+        keep = ~is_left[owners]
+        order = np.argsort(items[keep], kind="stable")
+        values, owners = items[keep][order], owners[keep][order]
+        found = []
+        for i in np.flatnonzero(is_left):
+            own = items[ends[i] : ends[i + 1]]
+            low, high = np.searchsorted(values, own), np.searchsorted(values, own, side="right")
+            hits = np.repeat(high - np.cumsum(high - low), high - low) + np.arange((high - low).sum())
+            common = centre - gone[i] - gone + np.bincount(owners[hits], minlength=len(ids))
+            linked = ~is_left & (labels != labels[i]) & (100 * common >= percent * (sizes[i] + sizes - common))
+            at = np.flatnonzero(linked)
+            found += [(ids[i], ids[k]) for k in at[np.unique(labels[at], return_index=True)[1]]]
+        a, b = np.array(found, ids.dtype).reshape(-1, 2).T
+        return pa.table({"a": a, "b": b})
+
+    return cut_lineage(left.union(right).groupBy("a", "i", "j").applyInArrow(compare, f"a {kind}, b {kind}"), "near-missed")
+
+
 def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Component of near-duplicates of every document.
 
@@ -157,22 +229,18 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80, key: s
     classes = cut_lineage(some.groupBy("class").agg(F.min("id").alias("id")), "near-classes")
     single = some.join(classes.select("id"), "id", "left_semi")
     banded = cut_lineage(single.select("id", F.explode("bands").alias("band")), "near-bands")
-    groups = banded.groupBy("band").agg(F.min_by("id", F.xxhash64("id", "band")).alias("centre"), F.count("*").alias("n"))
-    groups = groups.filter("n > 1").select(F.col("band").alias("of"), "centre")
-    members = cut_lineage(banded.join(spread(groups), F.col("band") == F.col("of")).select("band", "id", "centre"), "near-members")
-
-    links = _confirmed(members.select(F.col("centre").alias("a"), F.col("id").alias("b")), single, docs, shingle, percent)
+    groups = banded.groupBy(F.col("band").alias("of")).agg(F.count("*").alias("n")).filter("n > 1")
+    members = cut_lineage(banded.join(spread(groups), F.col("band") == F.col("of")).select("band", "id", "n"), "near-members")
+    # The text that others were copied from shares more bands with more of them than any copy does.
+    shared = members.groupBy(F.col("id").alias("member")).agg(F.sum("n").alias("shared"))
+    ranked = members.join(shared, F.col("id") == F.col("member"))
+    centres = ranked.groupBy(F.col("band").alias("of")).agg(F.max(F.struct("shared", "id"))["id"].alias("centre"))
+    members = cut_lineage(members.join(spread(centres), F.col("band") == F.col("of")).select("band", "id", "centre"), "near-centred")
+
+    tested = cut_lineage(members.select(F.col("centre").alias("a"), F.col("id").alias("b")).filter("a != b").distinct(), "near-tested")
+    links = _confirmed(tested, single, docs, shingle, percent)
     found = connected_components(links)
-    labelled = members.select("band", "id").join(found, F.col("id") == F.col("node"), "left")
-    labelled = cut_lineage(labelled.select("band", "id", F.coalesce("component", "id").alias("label")), "near-labelled")
-    # Bands that still hold several components: all pairs between the one with the smallest label and others, and among others.
-    mixed = labelled.groupBy("band").agg(F.min("label").alias("low"), F.max("label").alias("high")).filter("low != high")
-    mixed = labelled.join(spread(mixed.select(F.col("band").alias("of"), "low")), F.col("band") == F.col("of"))
-    mixed = cut_lineage(mixed.select("band", "id", "label", "low"), "near-mixed")
-    left = mixed.filter("label != low").select(F.col("band").alias("of"), F.col("id").alias("a"), F.col("label").alias("a_label"))
-    pairs = left.join(mixed, F.col("of") == F.col("band")).filter("a_label != label and (label = low or id < a)")
-    more = _confirmed(pairs.select(F.col("id").alias("a"), F.col("a").alias("b")), single, docs, shingle, percent)
-    found = connected_components(links.union(more))
+    found = connected_components(links.union(_missed_links(tested, found, docs, shingle, percent)))
 
     components = classes.join(found, F.col("id") == F.col("node"), "left")
     components = components.select(F.col("class").alias("of"), F.coalesce("component", "id").alias("component"))
