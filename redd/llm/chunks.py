@@ -19,7 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql.types import StructType
 
 # Text handled at once inside a batch, so that memory doesn't depend on how long the documents are.
-SLICE_BYTES = 16 << 20
+SLICE_BYTES = 8 << 20
 
 # Stand in for a space that isn't a boundary, and escape their own occurrences in texts.
 _INNER, _ESCAPE = "\ufdd0", "\ufdd1"
@@ -115,7 +115,7 @@ class ChunkTable:
     is emptied before it would exceed ``limit`` chunks; later chunks are then encoded again.
     """
 
-    def __init__(self, encode: Callable[[list[str]], list], limit: int = 1_000_000):
+    def __init__(self, encode: Callable[[list[str]], list], limit: int = 500_000):
         self.encode, self.limit, self.known = encode, limit, {}
 
     def values(self, chunks: list[str]) -> list:

@@ -226,7 +226,10 @@ class Encoder:
         self.table = ChunkTable(self.encode)
 
     def encode(self, chunks: list[str]) -> list[bytes]:
-        """Encode the chunks as one text, which costs far less than one by one, and give each its ids."""
+        """Ids of the chunks. Many are encoded as one text, which costs far less than one by one."""
+        return [ids for at in range(0, len(chunks), 20_000) for ids in self._encode_joined(chunks[at : at + 20_000])]
+
+    def _encode_joined(self, chunks: list[str]) -> list[bytes]:
         found = self.tokenizer.encode(" ".join(chunks), add_special_tokens=False)
         ids = np.array(found.ids, "<u4").tobytes()
         at = np.array([a for a, _ in found.offsets], np.int64)

@@ -33,13 +33,15 @@ class Codec:
         self.model = SentencePieceProcessor(model_file=path)
         if any(re.search(f"[^{MARK}]{MARK}", self.model.id_to_piece(i)) for i in range(len(self.model))):
             raise ValueError("pieces of this model cross word marks")
-        self.table = ChunkTable(self.code, limit=600_000)
+        self.table = ChunkTable(self.code)
 
     def code(self, words: list[str]) -> list[tuple[str, str, int]]:
         ids = self.model.encode(words, num_threads=1)
         # The library gives an empty text no ids, but an empty word has its mark.
         ids = [i or [self.model.piece_to_id(MARK)] for i in ids]
-        return [(" ".join(map(str, i)), d, len(i)) for i, d in zip(ids, self.model.decode(ids, num_threads=1))]
+        decoded = self.model.decode(ids, num_threads=1)
+        # A word mostly decodes to itself; then one string serves both.
+        return [(" ".join(map(str, i)), w if w == d else d, len(i)) for w, i, d in zip(words, ids, decoded)]
 
 
 @lru_cache(maxsize=4)
