@@ -112,18 +112,19 @@ class ChunkTable:
     """Encodings of the chunks that a Python worker has met.
 
     ``encode`` takes a list of chunks and returns a value for each. The table
-    is emptied before it would exceed ``limit`` chunks; later chunks are then encoded again.
+    holds about ``limit`` chunks: when half of that is new, chunks that weren't met since the last such time are let go.
     """
 
-    def __init__(self, encode: Callable[[list[str]], list], limit: int = 500_000):
-        self.encode, self.limit, self.known = encode, limit, {}
+    def __init__(self, encode: Callable[[list[str]], list], limit: int = 800_000):
+        self.encode, self.limit, self.known, self.earlier = encode, limit, {}, {}
 
     def values(self, chunks: list[str]) -> list:
-        known = self.known
-        new = [c for c in chunks if c not in known]
+        if len(self.known) > self.limit // 2:
+            self.known, self.earlier = {}, self.known
+        known, earlier = self.known, self.earlier
+        missing = [c for c in dict.fromkeys(chunks) if c not in known]
+        known.update((c, earlier[c]) for c in missing if c in earlier)
+        new = [c for c in missing if c not in earlier]
         if new:
-            if len(known) + len(new) > self.limit:
-                known.clear()
-                new = chunks
             known.update(zip(new, self.encode(new)))
         return [known[c] for c in chunks]

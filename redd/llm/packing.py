@@ -18,6 +18,7 @@ from __future__ import annotations
 from bisect import bisect_left, insort
 from collections import Counter, defaultdict
 from functools import lru_cache
+from unicodedata import normalize
 
 import numpy as np
 import pyarrow as pa
@@ -212,6 +213,11 @@ def pack(items: DataFrame, size: str, capacity: int) -> DataFrame:
     return placed.mapInArrow(place, extended(items.schema, "sequence_id long, offset long"))
 
 
+def _ends_in_letter(last: str) -> bool:
+    """Whether a letter or digit stays one when it is normalised: some fall apart into a letter and a mark."""
+    return last.isalnum() and (last.isascii() or normalize("NFC", last.lower())[-1].isalnum())
+
+
 class Encoder:
     """Token ids of texts, as little-endian unsigned 32-bit numbers, for a tokenizer that drops white space."""
 
@@ -223,13 +229,44 @@ class Encoder:
         self.tokenizer.no_padding()
         if self.tokenizer.encode(" \n ", add_special_tokens=False).ids:
             raise ValueError("this tokenizer keeps white space")
-        self.table = ChunkTable(self.encode)
+        first, other, joined, mark = (self.tokenizer.encode(t, add_special_tokens=False).ids for t in ("Word", "word", "word.,", ".,"))
+        if joined != other + mark:
+            raise ValueError("this tokenizer joins closing marks to words")
+        self.table, self.closing = ChunkTable(self.encode), ChunkTable(self.encode)
+        self.lowers = first == other
+        suffix, vocabulary = self.tokenizer.model.end_of_word_suffix, self.tokenizer.get_vocab()
+        self.last = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.last[[i for token, i in vocabulary.items() if suffix and token.endswith(suffix)]] = True
+
+    def ids(self, chunks: list[str]) -> list[bytes]:
+        """Ids of the chunks. The tokenizer parts closing marks from words, so a word is encoded once with or without them."""
+        words, marks = [], []
+        for chunk in chunks:
+            word = chunk.rstrip(".,;:!?")
+            if not word or not _ends_in_letter(word[-1]):
+                word = chunk
+            marks.append(chunk[len(word) :])
+            words.append(word.lower() if self.lowers and word.isascii() and word.isalpha() else word)
+        return [a + b for a, b in zip(self.table.values(words), self.closing.values(marks))]
 
     def encode(self, chunks: list[str]) -> list[bytes]:
         """Ids of the chunks. Many are encoded as one text, which costs far less than one by one."""
-        return [ids for at in range(0, len(chunks), 20_000) for ids in self._encode_joined(chunks[at : at + 20_000])]
-
-    def _encode_joined(self, chunks: list[str]) -> list[bytes]:
+        found: dict[str, bytes] = {}
+        for some in ([c for c in chunks if c.isalpha()], [c for c in chunks if not c.isalpha()]):
+            for at in range(0, len(some), 20_000):
+                part = some[at : at + 20_000]
+                found.update(zip(part, (some[0].isalpha() and self._encode_words(part)) or self._encode_any(part)))
+        return [found[c] for c in chunks]
+
+    def _encode_words(self, words: list[str]) -> list[bytes] | None:
+        """Ids of words of letters, told apart by the tokens that end a word; None if a word has several such tokens."""
+        ids = np.array(self.tokenizer.encode_batch_fast([" ".join(words)], add_special_tokens=False)[0].ids, "<u4")
+        cuts = [0, *(4 * np.flatnonzero(self.last[ids]) + 4).tolist()]
+        data = ids.tobytes()
+        return [data[a:b] for a, b in zip(cuts, cuts[1:])] if len(cuts) == len(words) + 1 else None
+
+    def _encode_any(self, chunks: list[str]) -> list[bytes]:
+        """Ids of any chunks, told apart by where their tokens begin."""
         found = self.tokenizer.encode(" ".join(chunks), add_special_tokens=False)
         ids = np.array(found.ids, "<u4").tobytes()
         at = np.array([a for a, _ in found.offsets], np.int64)
@@ -257,7 +294,7 @@ def token_pieces(docs: DataFrame, path: str, capacity: int, end_id: int = 0, key
         end = np.array([end_id], "<u4").tobytes()
         for rows, texts in text_slices(batches, text):
             chunked = split_chunks(texts, Boundaries())
-            joined = chunked.joined(_encoder(path).table.values(chunked.distinct), pa.binary(), b"")
+            joined = chunked.joined(_encoder(path).ids(chunked.distinct), pa.binary(), b"")
             out: dict[str, list] = {"row": [], "piece": [], "start": [], "length": [], "ids": []}
             for row, ids in enumerate(joined.to_pylist()):
                 ids += end
