@@ -206,7 +206,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame, max_rows: int = 20_000) -> T
     return fit_trees(features[order], found[order], np.array(list(FEATURES.values())))
 
 
-def judge_quality(docs: DataFrame, model: Trees | None, keep: list[str], min_probability: float = 0.1, text: str = "text") -> DataFrame:
+def judge_quality(docs: DataFrame, model: Trees | None, keep: list[str], min_probability: float = 0.3, text: str = "text") -> DataFrame:
     """The columns ``keep`` of every document, its COUNTS, ``base_failed`` and ``kept``.
 
     ``base_failed``: fewer than MIN_WORDS words, or more than
