@@ -13,7 +13,7 @@ _WORD_START_SPLIT = r"(?<=[^\p{L}\p{N}'.])"
 
 def squish(c: Column) -> Column:
     """Trim white space at both ends and make every inner run one blank."""
-    return F.trim(F.regexp_replace(c, r"\s+", " "))
+    return F.trim(F.regexp_replace(c, r"(?U)\s+", " "))
 
 
 def squish_upper(c: Column) -> Column:
@@ -46,4 +46,4 @@ def text_or_na(c: Column) -> Column:
 
 def is_plain_number(c: Column) -> Column:
     """True when the text is a plain decimal number: sign, digits, point."""
-    return c.rlike(r"^[+-]?[0-9]+(\.[0-9]+)?$")
+    return c.rlike(r"^[+-]?[0-9]+(\.[0-9]+)?\z")

@@ -408,14 +408,17 @@ def all_species_tiles(spark: SparkSession, data_dir: str, focus: Sequence[str] =
 
     The enriched rows and the stream axis are stored once and feed every
     output; all outputs are keyed by group and returned in one long table:
-    interest sites, missing streams, the stream axis, both tile sets, unit
+    interest sites, the crosswalk of sites and codes to populations (VALUE is
+    the population id), missing streams, the stream axis, both tile sets, unit
     labels and unit cuts (KIND tells them apart).
     """
     p = TilePreparation.load(spark, data_dir, focus=focus)
     isites = p.interest_sites.withColumnRenamed("FOCUS_SPECIES", "FOCUS_GROUP")
+    crosswalk = isites.select("FOCUS_GROUP", "SYSTEM_SITE", "SPECIES_QUALIFIED", "POP_ID").distinct()
     missing = p.missing.withColumnRenamed("FOCUS_SPECIES", "FOCUS_GROUP")
     parts = [
         _tagged(isites, "site", NAME=F.col("SYSTEM_SITE"), CATEGORY=F.col("SPECIES_QUALIFIED")),
+        _tagged(crosswalk, "crosswalk", NAME=F.col("SYSTEM_SITE"), CATEGORY=F.col("SPECIES_QUALIFIED"), VALUE=F.col("POP_ID")),
         _tagged(missing, "missing", NAME=F.col("WATERBODY")),
         _tagged(p.name_master, "axis", NAME=F.col("DISPLAY_NAME")),
         _tagged(

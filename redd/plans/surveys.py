@@ -52,6 +52,14 @@ def zscore(x: Column, mean: Column, sd: Column) -> Column:
     return F.when(x.isNotNull() & sd.isNotNull() & (sd != 0), (x - mean) / sd)
 
 
+def spread_of(x: Column) -> Column:
+    """Aggregate: sample standard deviation, exactly 0 where all values are equal.
+
+    Merging partial results of several tasks can leave a tiny remainder there.
+    """
+    return F.when(F.min(x) == F.max(x), F.stddev_samp(x) * 0).otherwise(F.stddev_samp(x))
+
+
 def zscore_stats(rows: DataFrame) -> DataFrame:
     """Mean and sample standard deviation of the return per score group.
 
@@ -59,7 +67,7 @@ def zscore_stats(rows: DataFrame) -> DataFrame:
     of all rows is reduced where its rows lie, never gathered in one task.
     """
     esc = F.col("ESCAPEMENT")
-    return rows.groupBy(*ZSCORE_KEYS).agg(F.avg(esc).alias("__mean"), F.stddev_samp(esc).alias("__sd"))
+    return rows.groupBy(*ZSCORE_KEYS).agg(F.avg(esc).alias("__mean"), spread_of(esc).alias("__sd"))
 
 
 def apply_zscore(rows: DataFrame, stats: DataFrame) -> DataFrame:
@@ -141,7 +149,7 @@ def population_zscore(spark: SparkSession, data_dir: str) -> DataFrame:
     return std.groupBy(*ZSCORE_KEYS).agg(
         F.count(esc).alias("N"),
         F.avg(esc).alias("MEAN"),
-        F.stddev_samp(esc).alias("SD"),
+        spread_of(esc).alias("SD"),
         F.count(F.when(cat == "High", 1)).alias("N_HIGH"),
         F.count(F.when(cat == "Avg", 1)).alias("N_AVG"),
         F.count(F.when(cat == "Low", 1)).alias("N_LOW"),

@@ -10,13 +10,12 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 
-def checkpoint_dir(spark: SparkSession) -> str | None:
+def checkpoint_dir(spark: SparkSession) -> str:
     """The session's checkpoint folder; for a local session without one, a
-    fresh scratch folder is set first. None on a cluster without the setting."""
+    fresh scratch folder is set first. A cluster must have the setting."""
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
@@ -28,7 +27,7 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
     if sc.master.startswith("local"):
         sc.setCheckpointDir(tempfile.mkdtemp(prefix="redd-checkpoint-"))
         return sc.getCheckpointDir()
-    return None
+    raise RuntimeError("spark.checkpoint.dir is not set; a cluster needs a shared folder there")
 
 
 def cut_lineage(df: DataFrame, name: str = "cut") -> DataFrame:
@@ -38,13 +37,10 @@ def cut_lineage(df: DataFrame, name: str = "cut") -> DataFrame:
     session's checkpoint folder and read back: one job computes them, the
     copy survives executor loss, every consumer's plan starts from a scan
     with the true size (so AQE can choose broadcasts from it), and no lineage
-    is repeated. Without a checkpoint folder, a persisted copy that a lost
-    executor recomputes.
+    is repeated.
     """
     spark = df.sparkSession
     folder = checkpoint_dir(spark)
-    if folder is None:
-        return df.persist(StorageLevel.MEMORY_AND_DISK)
     path = f"{folder.rstrip('/')}/{name}-{uuid.uuid4().hex}"
     df.write.parquet(path)
     return spark.read.parquet(path)

@@ -1,10 +1,8 @@
 """Ingest of the raw extracts into typed, laid-out tables.
 
 Every reader applies a fixed schema (never inferred). The survey extract is
-split in one pass into accepted rows and a quarantine with a reason, written
-together partitioned by row status and species, so the accepted table is
-laid out by SPECIES and a rerun writes a new identical version (no double
-load).
+split into accepted rows, laid out by SPECIES, and a quarantine with a reason
+in a table of its own. A rerun writes a new identical version (no double load).
 """
 
 from __future__ import annotations
@@ -18,9 +16,6 @@ from redd.schemas import SITE_COLUMNS, SURVEY_COLUMNS, SURVEY_SCHEMA, YEAR_RANGE
 from redd.sources import sinks
 from redd.sources.tables import read_interest, read_sites, read_surveys
 
-ACCEPTED, QUARANTINED = "accepted", "quarantined"
-
-
 def survey_reject_reason(year_range=YEAR_RANGE) -> F.Column:
     """Why a survey row breaks the schema, or NULL when it is accepted."""
     lo, hi = year_range
@@ -37,13 +32,15 @@ def survey_reject_reason(year_range=YEAR_RANGE) -> F.Column:
 def ingest_surveys(spark: SparkSession, data_dir: str, out_dir: str) -> tuple[DataFrame, DataFrame]:
     """Write accepted and quarantined survey rows; return both as read back."""
     rows = read_surveys(spark, data_dir).withColumn("REJECT_REASON", survey_reject_reason())
-    rows = rows.withColumn("ROW_STATUS", F.when(F.col("REJECT_REASON").isNull(), ACCEPTED).otherwise(QUARANTINED))
-    version = sinks.write_versioned(rows, out_dir, partition_by=["ROW_STATUS", "SPECIES"])
-    schema = StructType(SURVEY_SCHEMA.fields + [StructField("REJECT_REASON", StringType()), StructField("ROW_STATUS", StringType())])
-    written = sinks.read_version(spark, out_dir, version, schema=schema)
-    accepted = written.where(F.col("ROW_STATUS") == ACCEPTED).select(*SURVEY_COLUMNS)
-    quarantined = written.where(F.col("ROW_STATUS") == QUARANTINED).select(*SURVEY_COLUMNS, "REJECT_REASON")
-    return accepted, quarantined
+    good, bad = rows.where("REJECT_REASON is null").drop("REJECT_REASON"), rows.where("REJECT_REASON is not null")
+    version = sinks.write_versioned(good, out_dir, partition_by=["SPECIES"])
+    accepted = sinks.read_version(spark, out_dir, version, schema=SURVEY_SCHEMA)
+    # A partition folder can't tell empty text from NULL, and an accepted row has a species.
+    accepted = accepted.withColumn("SPECIES", F.coalesce("SPECIES", F.lit(""))).select(*SURVEY_COLUMNS)
+    quarantine_dir = f"{out_dir}-quarantine"
+    version = sinks.write_versioned(bad, quarantine_dir)
+    schema = StructType(SURVEY_SCHEMA.fields + [StructField("REJECT_REASON", StringType())])
+    return accepted, sinks.read_version(spark, quarantine_dir, version, schema=schema)
 
 
 def survey_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -4,8 +4,8 @@ import os
 
 from pyspark.sql import functions as F
 
-from redd.plans import exports, merge, preparation, summary
-from redd.schemas import SURVEY_COLUMNS
+from redd.plans import exports, merge, preparation, summary, surveys
+from redd.schemas import SITE_SCHEMA, SURVEY_COLUMNS, SURVEY_SCHEMA
 from redd.sources import ingest, sinks
 from redd.sources.tables import read_members, read_surveys
 from redd.streaming import summary as stream_summary
@@ -20,12 +20,45 @@ def test_survey_ingest_law_and_layout(spark, odd_dir, tmp_path):
     assert accepted.columns == SURVEY_COLUMNS
     assert quarantined.where(F.col("REJECT_REASON").isNull()).count() == 0
     version = sinks.latest_version(spark, out)
-    species_dirs = os.listdir(os.path.join(out, "data", f"version={version}", "ROW_STATUS=accepted"))
+    species_dirs = os.listdir(os.path.join(out, "data", f"version={version}"))
     assert all(d.startswith("SPECIES=") for d in species_dirs if not d.startswith((".", "_")))
     again, _ = ingest.ingest_surveys(spark, odd_dir, out)
     assert_rows_close(rows_of_spark(again), rows_of_spark(accepted))
 
 
+def test_survey_quarantine_has_each_reason(spark, tmp_path):
+    """Made-up rows: one for each reason, and one with empty text as species."""
+    good = {"POP_ID": 1, "ANALYSIS_YR": 2000, "SPECIES": "", "WATERBODY": "A CREEK"}
+    bad = [{"POP_ID": None}, {"ANALYSIS_YR": None}, {"SPECIES": None}, {"WATERBODY": None}, {"ANALYSIS_YR": 1066}]
+    rows = [tuple({**good, **change}.get(f.name) for f in SURVEY_SCHEMA) for change in [{}, *bad]]
+    spark.createDataFrame(rows, SURVEY_SCHEMA).write.parquet(str(tmp_path / "in" / "survey_records.parquet"))
+    accepted, quarantined = ingest.ingest_surveys(spark, str(tmp_path / "in"), str(tmp_path / "out"))
+    assert [(r.POP_ID, r.SPECIES) for r in accepted.collect()] == [(1, "")]
+    assert len({r.REJECT_REASON for r in quarantined.collect()}) == len(bad) == quarantined.count()
+
+
+def test_site_names_survive_the_text_export(spark, tmp_path):
+    names = ["TRAIL ", "  LEAD", "NA", 'A "B", C', "TWO\nLINES", "", "X\\"]
+    rows = [tuple({"SYSTEM_SITE": n, "Y_LAT": 1.5 if i else None}.get(f.name) for f in SITE_SCHEMA) for i, n in enumerate(names)]
+    spark.createDataFrame(rows, SITE_SCHEMA).write.parquet(str(tmp_path / "in" / "system_sites.parquet"))
+    got = exports.distinct_site_export(spark, str(tmp_path / "in"), str(tmp_path / "out"))
+    assert {(r.SYSTEM_SITE, r.Y_LAT, r.X_LONGT) for r in got.collect()} == {(n, 1.5 if i else None, None) for i, n in enumerate(names)}
+
+
+def test_equal_returns_have_no_score(spark, tmp_path):
+    """Returns that are all equal, in several files, whose partial spreads don't cancel out exactly."""
+    groups = [("ONE CREEK", 0.1, 147), ("TWO CREEK", 250.0, 120)]
+    rows = [
+        tuple({"POP_ID": i, "ANALYSIS_YR": 2000, "SPECIES": "Coho", "WATERBODY": w, "NATURAL_ADULT_SPAWNERS": x}.get(f.name) for f in SURVEY_SCHEMA)
+        for w, x, n in groups
+        for i in range(n)
+    ]
+    spark.createDataFrame(rows, SURVEY_SCHEMA).repartition(7).write.parquet(str(tmp_path / "survey_records.parquet"))
+    scored = surveys.standardised_surveys(spark, str(tmp_path)).select("ESCAPEMENT", "Z", "ESC_CAT").distinct().collect()
+    assert sorted(tuple(r) for r in scored) == [(0.1, None, None), (250.0, None, None)]
+    assert {r.SD for r in surveys.population_zscore(spark, str(tmp_path)).collect()} == {0.0}
+
+
 def test_site_ingest_keeps_blank_text(spark, odd_dir, tmp_path):
     rows = ingest.site_ingest(spark, odd_dir, str(tmp_path / "sites"))
     raw = spark.read.parquet(f"{odd_dir}/system_sites.parquet")
