@@ -240,7 +240,8 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80, key: s
     tested = cut_lineage(members.select(F.col("centre").alias("a"), F.col("id").alias("b")).filter("a != b").distinct(), "near-tested")
     links = _confirmed(tested, single, docs, shingle, percent)
     found = connected_components(links)
-    found = connected_components(links.union(_missed_links(tested, found, docs, shingle, percent)))
+    missed = _missed_links(tested, found, docs, shingle, percent)
+    found = connected_components(found.select("node", "component").union(missed))
 
     components = classes.join(found, F.col("id") == F.col("node"), "left")
     components = components.select(F.col("class").alias("of"), F.coalesce("component", "id").alias("component"))
