@@ -17,16 +17,18 @@ from __future__ import annotations
 
 from bisect import bisect_left, insort
 from collections import Counter, defaultdict
+from collections.abc import Callable
 from functools import lru_cache
 from unicodedata import normalize
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from redd.llm.chunks import Boundaries, ChunkTable, extended, split_chunks, text_slices, tokenizer_file
+from redd.llm.chunks import extended, text_slices, tokenizer_file
 from redd.session import cut_lineage
 
 Pattern = tuple[int, dict[int, int]]  # repeats, and how many items of each size one sequence takes
@@ -213,11 +215,41 @@ def pack(items: DataFrame, size: str, capacity: int) -> DataFrame:
     return placed.mapInArrow(place, extended(items.schema, "sequence_id long, offset long"))
 
 
+# Marks that often close a word, apart from those in names of special tokens.
+MARKS = ".,;:!?#$%&*"
+
+
 def _ends_in_letter(last: str) -> bool:
     """Whether a letter or digit stays one when it is normalised: some fall apart into a letter and a mark."""
     return last.isalnum() and (last.isascii() or normalize("NFC", last.lower())[-1].isalnum())
 
 
+class WordTable:
+    """Encodings of the words that a Python worker has met, as Arrow columns.
+
+    ``encode`` takes a list of words and returns the bytes of each. When the
+    table holds more than ``limit`` words, only those of the latest call stay.
+    """
+
+    def __init__(self, encode: Callable[[list[str]], list[bytes]], limit: int = 1_000_000):
+        self.encode, self.limit = encode, limit
+        self.words, self.found = pa.array([], pa.string()), pa.array([], pa.binary())
+
+    def values(self, words: pa.Array) -> pa.Array:
+        coded = words.dictionary_encode()
+        distinct = coded.dictionary
+        at = pc.index_in(distinct, value_set=self.words)
+        if at.null_count:
+            new = distinct.filter(at.is_null())
+            self.words = pa.concat_arrays([self.words, new])
+            self.found = pa.concat_arrays([self.found, pa.array(self.encode(new.to_pylist()), pa.binary())])
+            at = pc.index_in(distinct, value_set=self.words)
+        values = self.found.take(at)
+        if len(self.words) > self.limit:
+            self.words, self.found = distinct, values
+        return values.take(coded.indices)
+
+
 class Encoder:
     """Token ids of texts, as little-endian unsigned 32-bit numbers, for a tokenizer that drops white space."""
 
@@ -227,27 +259,37 @@ class Encoder:
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        if self.tokenizer.encode(" \n ", add_special_tokens=False).ids:
+        texts = (" \n ", "Word", "word", "word" + MARKS, MARKS, "word\nword")
+        white, first, other, joined, mark, lines = (self.tokenizer.encode(t, add_special_tokens=False).ids for t in texts)
+        if white or lines != other + other:
             raise ValueError("this tokenizer keeps white space")
-        first, other, joined, mark = (self.tokenizer.encode(t, add_special_tokens=False).ids for t in ("Word", "word", "word.,", ".,"))
         if joined != other + mark:
             raise ValueError("this tokenizer joins closing marks to words")
-        self.table, self.closing = ChunkTable(self.encode), ChunkTable(self.encode)
+        self.table, self.closing = WordTable(self.encode), WordTable(self.encode)
         self.lowers = first == other
         suffix, vocabulary = self.tokenizer.model.end_of_word_suffix, self.tokenizer.get_vocab()
         self.last = np.zeros(max(vocabulary.values()) + 1, bool)
         self.last[[i for token, i in vocabulary.items() if suffix and token.endswith(suffix)]] = True
 
-    def ids(self, chunks: list[str]) -> list[bytes]:
+    def texts(self, texts: pa.Array) -> pa.Array:
+        """Ids of each text, whose words are looked up once each."""
+        lists = pc.split_pattern(pc.replace_substring(texts, "\n", " "), " ")
+        chunks = lists.flatten().dictionary_encode()
+        offsets = pc.subtract(lists.offsets, lists.offsets[0])
+        return pc.binary_join(pa.ListArray.from_arrays(offsets, self.ids(chunks.dictionary).take(chunks.indices)), b"")
+
+    def ids(self, chunks: pa.Array) -> pa.Array:
         """Ids of the chunks. The tokenizer parts closing marks from words, so a word is encoded once with or without them."""
-        words, marks = [], []
-        for chunk in chunks:
-            word = chunk.rstrip(".,;:!?")
-            if not word or not _ends_in_letter(word[-1]):
-                word = chunk
-            marks.append(chunk[len(word) :])
-            words.append(word.lower() if self.lowers and word.isascii() and word.isalpha() else word)
-        return [a + b for a, b in zip(self.table.values(words), self.closing.values(marks))]
+        words = pc.utf8_rtrim(chunks, MARKS)
+        ends = pc.utf8_slice_codeunits(words, -1).dictionary_encode()
+        letter = pa.array([bool(c) and _ends_in_letter(c) for c in ends.dictionary.to_pylist()], pa.bool_()).take(ends.indices)
+        closed = pc.and_(letter, pc.not_equal(words, chunks))
+        words = pc.if_else(closed, words, chunks)
+        if self.lowers:
+            words = pc.if_else(pc.ascii_is_alpha(words), pc.ascii_lower(words), words)
+        marks = pc.replace_substring_regex(chunks.filter(closed), f"(?s)^.*?([{MARKS}]+)$", r"\1")
+        ids = self.table.values(words)
+        return pc.replace_with_mask(ids, closed, pc.binary_join_element_wise(ids.filter(closed), self.closing.values(marks), b""))
 
     def encode(self, chunks: list[str]) -> list[bytes]:
         """Ids of the chunks. Many are encoded as one text, which costs far less than one by one."""
@@ -293,8 +335,7 @@ def token_pieces(docs: DataFrame, path: str, capacity: int, end_id: int = 0, key
     def cut(batches):
         end = np.array([end_id], "<u4").tobytes()
         for rows, texts in text_slices(batches, text):
-            chunked = split_chunks(texts, Boundaries())
-            joined = chunked.joined(_encoder(path).ids(chunked.distinct), pa.binary(), b"")
+            joined = _encoder(path).texts(texts)
             out: dict[str, list] = {"row": [], "piece": [], "start": [], "length": [], "ids": []}
             for row, ids in enumerate(joined.to_pylist()):
                 ids += end
