@@ -23,12 +23,9 @@ BROADCAST_MAX_ROWS = 500_000
 
 
 def row_count_at_most(df: DataFrame, max_rows: int) -> bool:
-    """True when ``df`` holds at most ``max_rows`` rows.
-
-    Counts at most ``max_rows + 1`` rows. Meant for scans of dimension
-    tables, where the count is one cheap job.
-    """
-    return df.limit(max_rows + 1).count() <= max_rows
+    """True when ``df`` holds at most ``max_rows`` rows. Meant for scans of
+    dimension tables, where the count is one cheap job."""
+    return df.count() <= max_rows
 
 
 def bounded_broadcast(df: DataFrame, row_bound: int | None = None, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
@@ -44,11 +41,6 @@ def bounded_broadcast(df: DataFrame, row_bound: int | None = None, max_rows: int
     return F.broadcast(df) if small else df
 
 
-def null_safe_cond(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Column:
-    """Conjunction of ``left[k] <=> right[k]`` over the keys."""
-    return reduce(lambda a, b: a & b, [left[k].eqNullSafe(right[k]) for k in keys])
-
-
 def join_null_safe(
     left: DataFrame,
     right: DataFrame,

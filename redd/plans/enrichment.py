@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from redd.functions import classify
 from redd.functions.text import squish_upper
 from redd.operators.joins import anti_null_safe, bounded_broadcast, join_null_safe
+from redd.session import cut_lineage
 from redd.schemas import ENRICHED_SPECIES, EPOCH_CUTS, RUN_TYPE_LEVELS
 from redd.plans.sites import interest_keys
 from redd.plans.surveys import apply_zscore, zscore_stats
@@ -59,6 +60,9 @@ ENRICHED_COLUMNS = [
     "PMAX_EPOCH",
 ]
 
+# What a population's maximum is taken over.
+POPULATION_KEYS = ["FOCUS_SPECIES", "WB", "POP_ID", "SPP_GROUP"]
+
 SITE_JOIN_COLUMNS = ["SPECIES_QUALIFIED", "SPP_GROUP", "CU_NAME", "CU_INDEX", "SYSTEM_SITE", "IS_INDICATOR"]
 
 
@@ -101,8 +105,10 @@ def with_maxima(rows: DataFrame, group_cols: Sequence[str]) -> DataFrame:
     )
 
 
-def enrich(returns_rows: DataFrame, isites: DataFrame, cuts=EPOCH_CUTS, isites_bound: int | None = None) -> DataFrame:
-    """Enriched survey rows per focus species (one row per site match).
+def matched_rows(
+    returns_rows: DataFrame, isites: DataFrame, cuts=EPOCH_CUTS, isites_bound: int | None = None
+) -> DataFrame:
+    """Surveyed rows of the interest populations per focus species, with their site rows (one row per match).
 
     ``returns_rows`` are survey rows with the recomputed return and standard
     run type. ``isites_bound`` is a proven row bound of ``isites`` (site rows
@@ -110,18 +116,31 @@ def enrich(returns_rows: DataFrame, isites: DataFrame, cuts=EPOCH_CUTS, isites_b
     broadcast.
     """
     rows = surveyed_rows(returns_rows, cuts=cuts)
-    # Score groups are (stream, species, run type): dropping rows without a
-    # return or of other species leaves every kept group whole, and the
-    # mean and spread ignore missing returns anyway.
-    stats = zscore_stats(rows)
     pops = bounded_broadcast(isites.select("FOCUS_SPECIES", "POP_ID").distinct(), isites_bound)
     per_focus = join_null_safe(rows, pops, ["POP_ID"], "inner")
     site_rows = bounded_broadcast(site_side(isites), isites_bound)
     joined = join_null_safe(per_focus, site_rows, ["FOCUS_SPECIES", "POP_ID", "YEAR_TYPE"], "left")
-    # The maxima are taken before the score is attached, so their aggregate
-    # does not carry (and recompute) the score statistics.
-    maxed = with_maxima(joined, ["FOCUS_SPECIES", "WB", "POP_ID", "SPP_GROUP"])
-    return apply_zscore(maxed, stats).select(*ENRICHED_COLUMNS)
+    later = {"Z", "MAX_ESC", "PMAX", "MAX_ESC_EPOCH", "PMAX_EPOCH"}
+    return joined.select("WATERBODY", *[c for c in ENRICHED_COLUMNS if c not in later])
+
+
+def with_shares(matched: DataFrame) -> DataFrame:
+    """Matched rows with their population's maxima. The rows, few beside the
+    survey table, are stored first, because they are read twice."""
+    return with_maxima(cut_lineage(matched, "interest-rows"), POPULATION_KEYS)
+
+
+def enrich(returns_rows: DataFrame, isites: DataFrame, cuts=EPOCH_CUTS, isites_bound: int | None = None) -> DataFrame:
+    """Matched rows with the population's maxima and the standard score.
+
+    The survey table is scanned twice: for the rows, and for the score's statistics.
+    """
+    # Score groups are (stream, species, run type): dropping rows without a
+    # return or of other species leaves every kept group whole, and the
+    # mean and spread ignore missing returns anyway.
+    stats = zscore_stats(surveyed_rows(returns_rows, cuts=cuts))
+    shares = with_shares(matched_rows(returns_rows, isites, cuts, isites_bound))
+    return apply_zscore(shares, stats).select(*ENRICHED_COLUMNS)
 
 
 def population_qualifier_join(std: DataFrame, site_groups: DataFrame, sites_bound: int | None = None) -> DataFrame:
@@ -150,14 +169,14 @@ def missing_streams(enriched: DataFrame, interest: DataFrame, focus: Sequence[st
     return anti_null_safe(names, present, ["FOCUS_SPECIES", "WATERBODY"])
 
 
-def population_maxima(enriched: DataFrame) -> DataFrame:
+def population_maxima(matched: DataFrame) -> DataFrame:
     """Maximum return per stream, population, group and epoch, with the overall maximum."""
-    keys = ["FOCUS_SPECIES", "WB", "POP_ID", "SPP_GROUP", "EPOCH"]
-    return enriched.groupBy(*keys).agg(
-        F.max("MAX_ESC").alias("MAX_ESC"),
+    epochs = matched.groupBy(*POPULATION_KEYS, "EPOCH").agg(
         F.max("ESCAPEMENT").alias("MAX_ESC_EPOCH"),
         F.countDistinct("ANALYSIS_YR").alias("N_YEARS"),
     )
+    overall = F.max("MAX_ESC_EPOCH").over(Window.partitionBy(*POPULATION_KEYS))
+    return epochs.select(*POPULATION_KEYS, "EPOCH", overall.alias("MAX_ESC"), "MAX_ESC_EPOCH", "N_YEARS")
 
 
 def epoch_mean_returns(enriched: DataFrame) -> DataFrame:

@@ -65,6 +65,12 @@ class TilePreparation:
     def interest_sites(self) -> DataFrame:
         return sites.interest_sites(self.tables.sites, self.tables.interest, self.focus)
 
+    @cached_property
+    def matched(self) -> DataFrame:
+        """Interest-population rows with their site rows, for outputs that need neither score nor maxima."""
+        bound = self.site_rows * len(self.focus)
+        return enrichment.matched_rows(self.returns, self.interest_sites, self.epoch_cuts, bound)
+
     @cached_property
     def enriched_plan(self) -> DataFrame:
         """The enriched rows as a plan, for an output that reads them once."""
@@ -180,29 +186,29 @@ def missing_streams(spark: SparkSession, data_dir: str, focus: Sequence[str] = F
 
 def population_maxima(spark: SparkSession, data_dir: str) -> DataFrame:
     """Maximum return per stream, population, group and epoch."""
-    return enrichment.population_maxima(TilePreparation.load(spark, data_dir).enriched_plan)
+    return enrichment.population_maxima(TilePreparation.load(spark, data_dir).matched)
 
 
 def epoch_mean_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean return and shares of maximum per population and epoch."""
-    return enrichment.epoch_mean_returns(TilePreparation.load(spark, data_dir).enriched_plan)
+    return enrichment.epoch_mean_returns(enrichment.with_shares(TilePreparation.load(spark, data_dir).matched))
 
 
 def epoch_crosstab(spark: SparkSession, data_dir: str) -> DataFrame:
     """Enriched rows per epoch for each stream and population, wide."""
-    return enrichment.epoch_crosstab(TilePreparation.load(spark, data_dir).enriched_plan)
+    return enrichment.epoch_crosstab(TilePreparation.load(spark, data_dir).matched)
 
 
 def cu_window_means(
     spark: SparkSession, data_dir: str, from5: int = WINDOW_FROM_5, from15: int = WINDOW_FROM_15
 ) -> DataFrame:
     """Recent-window mean recomputed return per unit and species group."""
-    return enrichment.cu_window_means(TilePreparation.load(spark, data_dir).enriched_plan, from5, from15)
+    return enrichment.cu_window_means(TilePreparation.load(spark, data_dir).matched, from5, from15)
 
 
 def coverage_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monitoring coverage per focus species, species group and epoch."""
-    return enrichment.coverage_summary(TilePreparation.load(spark, data_dir).enriched_plan)
+    return enrichment.coverage_summary(TilePreparation.load(spark, data_dir).matched)
 
 
 def infill_missing(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -213,7 +219,7 @@ def infill_missing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def indicator_style(spark: SparkSession, data_dir: str) -> DataFrame:
     """Figure styling of each indicator flag among enriched rows."""
-    return enrichment.indicator_style(TilePreparation.load(spark, data_dir).enriched_plan)
+    return enrichment.indicator_style(TilePreparation.load(spark, data_dir).matched)
 
 
 def interest_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -240,21 +246,24 @@ def stream_axis_order(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def pmax_tiles(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
-    """Relative-abundance tile data; in strict mode fails when a group's tiles
-    do not show every axis entry."""
+    """Relative-abundance tile data. Where a group's tiles do not show every
+    axis entry, it warns, or fails in strict mode."""
     p = TilePreparation.load(spark, data_dir)
-    if strict:
-        check = tiles.tile_coverage(p.name_master, p.pmax_tiles)
-        tiles.enforce(check, F.col("N_DISPLAY") != F.col("N_MASTER"), "relative-abundance tiles miss display streams")
-        return p.pmax_tiles
-    # One join with the axis: its plan is read once, so it is not stored.
-    return tiles.pmax_tiles(p.group_rows, p.name_master_plan)
+    return _checked(p.name_master, p.pmax_tiles, "relative-abundance tiles miss display streams", strict)
 
 
-def pmax_tiles_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The per-group display check of the relative-abundance tiles."""
+def _checked(master: DataFrame, made: DataFrame, message: str, strict: bool) -> DataFrame:
+    """Tiles after their display check; they are stored, because the check reads them too."""
+    stored = cut_lineage(made, "tiles")
+    tiles.enforce(tiles.tile_coverage(master, stored), F.col("N_DISPLAY") != F.col("N_MASTER"), message, strict)
+    return stored
+
+
+def tile_display_checks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per tile set (KIND) and group: display names shown, and entries of the axis."""
     p = TilePreparation.load(spark, data_dir)
-    return tiles.tile_coverage(p.name_master, p.pmax_tiles)
+    pmax, method = (tiles.tile_coverage(p.name_master, t) for t in (p.pmax_tiles, p.method_tiles))
+    return pmax.withColumn("KIND", F.lit("pmax")).unionByName(method.withColumn("KIND", F.lit("method")))
 
 
 def pink_group_tiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -273,13 +282,10 @@ def survey_year_grid(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def method_tiles(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
-    """Monitoring-method tile data; in strict mode fails when a group's tiles
-    do not show every axis entry."""
+    """Monitoring-method tile data. Where a group's tiles do not show every
+    axis entry, it warns, or fails in strict mode."""
     p = TilePreparation.load(spark, data_dir)
-    if strict:
-        check = tiles.tile_coverage(p.name_master, p.method_tiles)
-        tiles.enforce(check, F.col("N_DISPLAY") != F.col("N_MASTER"), "method tiles miss display streams")
-    return p.method_tiles
+    return _checked(p.name_master, p.method_tiles, "method tiles miss display streams", strict)
 
 
 def method_tiles_after_year(spark: SparkSession, data_dir: str, after_year: int = 1954) -> DataFrame:

@@ -9,6 +9,8 @@ axis; the layout gives the positions of unit boundaries and labels.
 
 from __future__ import annotations
 
+import warnings
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -306,11 +308,14 @@ def display_unique(master: DataFrame) -> DataFrame:
     )
 
 
-def enforce(check: DataFrame, failed: F.Column, message: str) -> None:
-    """Raise when any row of ``check`` fails (one small aggregate job)."""
+def enforce(check: DataFrame, failed: F.Column, message: str, strict: bool = True) -> None:
+    """Raise, or warn if not ``strict``, when any row of ``check`` fails. The message names at most 20 of them."""
     bad = check.where(failed).limit(20).collect()
     if bad:
-        raise DisplayCheckError(f"{message}: {[r.asDict() for r in bad]}")
+        message = f"{message}: {[r.asDict() for r in bad]}"
+        if strict:
+            raise DisplayCheckError(message)
+        warnings.warn(message, stacklevel=3)
 
 
 def duplicate_stream_names(entries: DataFrame) -> DataFrame:

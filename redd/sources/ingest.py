@@ -14,7 +14,8 @@ from pyspark.sql.types import StringType, StructField, StructType
 from redd.functions.text import squish_upper
 from redd.schemas import SITE_COLUMNS, SURVEY_COLUMNS, SURVEY_SCHEMA, YEAR_RANGE
 from redd.sources import sinks
-from redd.sources.tables import read_interest, read_sites, read_surveys
+from redd.sources.tables import TABLE_SCHEMAS, read_interest, read_sites, read_surveys, read_text_table, table_path
+
 
 def survey_reject_reason(year_range=YEAR_RANGE) -> F.Column:
     """Why a survey row breaks the schema, or NULL when it is accepted."""
@@ -43,6 +44,13 @@ def ingest_surveys(spark: SparkSession, data_dir: str, out_dir: str) -> tuple[Da
     return accepted, sinks.read_version(spark, quarantine_dir, version, schema=schema)
 
 
+def load_text_extracts(spark: SparkSession, text_dir: str, data_dir: str) -> None:
+    """Turn the extracts in ``text_dir``, as delivered in comma-separated text,
+    into a data folder that every job reads. Fails where a table exists already."""
+    for name in TABLE_SCHEMAS:
+        read_text_table(spark, text_dir, name).write.parquet(table_path(data_dir, name))
+
+
 def survey_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Load the survey extract under its fixed schema into a species-laid-out
     table; rows breaking the schema go to a quarantine with a reason."""

@@ -72,6 +72,17 @@ def read_overrides(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "display_overrides")
 
 
+def read_text_table(spark: SparkSession, text_dir: str, name: str) -> DataFrame:
+    """Read ``<name>.csv``, a file or folder of comma-separated text, as the table ``name``.
+
+    Columns are found by the header line, in any order and beside others. A
+    leading byte order mark is skipped. Blank fields and ``NA`` are missing, and so are values that don't fit their type.
+    """
+    options = {"header": "true", "nullValue": "NA", "escape": '"'}
+    rows = spark.read.options(**options).csv(os.path.join(text_dir, f"{name}.csv"))
+    return rows.select(*[F.col(f"`{f.name}`").try_cast(f.dataType).alias(f.name) for f in TABLE_SCHEMAS[name].fields])
+
+
 @dataclass(frozen=True)
 class SurveyTables:
     """The input tables of one data folder."""

@@ -42,15 +42,18 @@ def run_summary_stream(
     state_dir: str,
     from5: int = WINDOW_FROM_5,
     from15: int = WINDOW_FROM_15,
-    max_files_per_trigger: int = 1,
+    max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Consume every survey file available at ``survey_source`` (a Parquet
     file, or a folder of them at any depth, such as one subfolder per delivery)
-    and return the up-to-date window means."""
-    partials_dir = os.path.join(state_dir, "partials")
+    and return the up-to-date window means, as written to the ``summary`` table
+    in ``state_dir``. One batch takes all pending files unless
+    ``max_files_per_trigger`` bounds it."""
+    partials_dir, summary_dir = os.path.join(state_dir, "partials"), os.path.join(state_dir, "summary")
+    bound = {} if max_files_per_trigger is None else {"maxFilesPerTrigger": max_files_per_trigger}
     stream = (
         spark.readStream.schema(SURVEY_SCHEMA)
-        .option("maxFilesPerTrigger", max_files_per_trigger)
+        .options(**bound)
         .option("recursiveFileLookup", "true")
         .parquet(exact_glob(survey_source))
         .select("AREA", "WATERBODY", "SPECIES", "ANALYSIS_YR", "TOTAL_RETURN_TO_RIVER")
@@ -74,7 +77,8 @@ def run_summary_stream(
     latest = sinks.read_latest(spark, partials_dir, schema=PARTIALS_SCHEMA)
     if latest is None:
         latest = spark.createDataFrame([], PARTIALS_SCHEMA)
-    return combine_partials(latest)
+    summary = combine_partials(latest)
+    return sinks.read_version(spark, summary_dir, sinks.write_versioned(summary, summary_dir), schema=summary.schema)
 
 
 def streaming_escapement_summary(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:

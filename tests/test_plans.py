@@ -76,8 +76,8 @@ def test_window_means_read_five_columns(spark, small_dir):
 def test_enrichment_prunes_and_pushes_species(spark, small_dir):
     p = preparation.TilePreparation.load(spark, small_dir)
     plan = preparation.enrichment.enrich(p.returns, p.interest_sites, p.epoch_cuts, p.site_rows * len(p.focus))
-    scans = survey_scans(plan_text(plan))
-    assert len(scans) >= 2
+    scans = survey_scans(plan_text(plan)) + survey_scans(plan_text(p.matched))
+    assert len(scans) == 2
     for block in scans:
         assert re.search(r"PushedFilters: \[.*In\(SPECIES", block), block
         cols = read_columns(block)
@@ -88,3 +88,8 @@ def test_standard_score_is_an_aggregate_not_a_window(spark, small_dir):
     text = plan_text(surveys.standardised_surveys(spark, small_dir))
     assert "Window" not in text
     assert "HashAggregate" in text and "stddev_samp" in text
+
+
+@pytest.mark.parametrize("job", [preparation.epoch_crosstab, preparation.cu_window_means, preparation.population_maxima])
+def test_summaries_scan_the_surveys_once(spark, small_dir, job):
+    assert len(survey_scans(plan_text(job(spark, small_dir)))) == 1
