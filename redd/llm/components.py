@@ -30,7 +30,15 @@ def _star(edges: DataFrame, large: bool) -> DataFrame:
     moved = near.join(spread(least), F.col("u") == F.col("of")).select(F.col("v").alias("u"), F.col("low").alias("v"))
     if not large:
         moved = moved.union(least.select("of", "low"))
-    return moved.filter("u != v").distinct()
+    return moved.filter("u != v")
+
+
+def _is_settled(edges: DataFrame) -> bool:
+    """Whether every node either has one edge down or none, and no edge leads on from a lower end."""
+    ends = edges.select(F.col("u").alias("node"), F.lit(1).alias("down"), F.lit(0).alias("up"))
+    ends = ends.union(edges.select("v", F.lit(0), F.lit(1)))
+    nodes = ends.groupBy("node").agg(F.sum("down").alias("down"), F.max("up").alias("up"))
+    return nodes.filter(F.col("down") + F.col("up") > 1).isEmpty()
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -38,7 +46,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     ``edges``: two columns of node ids of one orderable type. Direction,
     repeats, loops and edges with a null end don't matter. Large and small
-    stars alternate until the edges stay as they are, which takes about as
+    stars alternate until every node points straight at its smallest, which takes about as
     many rounds as the logarithm of the largest component's size. Every round
     is stored under the checkpoint folder; no node's neighbours are gathered in one task.
     """
@@ -46,12 +54,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     ends = edges.filter(F.col(a) != F.col(b))
     pairs = ends.select(F.greatest(a, b).alias("u"), F.least(a, b).alias("v"))
     found = cut_lineage(pairs.distinct(), "components")
-    mark = None
-    while True:
-        seen = found.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
-        if seen == mark or not seen[0]:
-            break
-        mark = seen
-        found = cut_lineage(_star(_star(found, large=True), large=False), "components")
+    while not _is_settled(found):
+        found = cut_lineage(_star(_star(found, large=True), large=False).distinct(), "components")
     roots = found.select(F.col("v").alias("node"), F.col("v").alias("component")).distinct()
     return found.select(F.col("u").alias("node"), F.col("v").alias("component")).union(roots)
