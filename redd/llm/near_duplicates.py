@@ -211,7 +211,9 @@ def _missed_links(tested: DataFrame, found: DataFrame, docs: DataFrame, size: in
         a, b = np.array(found, ids.dtype).reshape(-1, 2).T
         return pa.table({"a": a, "b": b})
 
-    return cut_lineage(left.union(right).groupBy("a", "i", "j").applyInArrow(compare, f"a {kind}, b {kind}"), "near-missed")
+    # The rows are already partitioned by "a", which would do for the groups but keep all blocks of a centre in one task.
+    paired = left.union(right).repartition("a", "i", "j")
+    return cut_lineage(paired.groupBy("a", "i", "j").applyInArrow(compare, f"a {kind}, b {kind}"), "near-missed")
 
 
 def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80, key: str = "doc_id", text: str = "text") -> DataFrame:

@@ -4,6 +4,7 @@ import random
 
 import numpy as np
 import pyarrow as pa
+import pytest
 
 from redd.llm import near_duplicates as near
 from redd.llm.components import connected_components
@@ -40,7 +41,9 @@ def _shingles(text, size):
     return {tuple(words[i : i + size]) for i in range(max(1, len(words) - size + 1))} if words else set()
 
 
-def test_near_duplicates_equal_all_pairs(spark):
+@pytest.mark.parametrize("block_items", [near.BLOCK_ITEMS, 2000])
+def test_near_duplicates_equal_all_pairs(spark, monkeypatch, block_items):
+    monkeypatch.setattr(near, "BLOCK_ITEMS", block_items)
     choose = random.Random(4)
     word = [f"w{i}" for i in range(400)]
     texts = [None, "", " \t ", "one", "One", "one two", "two one"]
