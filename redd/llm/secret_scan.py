@@ -51,9 +51,22 @@ BASE_RULES = (
     # Runs of 16 or more are the long ones among all runs.
     Rule("hex", r"[0-9a-f]{16,}", least=16),
 )
+
+# What stands between the lines of a key, also of one quoted in source code or with its line ends written as \n.
+_GAP = r"""(?:\s|\\[nrt]|[">'#,;|*+]|-(?!-))++"""
+_BLANK_LINE = r"[^\S\n]*+\n[^\S\n]*+\n"
+# From the opening line to the closing one. Where that is missing: header fields, long
+# lines of base64 and the shorter last one, or what a text that breaks off still has of the first line.
+_PRIVATE_KEY = (
+    r"-----BEGIN [A-Z ]*PRIVATE KEY-----(?:"
+    r"[^-]*+(?:-(?!----)[^-]*+)*+-{5,}END [A-Z ]*PRIVATE KEY-----"
+    rf"|(?:{_GAP}[A-Za-z0-9-]++:\x20[^\n\\]*+)*+(?:{_GAP}[A-Za-z0-9+/=]{{16,}}+)++(?:(?!{_BLANK_LINE}){_GAP}[A-Za-z0-9+/=]++)?+"
+    rf"|{_GAP}[A-Za-z0-9+/=]++\s*+\Z"
+    r")?+"
+)
 RULES = (
     *BASE_RULES,
-    Rule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----", least=1, hints=("private key-----",)),
+    Rule("private_key", _PRIVATE_KEY, least=1, hints=("private key-----",)),
     Rule("code_host", r"gh[opsru]_[A-Za-z0-9]+", least=40, hints=("gho_", "ghp_", "ghs_", "ghr_", "ghu_")),
 )
 
