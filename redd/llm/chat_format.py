@@ -22,6 +22,12 @@ _ESCAPED = r"([<\[])\\(\\*)(\||s>|/s>|INST\]|/INST\])"
 
 TURNS = "array<struct<role:string,text:string>>"
 
+# Longer records are read without a variant, which holds no text of more than 20 million characters.
+VARIANT_BYTES = 20_000_000
+
+# Reads a field of a record, given its name and type.
+Fields = Callable[[str, str], Column]
+
 
 @dataclass(frozen=True)
 class Layout:
@@ -29,12 +35,12 @@ class Layout:
 
     name: str
     paths: tuple[str, ...]
-    turns: Callable[[Column], Column]
+    turns: Callable[[Fields], Column]
 
 
-def _messages(field: str, role: str, text: str, roles: dict[str, str] | None = None) -> Callable[[Column], Column]:
-    def turns(record: Column) -> Column:
-        found = F.try_variant_get(record, f"$.{field}", f"array<struct<`{role}`:string,`{text}`:string>>")
+def _messages(field: str, role: str, text: str, roles: dict[str, str] | None = None) -> Callable[[Fields], Column]:
+    def turns(read: Fields) -> Column:
+        found = read(field, f"array<struct<`{role}`:string,`{text}`:string>>")
         return F.transform(found, lambda m: _turn(_renamed(m[role], roles or {}), m[text]))
 
     return turns
@@ -50,13 +56,13 @@ def _turn(role: Column, text: Column) -> Column:
     return F.struct(F.coalesce(role, F.lit("")).alias("role"), F.coalesce(text, F.lit("")).alias("text"))
 
 
-def _exchange(*asked: str, answer: str) -> Callable[[Column], Column]:
+def _exchange(*asked: str, answer: str) -> Callable[[Fields], Column]:
     """A user turn from the fields ``asked``, each on a line if it isn't empty, and an assistant turn."""
 
-    def turns(record: Column) -> Column:
-        parts = [F.try_variant_get(record, f"$.{f}", "string") for f in asked]
+    def turns(read: Fields) -> Column:
+        parts = [read(f, "string") for f in asked]
         question = F.concat_ws("\n", parts[0], *(F.when(p != "", p) for p in parts[1:]))
-        return F.array(_turn(F.lit("user"), question), _turn(F.lit("assistant"), F.try_variant_get(record, f"$.{answer}", "string")))
+        return F.array(_turn(F.lit("user"), question), _turn(F.lit("assistant"), read(answer, "string")))
 
     return turns
 
@@ -80,20 +86,38 @@ def field_paths(record: Column) -> Column:
     return F.regexp_replace(F.schema_of_variant(record), r": (?!OBJECT<|ARRAY<)[A-Z]+(\([^)]*\))?", "")
 
 
+def _outline(record: Column) -> Column:
+    """A JSON text with empty texts for values, and one of equal objects that follow each other; null if it isn't valid."""
+    plain = F.regexp_replace(record, r"\\.", "_")
+    named = F.regexp_replace(plain, r'"([^"]*+)"(?=\s*+:)|"[^"]*+"', '"$1"')
+    return F.when(F.json_object_keys(record).isNotNull(), F.regexp_replace(named, r"(\{[^{}]*+\})\s*+,\s*+(?=\1)", ""))
+
+
 def canonical_turns(records: DataFrame, record: str = "record", layouts: tuple[Layout, ...] = LAYOUTS) -> DataFrame:
     """``records`` with ``layout`` (its name) and ``turns`` (role and text in order), replaced if they exist.
 
-    ``record``: a column of JSON texts. Records of an unknown layout, null ones
+    ``record``: a column of JSON texts of any length. Records of an unknown layout, null ones
     and invalid JSON have a null layout and no turns. Null texts and roles become empty.
     """
-    parsed = records.drop("layout", "turns").withColumn("_record", F.try_parse_json(record))
+
+    def short(field: str, kind: str) -> Column:
+        return F.try_variant_get("_record", f"$.{field}", kind)
+
+    def long(field: str, kind: str) -> Column:
+        return F.from_json(record, f"struct<`{field}`:{kind}>", {"maxStringLen": str(2**31 - 1)})[field]
+
+    is_long = F.octet_length(record) > VARIANT_BYTES
+    parsed = records.drop("layout", "turns")
+    parsed = parsed.withColumn("_record", F.try_parse_json(F.when(is_long, _outline(F.col(record))).otherwise(F.col(record))))
     parsed = parsed.withColumn("_print", F.xxhash64(field_paths(F.col("_record"))))
-    name, turns = F.lit(None).cast("string"), F.array().cast(TURNS)
+    name, turns = F.lit(None).cast("string"), F.lit(None).cast(TURNS)
     for layout in layouts:
         known = F.col("_print").isin([F.xxhash64(F.lit(p)) for p in layout.paths])
         name = F.when(known, layout.name).otherwise(name)
-        turns = F.when(known, F.coalesce(layout.turns(F.col("_record")), F.array().cast(TURNS))).otherwise(turns)
-    return parsed.withColumns({"layout": name, "turns": turns}).drop("_record", "_print")
+        turns = F.when(known, F.when(is_long, layout.turns(long)).otherwise(layout.turns(short))).otherwise(turns)
+    parsed = parsed.withColumns({"layout": name, "turns": turns}).drop("_record", "_print")
+    # Without turns that could be read, the layout doesn't apply.
+    return parsed.withColumns({"layout": F.when(F.col("turns").isNotNull(), F.col("layout")), "turns": F.coalesce("turns", F.array().cast(TURNS))})
 
 
 def escaped(text: Column) -> Column:
@@ -143,15 +167,17 @@ def read_turns(text: Column) -> Column:
 
 
 def format_chats(records: DataFrame, record: str = "record") -> DataFrame:
-    """``records`` with ``layout``, ``turns`` and ``segments`` in place of the column ``record``."""
+    """``records`` with ``layout``, ``turns`` and ``segments``. The column ``record`` keeps only what no layout applies to."""
     turned = canonical_turns(records.drop("segments"), record)
-    return turned.withColumn("segments", segments(F.col("turns"))).drop(record)
+    return turned.withColumns({"segments": segments(F.col("turns")), record: F.when(F.col("layout").isNull(), F.col(record))})
 
 
 def chat_digests(records: DataFrame) -> DataFrame:
-    """Digests of each ``conv_id``, read back from its formatted text and loss mask."""
-    chats = format_chats(records).select("conv_id", "segments", formatted(F.col("segments")).alias("formatted"))
-    chats = chats.withColumns({"turns": read_turns(F.col("formatted")), "learned": learned_text(F.col("segments"))})
+    """Digests of each ``conv_id``, read back from its formatted text and loss mask. Raises an error if no layout applies to a record."""
+    chats = format_chats(records).select("conv_id", "record", "segments", formatted(F.col("segments")).alias("formatted"))
+    unread = F.raise_error(F.concat(F.lit("No layout applies to the record of conversation "), F.coalesce(F.col("conv_id").cast("string"), F.lit("null"))))
+    turns = F.when(F.col("record").isNull(), read_turns(F.col("formatted"))).otherwise(unread)
+    chats = chats.withColumns({"turns": turns, "learned": learned_text(F.col("segments"))})
     told = F.array_join(F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n"))), "")
     return chats.select(
         "conv_id",

@@ -2,6 +2,7 @@
 
 import json
 
+import pytest
 from pyspark.sql import functions as F
 
 from redd.llm import chat_format, url_filter
@@ -48,3 +49,23 @@ def test_layouts_give_the_same_turns_and_read_back(spark):
     for i, turns in enumerate(want):
         assert [tuple(t) for t in rows[i].turns] == turns and rows[i].learned == turns[1][1]
     assert [(rows[i].layout, rows[i].turns) for i in range(len(want), len(records))] == [("messages", []), (None, []), (None, []), (None, [])]
+
+
+def test_long_texts_are_kept(spark):
+    long = 20_000_001
+    body = F.concat(F.lit('\\"{'), F.repeat(F.lit("x"), F.col("n")))
+    other = F.lit('{"role": "user", "content": "a"}, {"role": "user", "content": "b"}')
+    messages = F.concat(F.lit('{"messages": ['), other, F.lit(', {"role": "assistant", "content": "'), body, F.lit('"}]}'))
+    prompt = F.concat(F.lit('{"prompt": "a", "response": "'), body, F.lit('"}'))
+    table = spark.createDataFrame([(0, long - 2), (1, long - 2)], "conv_id long, n int").coalesce(1)
+    table = table.select("conv_id", F.when(F.col("conv_id") == 0, messages).otherwise(prompt).alias("record"))
+    rows = chat_format.chat_digests(table).select("conv_id", "n_turns", "loss_chars").collect()
+    assert sorted(map(tuple, rows)) == [(0, 3, long), (1, 2, long)]
+
+
+def test_records_without_a_layout_are_kept_or_refused(spark):
+    more = '{"id": 1, "messages": [{"role": "user", "content": "a"}]}'
+    table = spark.createDataFrame([(0, more), (1, '{"messages": []}'), (2, None)], "conv_id long, record string")
+    assert {r.conv_id: r.record for r in chat_format.format_chats(table).collect()} == {0: more, 1: None, 2: None}
+    with pytest.raises(Exception, match="No layout applies to the record of conversation 0"):
+        chat_format.chat_digests(table).collect()
