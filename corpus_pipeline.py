@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from redd.llm import near_duplicates, packing, quality, secret_scan
-from redd.session import checkpoint_dir
+from redd.session import checkpoint_dir, cut_lineage
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -22,9 +22,15 @@ def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 
 
 def keep_distinct(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep one document of each group that shares at least 80 % of its runs of five words."""
-    dropped = near_duplicates.near_duplicates(docs).filter("not kept").select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
+    """Keep one document of each group that shares at least 80 % of its runs of five words: the one with the smallest id.
+
+    Rows are told apart by a number of their own, as ids may be null or repeated.
+    """
+    rows = cut_lineage(docs.withColumn("_row", F.monotonically_increasing_id()), "corpus-rows")
+    found = near_duplicates.near_duplicates(rows, key="_row").select("_row", "component_id").join(rows.select("_row", "doc_id"), "_row")
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_row"))["_row"]
+    kept = found.groupBy("component_id").agg(first.alias("_row"))
+    return rows.join(kept, "_row", "left_semi").select(*docs.columns)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
