@@ -66,6 +66,17 @@ def curve_order(df: DataFrame, columns: list[str], bits: int = 5) -> DataFrame:
     return df.withColumn("_curve", place(*numbers))
 
 
+def _told_apart(placed: DataFrame) -> DataFrame:
+    """``placed`` with ``_row``, which differs between rows of one ``_curve`` and ``_key``. Only such rows are stored for it."""
+    repeated = placed.groupBy(F.col("_curve").alias("_c"), F.col("_key").alias("_k")).agg(F.count("*").alias("n")).filter("n > 1")
+    repeated = cut_lineage(repeated.select("_c", "_k"), "curve-repeated")
+    if repeated.isEmpty():
+        return placed.withColumn("_row", F.lit(0).cast("long"))
+    same = (F.col("_curve") == F.col("_c")) & (F.col("_key") == F.col("_k"))
+    stored = placed.join(repeated, same, "left_semi").withColumn("_row", F.monotonically_increasing_id())
+    return placed.join(repeated, same, "left_anti").withColumn("_row", F.lit(0).cast("long")).union(cut_lineage(stored, "curve-repeats"))
+
+
 def write_shards(
     docs: DataFrame, columns: list[str], shards: int, folder: str | None = None, key: str = "doc_id", max_file_rows: int = 250_000
 ) -> DataFrame:
@@ -74,17 +85,17 @@ def write_shards(
     Shard sizes differ by one row at most. Added columns: ``slot``, the row's
     place in its shard from 0 without gaps, and ``shard``; they are replaced if
     they exist. A shard is a folder of files of at most about ``max_file_rows``
-    rows, each a run of the curve. ``key`` is a whole number that breaks ties;
-    rows that share it and the cell stay in one file, so repeats can make shards less equal.
+    rows, each a run of the curve. ``key`` is a whole number that breaks ties; it may be null or repeated.
     ``folder`` must not exist; by default it is a new one under the checkpoint folder.
     """
     spark = docs.sparkSession
     docs = docs.drop("slot", "shard")
     folder = folder or f"{checkpoint_dir(spark)}/shards-{uuid.uuid4().hex}"
-    placed = curve_order(docs, columns)
+    placed = _told_apart(curve_order(docs, columns).withColumn("_key", F.coalesce(key, F.lit(-(2**63)))))
+    place = ["_curve", "_key", "_row"]
 
-    # The key of every row in order, numbered inside each sorted part.
-    order = placed.select("_curve", F.coalesce(key, F.lit(-(2**63))).alias("_key")).orderBy("_curve", "_key")
+    # The place of every row in order, numbered inside each sorted part.
+    order = placed.select(place).orderBy(place)
     order = cut_lineage(order.withColumns({"_part": F.spark_partition_id(), "_id": F.monotonically_increasing_id()}), "curve-order")
     parts = {r["_part"]: r["n"] for r in order.groupBy("_part").agg(F.count("*").alias("n")).collect()}
     total = sum(parts.values())
@@ -95,19 +106,18 @@ def write_shards(
     for part in sorted(parts):
         wanted += [((part << 33) + at - first,) for at in begins if first <= at < first + parts[part]]
         first += parts[part]
-    edges = order.join(F.broadcast(spark.createDataFrame(wanted, "_id long")), "_id").orderBy("_id").select("_curve", "_key").collect()
-    curves, keys = (np.array([e[i] for e in edges], np.int64) for i in (0, 1))
+    edges = order.join(F.broadcast(spark.createDataFrame(wanted, "_id long")), "_id").orderBy("_id").select(place).collect()
+    edges = np.array(edges, np.int64).reshape(-1, len(place))
 
     @F.pandas_udf("int")
-    def run(curve: pd.Series, own: pd.Series) -> pd.Series:
+    def run(curve: pd.Series, own: pd.Series, row: pd.Series) -> pd.Series:
         """How many runs begin at or before the row."""
-        found = np.searchsorted(curves, curve, side="left")
-        upto = np.searchsorted(curves, curve, side="right")
-        for cell in np.unique(curve[found < upto]):
-            rows = (curve == cell).to_numpy()
-            a, b = np.searchsorted(curves, [cell, cell + 1])
-            found[rows] = a + np.searchsorted(keys[a:b], own[rows], side="right")
-        return pd.Series(found)
+        every = np.concatenate([edges, np.stack([curve, own, row], axis=1)])
+        is_row = np.arange(len(every)) >= len(edges)
+        order = np.lexsort((is_row, *every.T[::-1]))
+        begun = np.empty(len(every), np.int64)
+        begun[order] = np.cumsum(~is_row[order])
+        return pd.Series(begun[len(edges) :])
 
     starts = np.array([0, *begins])
     shard_starts = np.array([total * s // shards for s in range(shards)])
@@ -115,8 +125,8 @@ def write_shards(
     table = [(i, int(s), int(at - shard_starts[s])) for i, (s, at) in enumerate(zip(shard, starts))]
     table = F.broadcast(spark.createDataFrame(table, "_run int, shard int, _first long"))
 
-    dealt = placed.withColumn("_key", F.coalesce(key, F.lit(-(2**63)))).withColumn("_run", run("_curve", "_key"))
-    number = F.row_number().over(Window.partitionBy("_run").orderBy("_curve", "_key")) - 1
+    dealt = placed.withColumn("_run", run(*place))
+    number = F.row_number().over(Window.partitionBy("_run").orderBy(place)) - 1
     rows = dealt.repartition(len(starts), "_run").withColumn("_slot", number).join(table, "_run")
     rows = rows.select(*docs.columns, (F.col("_first") + F.col("_slot")).alias("slot"), "shard")
     rows.write.partitionBy("shard").parquet(folder)
