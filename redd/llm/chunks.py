@@ -35,19 +35,26 @@ def extended(schema: StructType, columns: str) -> StructType:
     return StructType(schema.fields + StructType.fromDDL(columns).fields)
 
 
+def array_slices(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[pa.Array]:
+    """Parts of an array of texts without nulls that hold about ``size`` bytes; one empty part of an empty array."""
+    ends = np.cumsum(pc.binary_length(texts).to_numpy(zero_copy_only=False).astype(np.int64))
+    start = 0
+    while start < max(1, len(texts)):
+        base = ends[start - 1] if start else 0
+        stop = max(start + 1, int(np.searchsorted(ends, base + size, side="right")))
+        yield texts.slice(start, stop - start)
+        start = stop
+
+
 def text_slices(batches: Iterator[pa.RecordBatch], text: str, size: int = SLICE_BYTES) -> Iterator[tuple[pa.RecordBatch, pa.Array]]:
     """Parts of the batches that hold about ``size`` bytes of text, each with its texts (null: empty)."""
     for batch in batches:
-        texts = pc.fill_null(batch.column(batch.schema.get_field_index(text)), "")
-        if not len(texts):
-            continue
-        ends = np.cumsum(pc.binary_length(texts).to_numpy(zero_copy_only=False).astype(np.int64))
         start = 0
-        while start < len(texts):
-            base = ends[start - 1] if start else 0
-            stop = max(start + 1, int(np.searchsorted(ends, base + size, side="right")))
-            yield batch.slice(start, stop - start), texts.slice(start, stop - start)
-            start = stop
+        if not len(batch):
+            continue
+        for texts in array_slices(pc.fill_null(batch.column(batch.schema.get_field_index(text)), ""), size):
+            yield batch.slice(start, len(texts)), texts
+            start += len(texts)
 
 
 @dataclass(frozen=True)

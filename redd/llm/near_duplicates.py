@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from redd.llm.chunks import text_slices
 from redd.llm.components import connected_components, spread
-from redd.llm.words import WORD_SLICE_BYTES, Words, mix, windows
+from redd.llm.words import WORD_SLICE_BYTES, Words, distinct, mix, windows
 from redd.session import cut_lineage
 
 BUCKETS = 256
@@ -31,8 +31,10 @@ MANTISSA_BITS = 10
 BAND_ROWS = 6  # 42 bands: two documents with a similarity of 0.8 share none with a probability of 3e-6
 BANDS = BUCKETS // BAND_ROWS
 
-# What a block of a group's members holds, in shingles that tell them from the group's centre.
+# What a block of a group's members holds, in shingles that tell them from the group's centre. Each member counts
+# as MEMBER_ITEMS more, so that a block of close copies is bounded too.
 BLOCK_ITEMS = 1_000_000
+MEMBER_ITEMS = 2_000
 
 # Chance that two unrelated registers agree, for buckets that hold many values: 0.17 in units of the last bit.
 _COLLISION = 0.17 / 2**MANTISSA_BITS
@@ -47,11 +49,13 @@ def shingle_sets(texts: pa.Array, size: int) -> list[np.ndarray]:
     A text of fewer words has one shingle, all its words; one without words has none.
     """
     words = Words(texts, lower=True)
-    hashes = words.hashes(words.starts, words.ends)
+    hashes = words.word_hashes()
+    first = words.first.tolist()
+    del words
     runs = windows(hashes, size)
     sets = []
-    for a, b in zip(words.first[:-1].tolist(), words.first[1:].tolist()):
-        sets.append(np.unique(runs[a : b - size + 1] if b - a >= size else windows(hashes[a:b], b - a) if b > a else runs[:0]))
+    for a, b in zip(first[:-1], first[1:]):
+        sets.append(distinct(runs[a : b - size + 1] if b - a >= size else windows(hashes[a:b], b - a) if b > a else runs[:0]))
     return sets
 
 
@@ -115,8 +119,8 @@ def _confirmed(pairs: DataFrame, signed: DataFrame, docs: DataFrame, size: int,
         for batch in batches:
             a, b = (np.frombuffer(b"".join(batch.column(i).to_pylist()), np.uint16).reshape(-1, BUCKETS) for i in (2, 3))
             sizes = np.minimum(*(batch.column(i).to_numpy() for i in (4, 5)))
-            # Four standard deviations of the estimate at the bound; a small set makes it coarser.
-            slack = 4 * np.sqrt(percent / 100 * (1 - percent / 100) / np.minimum(sizes, BUCKETS))
+            # Six standard deviations of the estimate at the bound; a small set makes it coarser.
+            slack = 6 * np.sqrt(percent / 100 * (1 - percent / 100) / np.minimum(sizes, BUCKETS))
             keep = estimated_jaccard(a, b) + slack >= percent / 100
             yield batch.select([0, 1]).filter(pa.array(keep))
 
@@ -181,7 +185,7 @@ def _missed_links(tested: DataFrame, found: DataFrame, docs: DataFrame, size: in
     texts = texts.select("a", "b", "b_label", "outside", "a_text", "b_text")
     reduced = cut_lineage(texts.mapInArrow(differ, columns), "near-differences")
 
-    blocks = reduced.groupBy(F.col("a").alias("of")).agg((1 + F.floor(F.sum(F.size("items")) / BLOCK_ITEMS)).cast("int").alias("n"))
+    blocks = reduced.groupBy(F.col("a").alias("of")).agg((1 + F.floor(F.sum(F.size("items") + MEMBER_ITEMS) / BLOCK_ITEMS)).cast("int").alias("n"))
     dealt = reduced.join(spread(blocks), F.col("a") == F.col("of")).withColumn("at", F.pmod(F.xxhash64("b"), "n").cast("int"))
     others = F.explode(F.sequence(F.lit(0), F.col("n") - 1))
     rows = reduced.columns

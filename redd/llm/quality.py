@@ -7,15 +7,17 @@ Chosen statistics are constrained: more symbols or more repetition never raises
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from redd.llm.chunks import extended, text_slices
-from redd.llm.words import WORD_SLICE_BYTES, Words, mix, windows
+from redd.llm.chunks import array_slices, text_slices
+from redd.llm.words import WHITE, WORD_SLICE_BYTES, Words, distinct, mix, windows
 
 REPEAT_WINDOW = 8
 MIN_WORDS = 20
@@ -41,18 +43,54 @@ def _members(characters: str) -> np.ndarray:
     return np.isin(np.arange(256), np.frombuffer(characters.encode(), np.uint8))
 
 
-_SYMBOLS = _members("#*$%&|<>")
-_UPPER = _members("ABCDEFGHIJKLMNOPQRSTUVWXYZ")
-_DIGITS = _members("0123456789")
-_STOPS = _members(".!?")
+# Classes of bytes that are counted: characters of words (by their first byte), symbols, capitals, digits and stops.
+_CLASSES = np.stack(
+    [
+        ~WHITE & (np.arange(256) & 0xC0 != 0x80),
+        _members("#*$%&|<>"),
+        _members("ABCDEFGHIJKLMNOPQRSTUVWXYZ"),
+        _members("0123456789"),
+        _members(".!?"),
+    ],
+    axis=1,
+).astype(np.int64)
+
+
+def _keyed(owners: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """Hashes that also differ between owners."""
+    return mix(hashes + owners.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15))
 
 
 def _distinct(owners: np.ndarray, hashes: np.ndarray, n: int) -> np.ndarray:
-    """How many different hashes each owner has."""
-    _, first = np.unique(mix(hashes + owners.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)), return_index=True)
+    """How many different hashes each of ``n`` owners, in ascending order, has."""
+    if n == 1:
+        return np.array([len(distinct(hashes))])
+    _, first = np.unique(_keyed(owners, hashes), return_index=True)
     return np.bincount(owners[first], minlength=n)
 
 
+def _repeated_words(owners: np.ndarray, hashes: np.ndarray, n: int) -> np.ndarray:
+    """How many words of each owner lie in a run of REPEAT_WINDOW words that the owner has twice or more."""
+    runs = windows(hashes, REPEAT_WINDOW)
+    if not len(runs):
+        return np.zeros(n, np.int64)
+    within = owners[: len(runs)] == owners[REPEAT_WINDOW - 1 :]
+    keys = _keyed(owners[: len(runs)], runs)
+    del runs
+    ordered = np.sort(keys[within])
+    often = ordered[1:][ordered[1:] == ordered[:-1]]
+    del ordered
+    if not len(often):
+        return np.zeros(n, np.int64)
+    place = np.minimum(np.searchsorted(often, keys), len(often) - 1)
+    within &= often[place] == keys
+    del place, keys
+    covered = np.zeros(len(hashes), bool)
+    for i in range(REPEAT_WINDOW):
+        covered[i : i + len(within)] |= within
+    return np.bincount(owners[covered], minlength=n)
+
+
 def text_statistics(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """COUNTS (whole numbers) and FEATURES of texts without nulls, one row each.
 
@@ -61,32 +99,19 @@ def text_statistics(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """
     n = len(texts)
     words = Words(texts)
-    owners, hashes = words.owners(), words.hashes(words.starts, words.ends)
     count = np.diff(words.first)
+    chars, symbols, upper, digits, stops = (words.byte_counts() @ _CLASSES).T
 
-    inside = np.zeros(len(words.data) + 1, np.int8)
-    inside[words.starts] += 1
-    inside[words.ends] -= 1
-    chars = words.per_text((np.cumsum(inside[:-1]) > 0) & ((words.data & 0xC0) != 0x80))
-    symbols = words.per_text(_SYMBOLS[words.data])
-
-    ends = np.flatnonzero(words.data == 10)
-    starts = np.concatenate([[0], ends[:-1] + 1])
+    starts, ends = words.lines()
     filled = np.searchsorted(words.starts, starts) < np.searchsorted(words.starts, ends)
     starts, ends = starts[filled], ends[filled]
     line_owners = np.searchsorted(words.texts, starts, side="right") - 1
     lines = np.bincount(line_owners, minlength=n)
     dup_lines = lines - _distinct(line_owners, words.hashes(starts, ends), n)
 
-    runs = windows(hashes, REPEAT_WINDOW)
-    at = np.flatnonzero(owners[: len(runs)] == owners[REPEAT_WINDOW - 1 :]) if len(runs) else np.zeros(0, np.int64)
-    keys = mix(runs[at] + owners[at].astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15))
-    _, place, times = np.unique(keys, return_inverse=True, return_counts=True)
-    at = at[times[place] > 1]
-    cover = np.zeros(len(hashes) + 1, np.int64)
-    np.add.at(cover, at, 1)
-    np.add.at(cover, at + REPEAT_WINDOW, -1)
-    repeats = np.bincount(owners, weights=np.cumsum(cover[:-1]) > 0, minlength=n).astype(np.int64)
+    owners, hashes = words.owners(), words.word_hashes()
+    del words, starts, ends, line_owners
+    repeats = _repeated_words(owners, hashes, n)
 
     counts = np.stack([count, chars, symbols, dup_lines, repeats], axis=1).astype(np.int64)
     size, letters = np.maximum(count, 1), np.maximum(chars, 1)
@@ -98,9 +123,9 @@ def text_statistics(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
             dup_lines / np.maximum(lines, 1),
             repeats / size,
             _distinct(owners, hashes, n) / size,
-            words.per_text(_UPPER[words.data]) / letters,
-            words.per_text(_DIGITS[words.data]) / letters,
-            words.per_text(_STOPS[words.data]) / size,
+            upper / letters,
+            digits / letters,
+            stops / size,
         ],
         axis=1,
     )
@@ -186,18 +211,20 @@ def fit_quality(docs: DataFrame, labels: DataFrame, max_rows: int = 20_000) -> T
     """Fit the trees on at most ``max_rows`` labelled documents, chosen by a hash of their id.
 
     ``labels``: ``doc_id`` and ``quality`` (1 good, 0 bad; null rows are left
-    out). Returns None where there are no labels, or only one kind of them.
+    out, and of several labels of a document the lowest counts). Returns None where there are no labels, or only one kind of them.
     """
-    chosen = labels.filter("quality is not null and doc_id is not null").select("doc_id", "quality")
-    chosen = chosen.orderBy(F.xxhash64("doc_id"), "doc_id", "quality").limit(max_rows)
+    chosen = labels.filter("quality is not null and doc_id is not null").groupBy("doc_id").agg(F.min("quality").alias("quality"))
+    chosen = chosen.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows)
 
     def measure(batches):
         for rows, texts in text_slices(batches, "text", WORD_SLICE_BYTES):
             found = text_statistics(texts)[1]
-            yield pa.RecordBatch.from_arrays([rows.column(0), pa.array(list(found))], ["quality", "features"])
+            yield pa.RecordBatch.from_arrays([rows.column(0), rows.column(1), pa.array(list(found))], ["doc_id", "quality", "features"])
 
-    joined = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select(F.col("quality").cast("double"), "text")
-    rows = joined.mapInArrow(measure, "quality double, features array<double>").toArrow()
+    joined = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("doc_id", F.col("quality").cast("double"), "text")
+    measured = joined.mapInArrow(measure, "doc_id long, quality double, features array<double>")
+    # A repeated id counts once, with its least features, so that the model's rows are bounded by the labels.
+    rows = measured.groupBy("doc_id").agg(F.min(F.struct("features", "quality")).alias("least")).select("least.*").toArrow()
     found = rows.column("quality").to_numpy()
     if len(np.unique(found)) < 2:
         return None
@@ -215,21 +242,22 @@ def judge_quality(docs: DataFrame, model: Trees | None, keep: list[str], min_pro
     a model. The low default removes clear junk and spares doubtful documents.
     A null text counts as empty. Columns of the new names are replaced.
     """
-    added = ", ".join(f"{c} long" for c in COUNTS) + ", base_failed boolean, kept boolean"
-    keep = [c for c in keep if c not in (*COUNTS, "base_failed", "kept")]
-    source = docs.select(*keep, *([] if text in keep else [text]))
-
-    def judge(batches):
-        for rows, texts in text_slices(batches, text, WORD_SLICE_BYTES):
-            counts, features = text_statistics(texts)
-            failed = (counts[:, 0] < MIN_WORDS) | (100 * counts[:, 4] > MAX_REPEAT_PERCENT * counts[:, 0])
-            good = ~failed if model is None else ~failed & (model.probability(features) >= min_probability)
-            yield pa.RecordBatch.from_arrays(
-                [*rows.columns[: len(keep)], *map(pa.array, counts.T), pa.array(failed), pa.array(good)],
-                [*keep, *COUNTS, "base_failed", "kept"],
-            )
-
-    return source.mapInArrow(judge, extended(docs.select(*keep).schema, added))
+    added = [*COUNTS, "base_failed", "kept"]
+
+    @F.arrow_udf(", ".join(f"{c} long" for c in COUNTS) + ", base_failed boolean, kept boolean")
+    def judge(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in batches:
+            parts = []
+            for texts in array_slices(pc.fill_null(batch, ""), WORD_SLICE_BYTES):
+                counts, features = text_statistics(texts)
+                failed = (counts[:, 0] < MIN_WORDS) | (100 * counts[:, 4] > MAX_REPEAT_PERCENT * counts[:, 0])
+                good = ~failed if model is None else ~failed & (model.probability(features) >= min_probability)
+                parts.append(pa.StructArray.from_arrays([*map(pa.array, counts.T), pa.array(failed), pa.array(good)], added))
+            yield pa.concat_arrays(parts)
+
+    # Only the text leaves the JVM, and only the verdict comes back. Marked as not repeatable, it is worked out once.
+    judged = docs.withColumn("_verdict", judge.asNondeterministic()(text))
+    return judged.select(*(c for c in keep if c not in added), *(F.col(f"_verdict.{c}").alias(c) for c in added))
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
