@@ -10,10 +10,12 @@ from __future__ import annotations
 
 import hashlib
 from functools import lru_cache
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,13 +32,21 @@ _WORDS = Boundaries(odd=rf"^ | [{_WHITE}]| $", inner=r"(?:(?<= )|^) | (?=\s|$)")
 BROADCAST_PAIRS = 1_000_000
 
 
+# Text that is aligned at once.
+ALIGN_SLICE_BYTES = 2 << 20
+
+
 class Aligned(NamedTuple):
-    """One word in both vocabularies. ``groups``: ids up to each common end, ``pairs``: the two ids that end there, as one number."""
+    """One word in both vocabularies.
+
+    ``groups``: the ids up to each common end, ``pairs``: the two ids that end
+    there as one 64-bit number, ``exact``: whether both give the word back.
+    """
 
     groups: str
     n_a: int
     n_b: int
-    pairs: list[int]
+    pairs: bytes
     exact: bool
 
 
@@ -59,42 +69,55 @@ class Aligner:
         self.a.no_padding()
         self.a.encode_special_tokens = True
         alphabet = _byte_alphabet()
-        self.bytes_a = {i: bytes(alphabet[c] for c in t) for t, i in self.a.get_vocab().items() if all(c in alphabet for c in t)}
+        tokens = [self.a.id_to_token(i) or "" for i in range(self.a.get_vocab_size())]
+        # The strings of special tokens are never ids here.
+        self.bytes_a = pa.array([bytes(alphabet.get(c, 0) for c in t) for t in tokens], pa.binary())
         self.b = SentencePieceProcessor(model_file=path_b)
         pieces = [self.b.id_to_piece(i) for i in range(len(self.b))]
-        self.bytes_b = [
-            bytes([int(p[3:5], 16)]) if self.b.is_byte(i) else p.replace(MARK, " ").encode() for i, p in enumerate(pieces)
-        ]
-        self.table = ChunkTable(self.align, limit=300_000)
+        self.bytes_b = pa.array(
+            [bytes([int(p[3:5], 16)]) if self.b.is_byte(i) else p.replace(MARK, " ").encode() for i, p in enumerate(pieces)], pa.binary()
+        )
+        self.decimal = pa.array([str(i) for i in range(max(len(tokens), len(pieces)))])
+        self.table = ChunkTable(self.align, limit=200_000)
 
     def align(self, words: list[str]) -> list[Aligned]:
-        """Align words, each with a space before it."""
-        encoded_a = self.a.encode_batch([" " + w for w in words], add_special_tokens=False)
-        return [self._align(w, a.ids, b) for w, a, b in zip(words, encoded_a, self.b.encode(words, num_threads=1))]
-
-    def _align(self, word: str, a: list[int], b: list[int]) -> Aligned:
-        parts_a, parts_b = [self.bytes_a[i] for i in a], [self.bytes_b[i] for i in b]
-        joined = (" " + word).encode()
-        if b"".join(parts_a) != joined or b"".join(parts_b) != joined:
-            return Aligned("", 0, 0, [], False)
-        groups, pairs = [], []
-        i = j = from_a = from_b = 0
-        end_a, end_b = len(parts_a[0]), len(parts_b[0])
-        while True:
-            if end_a == end_b:
-                pairs.append(a[i] << 32 | b[j])
-                groups.append(",".join(map(str, a[from_a : i + 1])) + "|" + ",".join(map(str, b[from_b : j + 1])))
-                i, j = i + 1, j + 1
-                if i == len(a):
-                    return Aligned(";".join(groups), len(a), len(b), pairs, True)
-                from_a, from_b = i, j
-                end_a, end_b = end_a + len(parts_a[i]), end_b + len(parts_b[j])
-            elif end_a < end_b:
-                i += 1
-                end_a += len(parts_a[i])
-            else:
-                j += 1
-                end_b += len(parts_b[j])
+        """Align words, each with a space before it, all at once."""
+        spaced = [" " + w for w in words]
+        lists = [e.ids for e in self.a.encode_batch(spaced, add_special_tokens=False)], self.b.encode(words, num_threads=1)
+        counts = [np.fromiter(map(len, ids), np.int64, len(words)) for ids in lists]
+        ids = [np.fromiter(chain.from_iterable(i), np.int64, n.sum()) for i, n in zip(lists, counts)]
+        exact, expected = np.ones(len(words), bool), pa.array(spaced).cast(pa.binary())
+        for i, n, known in zip(ids, counts, (self.bytes_a, self.bytes_b)):
+            joined = pc.binary_join(pa.ListArray.from_arrays(_offsets(n), known.take(pa.array(i))), b"")
+            exact &= pc.equal(joined, expected).to_numpy(zero_copy_only=False)
+        ids = [i[np.repeat(exact, n)] for i, n in zip(ids, counts)]
+        n_a, n_b = (np.where(exact, n, 0) for n in counts)
+
+        # The words follow one another in both vocabularies, so all ends lie on one line of bytes.
+        a, b = ids
+        ends_a, ends_b = (np.cumsum(pc.binary_length(k.take(pa.array(i))).to_numpy()) for i, k in zip(ids, (self.bytes_a, self.bytes_b)))
+        other = np.searchsorted(ends_b, ends_a)
+        last_a = np.flatnonzero(ends_b[other] == ends_a)
+        last_b = other[last_a]
+        pairs = a[last_a] << 32 | b[last_b]
+
+        # Ids in the order of the groups, those of A first, each followed by its sign.
+        group_a, group_b = np.searchsorted(last_a, np.arange(len(a))), np.searchsorted(last_b, np.arange(len(b)))
+        place_a = np.arange(len(a)) + np.concatenate([[0], last_b + 1])[group_a]
+        place_b = np.arange(len(b)) + (last_a + 1)[group_b]
+        order, sign = np.empty(len(a) + len(b), np.int64), np.zeros(len(a) + len(b), np.int64)
+        order[place_a], order[place_b] = a, b
+        sign[place_a[last_a]], sign[place_b[last_b]] = 1, 2
+        signed = pc.binary_join_element_wise(self.decimal.take(pa.array(order)), pa.array([",", "|", ";"]).take(pa.array(sign)), "")
+        groups = pc.binary_join(pa.ListArray.from_arrays(_offsets(n_a + n_b), signed), "").to_pylist()
+        cuts = 8 * np.searchsorted(last_a, np.concatenate([[0], np.cumsum(n_a)]))
+        data = pairs.tobytes()
+        parts = [data[x:y] for x, y in zip(cuts[:-1].tolist(), cuts[1:].tolist())]
+        return list(map(Aligned, groups, n_a.tolist(), n_b.tolist(), parts, exact.tolist()))
+
+
+def _offsets(sizes: np.ndarray) -> pa.Array:
+    return pa.array(np.concatenate([[0], np.cumsum(sizes)]), pa.int32())
 
 
 @lru_cache(maxsize=2)
@@ -110,19 +133,19 @@ def _align_texts(texts: DataFrame, path_a: str, path_b: str) -> DataFrame:
 
     def align(batches):
         aligner = _aligner(path_a, path_b)
-        for rows, part in text_slices(batches, "text"):
+        for rows, part in text_slices(batches, "text", ALIGN_SLICE_BYTES):
             cut = split_chunks(part, _WORDS)
             words = aligner.table.values(cut.distinct)
-            n_a, n_b, n_pairs, odd = (np.array(x, np.int64) for x in zip(*((w.n_a, w.n_b, len(w.pairs), not w.exact) for w in words)))
+            n_a, n_b, n_pairs, odd = (np.array(x, np.int64) for x in zip(*((w.n_a, w.n_b, len(w.pairs) // 8, not w.exact) for w in words)))
             lengths = np.diff(cut.offsets)
-            whole = (cut.summed(odd) == 0) & (pa.compute.binary_length(part).to_numpy(zero_copy_only=False) > 0)
+            whole = (cut.summed(odd) == 0) & (pc.binary_length(part).to_numpy(zero_copy_only=False) > 0)
 
             # Pairs of every text: those of its words, counted by text and pair.
             owners = np.repeat(np.arange(len(part)), lengths)
             keep = whole[owners]
             codes, owners = cut.codes[keep], owners[keep]
             begins = np.cumsum(n_pairs) - n_pairs
-            every = np.array([p for w in words for p in w.pairs], np.int64)
+            every = np.frombuffer(b"".join(w.pairs for w in words), np.int64)
             sizes = n_pairs[codes]
             at = np.repeat(begins[codes] - (np.cumsum(sizes) - sizes), sizes) + np.arange(sizes.sum())
             kinds, code = np.unique(every, return_inverse=True)
@@ -130,8 +153,8 @@ def _align_texts(texts: DataFrame, path_a: str, path_b: str) -> DataFrame:
             ends = np.searchsorted(counted, np.arange(len(part) + 1) * max(1, len(kinds)))
             pairs = kinds[counted % len(kinds)] if len(kinds) else counted
 
-            groups = cut.joined([w.groups for w in words], pa.string(), ";").to_pylist()
-            digests = [hashlib.sha256(g.encode()).hexdigest() if w else "" for g, w in zip(groups, whole)]
+            groups = cut.joined([w.groups for w in words], pa.string(), "").to_pylist()
+            digests = [hashlib.sha256(g[:-1].encode()).hexdigest() if w else "" for g, w in zip(groups, whole)]
             offsets = pa.array(ends, pa.int32())
             columns = [np.where(whole, cut.summed(n), 0) for n in (n_a, n_b, n_pairs)]
             lists = [pa.ListArray.from_arrays(offsets, pa.array(v, pa.int64())) for v in (pairs, times)]
