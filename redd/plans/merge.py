@@ -12,34 +12,41 @@ nothing.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from redd.schemas import SURVEY_COLUMNS, SURVEY_SCHEMA
 from redd.sources import sinks
+from redd.sources.buckets import BucketedTable
 from redd.sources.tables import read_surveys
 
 KEY = ["POP_ID", "ANALYSIS_YR"]
 PRIORITY = ["CREATED_DTT", "TOTAL_RETURN_TO_RIVER", "MAX_ESTIMATE"]
 
 
+def version_order(*others: str) -> Column:
+    """A row's version as a struct, the greatest of which is current. ``others`` are carried at its end."""
+    rest = [c for c in SURVEY_COLUMNS if c not in PRIORITY and c not in KEY]
+    return F.struct(*PRIORITY, *rest, *others)
+
+
 def current_versions(rows: DataFrame) -> DataFrame:
     """One row per population-year: the winner of the version order."""
-    rest = [c for c in SURVEY_COLUMNS if c not in PRIORITY and c not in KEY]
-    ranked = F.struct(*[F.col(c) for c in PRIORITY + rest]).alias("__best")
-    best = rows.groupBy(*KEY).agg(F.max(ranked).alias("__best"))
+    best = rows.groupBy(*KEY).agg(F.max(version_order()).alias("__best"))
     return best.select(*[F.col(c) if c in KEY else F.col(f"__best.{c}").alias(c) for c in SURVEY_COLUMNS])
 
 
-def merge_batch(spark: SparkSession, batch: DataFrame, table_dir: str) -> DataFrame:
+def merge_batch(spark: SparkSession, batch: DataFrame, table_dir: str, buckets: int = 32) -> DataFrame:
     """Upsert ``batch`` into the current-version table at ``table_dir`` and
-    return the new table as written."""
-    current = sinks.read_latest(spark, table_dir, schema=SURVEY_SCHEMA)
-    rows = batch.select(*SURVEY_COLUMNS)
-    if current is not None:
-        rows = current.select(*SURVEY_COLUMNS).unionByName(rows)
-    version = sinks.write_versioned(current_versions(rows), table_dir)
-    return sinks.read_version(spark, table_dir, version, schema=SURVEY_SCHEMA).select(*SURVEY_COLUMNS)
+    return the new table as written. Only the buckets of POP_ID that the batch
+    touches are read and written."""
+    table = current_table(spark, table_dir, buckets)
+    table.merge(batch, lambda current, new: current_versions(current.unionByName(new)))
+    return table.read()
+
+
+def current_table(spark: SparkSession, table_dir: str, buckets: int = 32) -> BucketedTable:
+    return BucketedTable(spark, table_dir, SURVEY_SCHEMA, ["POP_ID"], buckets)
 
 
 def incremental_survey_merge(spark: SparkSession, data_dir: str, table_dir: str | None = None) -> DataFrame:

@@ -7,14 +7,16 @@ in a table of its own. A rerun writes a new identical version (no double load).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from redd.functions.text import squish_upper
 from redd.schemas import SITE_COLUMNS, SURVEY_COLUMNS, SURVEY_SCHEMA, YEAR_RANGE
 from redd.sources import sinks
-from redd.sources.tables import TABLE_SCHEMAS, read_interest, read_sites, read_surveys, read_text_table, table_path
+from redd.sources.tables import TABLE_SCHEMAS, read_interest, read_sites, read_surveys, read_text_fields, table_path, typed_field
 
 
 def survey_reject_reason(year_range=YEAR_RANGE) -> F.Column:
@@ -44,11 +46,27 @@ def ingest_surveys(spark: SparkSession, data_dir: str, out_dir: str) -> tuple[Da
     return accepted, sinks.read_version(spark, quarantine_dir, version, schema=schema)
 
 
-def load_text_extracts(spark: SparkSession, text_dir: str, data_dir: str) -> None:
+def load_text_extracts(
+    spark: SparkSession, text_dir: str, data_dir: str, names: Sequence[str] = tuple(TABLE_SCHEMAS)
+) -> dict[str, dict[str, int]]:
     """Turn the extracts in ``text_dir``, as delivered in comma-separated text,
-    into a data folder that every job reads. Fails where a table exists already."""
-    for name in TABLE_SCHEMAS:
-        read_text_table(spark, text_dir, name).write.parquet(table_path(data_dir, name))
+    into a data folder that every job reads. Fails where a table exists already.
+
+    Values that don't fit their column's type become NULL. The result counts them: {table: {column: values}}, without zeros.
+    """
+    unfit = {}
+    for name in names:
+        types = {f.name: f.dataType for f in TABLE_SCHEMAS[name].fields}
+        fields = read_text_fields(spark, text_dir, name)
+        counts = [F.count("*").alias("rows")] + [
+            F.count_if(F.col(c).isNotNull() & (F.col(c) != "") & typed_field(c, t).isNull()).alias(c)
+            for c, t in types.items()
+            if not isinstance(t, StringType)
+        ]
+        seen = Observation()
+        fields.observe(seen, *counts).select(*(typed_field(c, t) for c, t in types.items())).write.parquet(table_path(data_dir, name))
+        unfit[name] = {column: n for column, n in seen.get.items() if column in types and n}
+    return unfit
 
 
 def survey_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

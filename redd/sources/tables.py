@@ -11,8 +11,9 @@ from __future__ import annotations
 import os
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, TimestampType
 
 from redd.schemas import (
     INTEREST_SCHEMA,
@@ -22,6 +23,7 @@ from redd.schemas import (
     SITE_TEXT_COLUMNS,
     SURVEY_SCHEMA,
 )
+from redd.sources.sinks import CSV_READ_OPTIONS
 
 TABLE_SCHEMAS = {
     "survey_records": SURVEY_SCHEMA,
@@ -72,15 +74,29 @@ def read_overrides(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "display_overrides")
 
 
-def read_text_table(spark: SparkSession, text_dir: str, name: str) -> DataFrame:
-    """Read ``<name>.csv``, a file or folder of comma-separated text, as the table ``name``.
+def read_text_fields(spark: SparkSession, text_dir: str, name: str) -> DataFrame:
+    """The fields of ``<name>.csv``, a file or folder of comma-separated text, as the texts that stand there.
 
     Columns are found by the header line, in any order and beside others. A
-    leading byte order mark is skipped. Blank fields and ``NA`` are missing, and so are values that don't fit their type.
+    leading byte order mark is skipped. Missing text is NULL: an empty field or
+    NA, but in the site list only NA, while an empty field stays empty text.
+    Records may span lines, so a file is read by one task; large extracts should come in many files.
+    Where lines end with CR LF, such a break inside a field is read as LF.
     """
-    options = {"header": "true", "nullValue": "NA", "escape": '"'}
-    rows = spark.read.options(**options).csv(os.path.join(text_dir, f"{name}.csv"))
-    return rows.select(*[F.col(f"`{f.name}`").try_cast(f.dataType).alias(f.name) for f in TABLE_SCHEMAS[name].fields])
+    rows = spark.read.options(**CSV_READ_OPTIONS).csv(os.path.join(text_dir, f"{name}.csv"))
+
+    def field(column: str) -> Column:
+        text = F.coalesce(F.col(f"`{column}`"), F.lit(""))
+        return F.when(text.isin(*(["NA"] if name == "system_sites" else ["NA", ""])), None).otherwise(text).alias(column)
+
+    return rows.select(*(field(f.name) for f in TABLE_SCHEMAS[name].fields))
+
+
+def typed_field(column: str, kind: DataType) -> Column:
+    """A text field as a value of its type, NULL where it doesn't fit. Timestamps are taken as written, without a time-zone shift."""
+    if isinstance(kind, TimestampType):
+        return F.coalesce(F.concat(column, F.lit("Z")).try_cast(kind), F.col(column).try_cast(kind)).alias(column)
+    return F.col(column).try_cast(kind).alias(column)
 
 
 @dataclass(frozen=True)

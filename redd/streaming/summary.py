@@ -3,11 +3,12 @@
 Survey files appended to a folder are read with Structured Streaming,
 filtered to the member sites by a stream-static semi-join, and folded into
 the per-(AREA, WATERBODY, SPECIES) partials of the window means (sums,
-counts and has-rows flags, held in the state store). Each micro-batch
-writes the updated partials as a new version of a table; progress and state
+counts and has-rows flags, held in the state store). Each micro-batch hands
+over only the groups that it changed, and they replace their rows in a
+bucketed table, of which only the touched buckets are written; progress and state
 live in the checkpoint folder, so a restart resumes where it stopped and no
 row is counted twice or lost. Rows for old years simply update their
-windows. The summary is the combine step over the latest partials.
+windows. The summary is the combine step over the current partials.
 """
 
 from __future__ import annotations
@@ -19,12 +20,15 @@ from pyspark.sql import DataFrame, SparkSession
 from redd.operators.joins import bounded_broadcast, semi_null_safe
 from redd.plans.summary import combine_partials, member_site_names, window_partials
 from redd.schemas import SURVEY_SCHEMA, WINDOW_FROM_5, WINDOW_FROM_15
+from redd.session import cut_lineage
 from redd.sources import sinks
+from redd.sources.buckets import BucketedTable, replace_rows
 from redd.sources.tables import read_members, table_path
 
 PARTIALS_SCHEMA = (
     "AREA int, WATERBODY string, SPECIES string, s5 double, c5 bigint, h5 int, s15 double, c15 bigint, h15 int"
 )
+PARTIALS_KEY = ["AREA", "WATERBODY", "SPECIES"]
 
 
 def exact_glob(path: str) -> str:
@@ -61,23 +65,22 @@ def run_summary_stream(
     names = bounded_broadcast(member_site_names(members).withColumnRenamed("SYSTEM_SITE", "WATERBODY"))
     partials = window_partials(semi_null_safe(stream, names, ["WATERBODY"]), from5, from15)
 
+    table = BucketedTable(spark, partials_dir, PARTIALS_SCHEMA, PARTIALS_KEY)
+
     def publish(batch: DataFrame, _batch_id: int) -> None:
-        # Complete mode hands over every group's partials, so each version is
-        # the whole table and replaying a batch rewrites the same content.
-        sinks.write_versioned(batch, partials_dir)
+        # Update mode hands over the changed groups with their totals so far, so replaying a batch changes nothing.
+        stored = cut_lineage(batch, "changed-partials")
+        table.merge(stored, replace_rows(PARTIALS_KEY))
 
     query = (
-        partials.writeStream.outputMode("complete")
+        partials.writeStream.outputMode("update")
         .option("checkpointLocation", os.path.join(state_dir, "checkpoint"))
         .trigger(availableNow=True)
         .foreachBatch(publish)
         .start()
     )
     query.awaitTermination()
-    latest = sinks.read_latest(spark, partials_dir, schema=PARTIALS_SCHEMA)
-    if latest is None:
-        latest = spark.createDataFrame([], PARTIALS_SCHEMA)
-    summary = combine_partials(latest)
+    summary = combine_partials(table.read())
     return sinks.read_version(spark, summary_dir, sinks.write_versioned(summary, summary_dir), schema=summary.schema)
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from redd.plans import exports, merge, preparation, summary, surveys
 from redd.schemas import SITE_SCHEMA, SURVEY_COLUMNS, SURVEY_SCHEMA
 from redd.sources import ingest, sinks
+from redd.sources.buckets import BucketedTable
 from redd.sources.tables import read_members, read_surveys
 from redd.streaming import summary as stream_summary
 from tests.conftest import assert_rows_close, rows_of_spark
@@ -89,8 +90,11 @@ def test_tile_export_reports_what_it_wrote(spark, mid_dir, tmp_path):
     p = preparation.TilePreparation.load(spark, mid_dir)
     assert sum(r[2] for r in first if r[1] == "pmax") == p.pmax_tiles.count()
     assert sum(r[2] for r in first if r[1] == "method") == p.method_tiles.count()
-    latest = sinks.read_latest(spark, os.path.join(out, "pmax"))
-    assert latest.count() == p.pmax_tiles.count()
+    # A plain read of the views finds the rows of the last run only, split by slug.
+    for kind, tiles in (("pmax", p.pmax_tiles), ("method", p.method_tiles)):
+        shown = spark.table(f"tiles_{kind}")
+        assert shown.drop("SLUG").exceptAll(tiles).isEmpty() and shown.count() == tiles.count()
+        assert sorted((r[0], kind, r[1]) for r in shown.groupBy("SLUG").count().collect()) == [r for r in first if r[1] == kind]
 
 
 def test_merge_is_order_independent_and_idempotent(spark, odd_dir, tmp_path):
@@ -109,6 +113,22 @@ def test_merge_is_order_independent_and_idempotent(spark, odd_dir, tmp_path):
     assert len(once) == keys
 
 
+def test_a_small_merge_rewrites_only_its_buckets(spark, odd_dir, tmp_path):
+    rows = read_surveys(spark, odd_dir)
+    merge.merge_batch(spark, rows, str(tmp_path), buckets=16)
+    table = merge.current_table(spark, str(tmp_path))
+    before = table.manifest()
+    some = [r[0] for r in rows.select("POP_ID").distinct().orderBy("POP_ID").limit(2).collect()]
+    revised = rows.where(F.col("POP_ID").isin(some)).withColumn("CREATED_DTT", F.lit("2031-01-01").cast("timestamp"))
+    after = merge.merge_batch(spark, revised, str(tmp_path))
+    manifest = table.manifest()
+    changed = {b for b in manifest if manifest[b] != before[b]}
+    assert len(before) == len(manifest) > 2 >= len(changed) > 0
+    newest = max(manifest.values())
+    assert {int(d[3:]) for d in os.listdir(tmp_path / "data" / newest) if d.startswith("_b=")} == changed
+    assert_rows_close(rows_of_spark(after), rows_of_spark(merge.current_versions(rows.unionByName(revised))))
+
+
 def test_merge_picks_latest_created(spark, tmp_path):
     # Made-up revisions of one population-year: the later entry wins.
     old = {"POP_ID": 1, "ANALYSIS_YR": 2000, "SPECIES": "Coho", "WATERBODY": "A", "TOTAL_RETURN_TO_RIVER": 5.0}
@@ -150,6 +170,22 @@ def test_stream_restart_counts_each_row_once(spark, odd_dir, tmp_path):
     assert_rows_close(rows_of_spark(again), want)
 
 
+def test_a_batch_writes_only_the_groups_that_it_changes(spark, odd_dir, tmp_path):
+    source, state = str(tmp_path / "incoming"), str(tmp_path / "state")
+    rows, members = read_surveys(spark, odd_dir), read_members(spark, odd_dir)
+    rows.write.parquet(source)
+    stream_summary.run_summary_stream(spark, source, members, state)
+    partials = BucketedTable(spark, f"{state}/partials", stream_summary.PARTIALS_SCHEMA, stream_summary.PARTIALS_KEY)
+    before = partials.manifest()
+    late = rows.join(members, rows.WATERBODY == members.SYSTEM_SITE, "left_semi").limit(1).collect()
+    late = spark.createDataFrame(late, SURVEY_SCHEMA)
+    late.write.mode("append").parquet(source)
+    got = stream_summary.run_summary_stream(spark, source, members, state)
+    after = partials.manifest()
+    assert len(after) > 1 and sum(after[b] != before[b] for b in after) == 1
+    assert_rows_close(rows_of_spark(got), rows_of_spark(summary.escapement_summary_df(rows.unionByName(late), members)))
+
+
 def test_all_species_tiles_holds_every_part(spark, mid_dir):
     df = preparation.all_species_tiles(spark, mid_dir)
     kinds = {r[0] for r in df.select("KIND").distinct().collect()}

@@ -2,7 +2,7 @@
 
 import pytest
 
-from redd.plans import enrichment, preparation, report_tables, sites, summary, surveys
+from redd.plans import enrichment, history, names, preparation, report_tables, sites, summary, surveys
 from redd.streaming import summary as stream_summary
 from tests.conftest import assert_same_rows
 
@@ -45,6 +45,12 @@ CASES = {
     "multi_run_type_streams": (preparation.multi_run_type_streams, enrichment.MULTI_RUN_TYPE_STREAMS_SQL),
     "name_mismatch_audit": (preparation.name_mismatch_audit, enrichment.NAME_MISMATCH_AUDIT_SQL),
     "species_slugs": (preparation.species_slugs, sites.SPECIES_SLUGS_SQL),
+    "unit_annual_returns": (history.unit_annual_returns, history.UNIT_ANNUAL_RETURNS_SQL),
+    "monitoring_gaps": (history.monitoring_gaps, history.MONITORING_GAPS_SQL),
+    "extract_release_changes": (history.extract_release_changes, history.EXTRACT_RELEASE_CHANGES_SQL),
+    "population_trends": (history.population_trends, history.POPULATION_TRENDS_SQL),
+    "watershed_returns": (history.watershed_returns, history.WATERSHED_RETURNS_SQL),
+    "stream_name_matches": (names.stream_name_matches, names.STREAM_NAME_MATCHES_SQL),
     "cu_coverage_table": (preparation.cu_coverage_table, report_tables.CU_COVERAGE_TABLE_SQL),
 }
 
