@@ -19,7 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql.types import StructType
 
 # Text handled at once inside a batch, so that memory doesn't depend on how long the documents are.
-SLICE_BYTES = 8 << 20
+SLICE_BYTES = 4 << 20
 
 # Stand in for a space that isn't a boundary, and escape their own occurrences in texts.
 _INNER, _ESCAPE = "\ufdd0", "\ufdd1"
@@ -55,6 +55,8 @@ def text_slices(batches: Iterator[pa.RecordBatch], text: str, size: int = SLICE_
         for texts in array_slices(pc.fill_null(batch.column(batch.schema.get_field_index(text)), ""), size):
             yield batch.slice(start, len(texts)), texts
             start += len(texts)
+    # A worker lives on between tasks, and executors count what it keeps.
+    pa.default_memory_pool().release_unused()
 
 
 @dataclass(frozen=True)
