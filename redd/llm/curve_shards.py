@@ -127,7 +127,7 @@ def write_shards(
 
     dealt = placed.withColumn("_run", run(*place))
     number = F.row_number().over(Window.partitionBy("_run").orderBy(place)) - 1
-    rows = dealt.repartition(len(starts), "_run").withColumn("_slot", number).join(table, "_run")
+    rows = dealt.repartitionById(len(starts), "_run").withColumn("_slot", number).join(table, "_run")
     rows = rows.select(*docs.columns, (F.col("_first") + F.col("_slot")).alias("slot"), "shard")
     rows.write.partitionBy("shard").parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from redd.llm.components import connected_components, spread
 from redd.session import cut_lineage
 
-BLOCK_ROWS = 1024
+BLOCK_ROWS = 8_192
 LEAF_ROWS = 256
 BOX_DIMENSIONS = 8
 GRID_DIMENSIONS = 3
@@ -155,8 +155,8 @@ def similar_vectors(vectors: DataFrame, min_cosine: float = 0.98, key: str = "ve
     ``min_cosine``, in double precision), ``component_id`` (the smallest key that
     links reach) and ``kept`` (whether it is the key itself). Vectors that are
     null, empty or zero, hold a null or a number that isn't finite, or have no
-    group are linked with nothing; so are vectors of different sizes. Keys
-    should be unique. Equal vectors are compared once and counted as often as they occur.
+    group are linked with nothing; so are vectors of different sizes. Different
+    vectors should have different keys. Equal vectors are compared once and counted as often as they occur, repeated rows included.
     """
     epsilon = float(np.sqrt(2 - 2 * min_cosine))
     source = vectors.select(F.col(key).alias("id"), F.col(group).alias("grp"), F.col(vector).cast("array<double>").alias("values"))
@@ -165,7 +165,8 @@ def similar_vectors(vectors: DataFrame, min_cosine: float = 0.98, key: str = "ve
     units = cut_lineage(valid.mapInArrow(_units, f"{kinds}, size int, class binary, vector binary"), "vector-units")
     classes = cut_lineage(units.groupBy("class").agg(F.min("id").alias("first"), F.count("*").alias("copies")), "vector-classes")
     single = units.join(spread(classes.withColumnRenamed("class", "of")), (F.col("class") == F.col("of")) & (F.col("id") == F.col("first")))
-    single = cut_lineage(single.select("id", "grp", "size", "copies", "vector"), "vector-single")
+    # Repeated rows have the same key, too.
+    single = cut_lineage(single.dropDuplicates(["class"]).select("id", "grp", "size", "copies", "vector"), "vector-single")
     axes = principal_dimensions(single)
 
     def locate(batches):
@@ -226,7 +227,8 @@ def similar_vectors(vectors: DataFrame, min_cosine: float = 0.98, key: str = "ve
         (F.coalesce("n", F.lit(0)) + F.col("copies") - 1).alias("n"),
         F.coalesce("component", "first").alias("component"),
     )
-    placed = units.select("id", "class").join(spread(classes), F.col("class") == F.col("of")).select(F.col("id").alias("own"), "n", "component")
+    placed = units.select("id", "class").join(spread(classes), F.col("class") == F.col("of"))
+    placed = placed.groupBy(F.col("id").alias("own")).agg(F.max("n").alias("n"), F.min("component").alias("component"))
     component = F.coalesce("component", "id")
     return source.select("id").join(placed, F.col("id") == F.col("own"), "left").select(
         F.col("id").alias(key),

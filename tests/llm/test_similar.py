@@ -7,6 +7,7 @@ import pyarrow as pa
 import pytest
 
 from redd.llm import near_duplicates as near
+from redd.llm import vector_join
 from redd.llm.components import connected_components
 from redd.llm.vector_join import similar_vectors
 
@@ -66,7 +67,9 @@ def test_register_estimate_is_close():
     assert abs(near.estimated_jaccard(a, b) - 3000 / 4000) < 0.12
 
 
-def test_similar_vectors_equal_all_pairs(spark):
+@pytest.mark.parametrize("block_rows", [vector_join.BLOCK_ROWS, 100])
+def test_similar_vectors_equal_all_pairs(spark, monkeypatch, block_rows):
+    monkeypatch.setattr(vector_join, "BLOCK_ROWS", block_rows)
     random_ = np.random.default_rng(5)
     rows = [(None, 1), ([], 1), ([0.0] * 8, 1), ([1.0, None] * 4, 1), ([float("nan")] * 8, 1), ([1.0] * 8, None), ([1.0] * 5, 1), ([2.0] * 5, 1)]
     for group in range(3):
@@ -86,6 +89,13 @@ def test_similar_vectors_equal_all_pairs(spark):
     assert got == {i: (count[i], root[i], root[i] == i) for i in range(len(rows))}
 
 
+def test_repeated_rows_come_back_once_each(spark):
+    rows = [(7, [1.0, 2.0], 1)] * 4 + [(3, [1.0, 2.01], 1), (9, [2.0, 4.0], 1), (1, [-1.0, 2.0], 1), (1, [-1.0, 2.0], 1), (2, None, 1), (2, None, 1)]
+    found = similar_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int").repartition(3))
+    want = [(7, 5, 3, False)] * 4 + [(3, 5, 3, True), (9, 5, 3, False)] + [(1, 1, 1, True)] * 2 + [(2, 0, 2, True)] * 2
+    assert sorted(map(tuple, found.collect())) == sorted(want)
+
+
 def test_empty_tables(spark):
     assert near.near_duplicates(spark.createDataFrame([], "doc_id long, text string")).count() == 0
     assert similar_vectors(spark.createDataFrame([], "vec_id long, embedding array<float>, label int")).count() == 0
