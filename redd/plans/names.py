@@ -1,4 +1,4 @@
-"""Stream names that no survey carries, and the survey streams that may be meant."""
+"""Stream names of all sources: which mean the same stream, and what names that no survey carries may mean."""
 
 from __future__ import annotations
 
@@ -61,6 +61,57 @@ def stream_name_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     return suggest_streams(SurveyTables.load(spark, data_dir))
 
 
+def common_names(held: DataFrame) -> DataFrame:
+    """The least name (STREAM) that each NAME is linked to, itself included.
+
+    ``held`` (NAME, POP_ID, distinct): two names are linked if a population
+    stands under both, directly or by a chain of such names. Every name takes the
+    least name known to its populations, and then that name's own least name, so
+    that long chains shrink fast. It ends when no name changes.
+    """
+    known = cut_lineage(held.select("NAME").distinct().withColumn("STREAM", F.col("NAME")), "stream-names")
+    while True:
+        least = held.join(known, "NAME").groupBy("POP_ID").agg(F.min("STREAM").alias("LEAST"))
+        taken = held.join(least, "POP_ID").groupBy("NAME").agg(F.min("LEAST").alias("NEXT"))
+        further = known.select(F.col("NAME").alias("NEXT"), F.col("STREAM").alias("FURTHER"))
+        moved = known.join(taken, "NAME").join(further, "NEXT")
+        moved = cut_lineage(moved.select("NAME", F.col("STREAM").alias("BEFORE"), F.least("NEXT", "FURTHER").alias("STREAM")), "stream-names")
+        known = moved.select("NAME", "STREAM")
+        if moved.where("STREAM <> BEFORE").isEmpty():
+            return known
+
+
+def register_streams(tables: SurveyTables) -> DataFrame:
+    """Every name of the sources with its stream's common name, and where the name occurs."""
+    sources = [
+        ("IN_SURVEYS", tables.surveys, "WATERBODY"),
+        ("IN_SITES", tables.sites, "SYSTEM_SITE"),
+        ("IN_MEMBERS", tables.members, "SYSTEM_SITE"),
+        ("IN_INTEREST", tables.interest, "WATERBODY"),
+    ]
+    flags = [flag for flag, _, _ in sources]
+    rows = None
+    for flag, table, column in sources:
+        population = F.col("POP_ID") if "POP_ID" in table.columns else F.lit(None).cast("long").alias("POP_ID")
+        part = table.select(squish_upper(F.col(column)).alias("NAME"), population).where("NAME <> ''").distinct()
+        part = part.select("*", *(F.lit(f == flag).alias(f) for f in flags))
+        rows = part if rows is None else rows.unionByName(part)
+    rows = cut_lineage(rows, "named-populations")
+    names = rows.groupBy("NAME").agg(*(F.bool_or(f).alias(f) for f in flags))
+    held = cut_lineage(rows.select("NAME", "POP_ID").where("POP_ID is not null").distinct(), "held-populations")
+    known = common_names(held)
+    streams = names.join(known, "NAME", "left").withColumn("STREAM", F.coalesce("STREAM", "NAME"))
+    sizes = streams.groupBy("STREAM").agg(F.count("*").alias("N_NAMES"))
+    populations = held.join(known, "NAME").select("STREAM", "POP_ID").distinct().groupBy("STREAM").agg(F.count("*").alias("N_POPS"))
+    found = streams.join(sizes, "STREAM").join(populations, "STREAM", "left")
+    return found.select("NAME", "STREAM", "N_NAMES", F.coalesce("N_POPS", F.lit(0)).cast("long").alias("N_POPS"), *flags)
+
+
+def stream_registry(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All names of a stream in the surveys, site list, member sheet and interest list under one common name."""
+    return register_streams(SurveyTables.load(spark, data_dir))
+
+
 def _key(column: str) -> str:
     return f"upper(trim(regexp_replace({column}, '\\s+', ' ', 'g')))"
 

@@ -7,6 +7,7 @@ import pytest
 
 from redd.plans import history, names
 from redd.schemas import SITE_SCHEMA
+from redd.sources.tables import SurveyTables
 from tests.conftest import assert_rows_close, rows_of_spark
 from tests.test_columns import survey_rows
 
@@ -83,6 +84,50 @@ def test_close_names_equal_a_comparison_of_all(spark, letters):
     assert sorted(map(tuple, names.close_names(left, right).collect())) == want
 
 
+def _registry(tables):
+    """The registry worked out in plain Python from {flag: [(name, population)]}."""
+    where, held = {}, {}
+    for flag, rows in tables.items():
+        for name, population in rows:
+            name = " ".join((name or "").split()).upper()
+            if name:
+                where.setdefault(name, set()).add(flag)
+                held.setdefault(name, set()).update({population} - {None})
+    stream = {n: n for n in where}
+    changed = True
+    while changed:
+        changed = False
+        for a in where:
+            for b in where:
+                if held[a] & held[b] and stream[a] < stream[b]:
+                    stream[b], changed = stream[a], True
+    groups = {s: [n for n in where if stream[n] == s] for s in stream.values()}
+    flags = ("surveys", "sites", "members", "interest")
+    return sorted(
+        (n, s, len(groups[s]), len(set().union(*(held[m] for m in groups[s]))), *(f in where[n] for f in flags)) for n, s in stream.items()
+    )
+
+
+def test_names_of_a_stream_are_joined_through_chains(spark):
+    choose = random.Random(8)
+    chain = [f"N{i:02}" for i in range(24)]
+    choose.shuffle(chain)
+    surveys = [(n, i) for i, n in enumerate(chain)] + [("  two  words", 99), ("ALONE", None), ("", 5), ("KEPT", 50)]
+    sites = [(n.lower(), i) for i, n in enumerate(chain[1:])] + [("Two Words", 99), ("OTHER", 50), (None, 7), ("ALONE TOO", None)]
+    single = [("N01", None), ("NEW", None), ("TWO WORDS ", None)]
+
+    def table(rows, column, population=True):
+        found = spark.createDataFrame(rows * 2, f"{column} string, POP_ID long")
+        return found if population else found.drop("POP_ID")
+
+    tables = SurveyTables(
+        surveys=table(surveys, "WATERBODY"), sites=table(sites, "SYSTEM_SITE"), members=table(single, "SYSTEM_SITE", False),
+        interest=table(single[:2], "WATERBODY", False), overrides=None,
+    )
+    want = _registry({"surveys": surveys, "sites": sites, "members": single, "interest": single[:2]})
+    assert sorted(map(tuple, names.register_streams(tables).collect())) == want
+
+
 def test_equal_returns_have_no_trend(spark, tmp_path):
     rows = [(1, 2000 + i, 7.3) for i in range(9)] + [(2, 2010, 5.0)] + [(3, 2010 + i, 2.0**i * 8 - 1) for i in range(4)]
     _counts(spark, rows).repartition(4).write.parquet(str(tmp_path / "survey_records.parquet"))
