@@ -85,17 +85,40 @@ def plain_address(url: Column) -> Column:
     return reduce(lambda text, step: F.regexp_replace(text, *step), steps, address(url))
 
 
+def _without_dots(path: Column) -> Column:
+    """The path with its steps ``.`` and ``..`` taken."""
+
+    def step(kept: Column, part: Column) -> Column:
+        up = F.slice(kept, 1, F.greatest(F.size(kept) - 1, F.lit(1)))
+        return F.when(part == "..", up).when(part == ".", kept).otherwise(F.concat(kept, F.array(part)))
+
+    return F.array_join(F.aggregate(F.split(path, "/"), F.array().cast("array<string>"), step), "/")
+
+
+def resolved(target: Column, url: Column) -> Column:
+    """The url that a link's target means on the page ``url``; null for places within the page and for schemes without a host."""
+    scheme = "^[A-Za-z][A-Za-z0-9+.-]*:"
+    own = F.regexp_extract(target, "^[^?#]*", 0)
+    folder = F.concat(F.lit("/"), F.regexp_extract(_path(url), r"(?s)^/(.*/)?", 1))
+    path = F.when(own == "", _path(url)).when(own.startswith("/"), own).otherwise(F.concat(folder, own))
+    return (
+        F.when(target.rlike(f"{scheme}//"), target)
+        .when(target.startswith("//"), F.concat(F.lit(":"), target))
+        .when(~target.rlike(f"{scheme}|^#|^$"), F.concat(F.lit("://"), _host(url), _without_dots(path), F.regexp_extract(target, "[?#].*$", 0)))
+    )
+
+
 def alias_links(pages: DataFrame, url: str = "url", html: str = "html") -> DataFrame:
     """Edges (a, b) between addresses of the same page: plain forms, canonical links and redirects of the html.
 
-    Targets are full urls or begin with a slash; others, and nulls, give no edge.
+    Targets may be relative to the page. Those without an address, and nulls, give no edge.
     """
     tags = (
         r"""(?is)<link\b(?=[^>]*\brel\s*=\s*["']?canonical\b)[^>]*?\bhref\s*=\s*["']?([^"'\s>]+)""",
         r"""(?is)<meta\b(?=[^>]*\bhttp-equiv\s*=\s*["']?refresh\b)[^>]*?\burl\s*=\s*["']?([^"'\s>]+)""",
     )
-    targets = [F.regexp_extract(html, tag, 1) for tag in tags]
-    targets = [F.when(t.rlike("^/(?!/)"), F.concat(F.lit("://"), _host(F.col(url)), t)).when(t.contains("://"), t) for t in targets]
+    targets = [F.replace(F.regexp_extract(html, tag, 1), F.lit("&amp;"), F.lit("&")) for tag in tags]
+    targets = [resolved(t, F.col(url)) for t in targets]
     ends = F.explode(F.array(plain_address(F.col(url)), *map(plain_address, targets)))
     return pages.select(address(F.col(url)).alias("a"), ends.alias("b")).filter("a != b")
 
