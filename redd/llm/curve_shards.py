@@ -42,10 +42,27 @@ def hilbert_index(cells: np.ndarray, bits: int) -> np.ndarray:
     return place
 
 
-def _number(df: DataFrame, name: str) -> Column:
-    """A number that orders the column's values; texts by their first six bytes, nulls first."""
+def text_cuts(df: DataFrame, name: str, parts: int) -> list[str]:
+    """The values of a text column at which its rows, in the order of the values, pass from one of ``parts`` equal parts to the next."""
+    counts = df.filter(F.col(name).isNotNull()).groupBy(F.col(name).alias("value")).agg(F.count("*").alias("n"))
+    ordered = cut_lineage(counts.orderBy("value").withColumn("part", F.spark_partition_id()), "curve-values")
+    before, total = [], 0
+    for row in ordered.groupBy("part").agg(F.sum("n").alias("n")).orderBy("part").collect():
+        before.append((row["part"], total))
+        total += row["n"]
+    if not total:
+        return []
+    upto = F.col("before") + F.sum("n").over(Window.partitionBy("part").orderBy("value"))
+    placed = ordered.join(F.broadcast(df.sparkSession.createDataFrame(before, "part int, before long")), "part").withColumn("upto", upto)
+    passes = F.floor(F.col("upto") * parts / total) > F.floor((F.col("upto") - F.col("n")) * parts / total)
+    return sorted(r["value"] for r in placed.filter(passes).select("value").collect())
+
+
+def _number(df: DataFrame, name: str, parts: int) -> Column:
+    """A number that orders the column's values, nulls first; texts by how many of their cuts lie below them."""
     if isinstance(df.schema[name].dataType, StringType):
-        value = F.conv(F.rpad(F.hex(F.substring(F.encode(name, "UTF-8"), 1, 6)), 12, "0"), 16, 10)
+        cuts = F.array(*map(F.lit, text_cuts(df, name, parts))).cast("array<string>")
+        value = F.when(F.col(name).isNotNull(), F.size(F.filter(cuts, lambda cut: cut < F.col(name))))
     else:
         value = F.col(name)
     return F.coalesce(value.cast("double"), F.lit(float("-inf")))
@@ -53,7 +70,7 @@ def _number(df: DataFrame, name: str) -> Column:
 
 def curve_order(df: DataFrame, columns: list[str], bits: int = 5) -> DataFrame:
     """``df`` with the column ``_curve``: the place of the row's cell on the curve."""
-    numbers = [_number(df, c) for c in columns]
+    numbers = [_number(df, c, 2**bits) for c in columns]
     steps = [i / 2**bits for i in range(1, 2**bits)]
     cuts = df.select(*(F.percentile_approx(n, steps, 1000).alias(c) for n, c in zip(numbers, columns))).first()
     cuts = [np.array(c if c else [0.0]) for c in cuts]
