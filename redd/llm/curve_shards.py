@@ -9,6 +9,9 @@ runs, so a filter on any of the columns can skip most files by their statistics.
 from __future__ import annotations
 
 import uuid
+from functools import reduce
+from itertools import accumulate
+from operator import add
 
 import numpy as np
 import pandas as pd
@@ -42,20 +45,25 @@ def hilbert_index(cells: np.ndarray, bits: int) -> np.ndarray:
     return place
 
 
+def _crossings(ordered: DataFrame, sums: list[tuple[int, int]], by: str, weight: str, step: float) -> DataFrame:
+    """The rows at which the running sum of ``weight`` passes a multiple of ``step``.
+
+    ``ordered``: a table sorted by ``by`` over the parts ``_part``, whose sums are given in order.
+    """
+    before = [(part, total - own) for (part, own), total in zip(sums, accumulate(own for _, own in sums))]
+    before = F.broadcast(ordered.sparkSession.createDataFrame(before, "_part int, _before long"))
+    upto = F.col("_before") + F.sum(weight).over(Window.partitionBy("_part").orderBy(by))
+    rows = ordered.join(before, "_part").withColumn("_upto", upto)
+    return rows.filter(F.floor(F.col("_upto") / step) > F.floor((F.col("_upto") - F.col(weight)) / step))
+
+
 def text_cuts(df: DataFrame, name: str, parts: int) -> list[str]:
     """The values of a text column at which its rows, in the order of the values, pass from one of ``parts`` equal parts to the next."""
     counts = df.filter(F.col(name).isNotNull()).groupBy(F.col(name).alias("value")).agg(F.count("*").alias("n"))
-    ordered = cut_lineage(counts.orderBy("value").withColumn("part", F.spark_partition_id()), "curve-values")
-    before, total = [], 0
-    for row in ordered.groupBy("part").agg(F.sum("n").alias("n")).orderBy("part").collect():
-        before.append((row["part"], total))
-        total += row["n"]
-    if not total:
-        return []
-    upto = F.col("before") + F.sum("n").over(Window.partitionBy("part").orderBy("value"))
-    placed = ordered.join(F.broadcast(df.sparkSession.createDataFrame(before, "part int, before long")), "part").withColumn("upto", upto)
-    passes = F.floor(F.col("upto") * parts / total) > F.floor((F.col("upto") - F.col("n")) * parts / total)
-    return sorted(r["value"] for r in placed.filter(passes).select("value").collect())
+    ordered = cut_lineage(counts.orderBy("value").withColumn("_part", F.spark_partition_id()), "curve-values")
+    sums = [tuple(r) for r in ordered.groupBy("_part").agg(F.sum("n")).orderBy("_part").collect()]
+    total = sum(n for _, n in sums)
+    return sorted(r["value"] for r in _crossings(ordered, sums, "value", "n", total / parts).select("value").collect())
 
 
 def _number(df: DataFrame, name: str, parts: int) -> Column:
@@ -95,14 +103,21 @@ def _told_apart(placed: DataFrame) -> DataFrame:
 
 
 def write_shards(
-    docs: DataFrame, columns: list[str], shards: int, folder: str | None = None, key: str = "doc_id", max_file_rows: int = 250_000
+    docs: DataFrame,
+    columns: list[str],
+    shards: int,
+    folder: str | None = None,
+    key: str = "doc_id",
+    max_file_rows: int = 250_000,
+    max_file_bytes: int = 128 << 20,
 ) -> DataFrame:
     """Write ``docs`` as ``shards`` shards along the curve over ``columns``, and return them as read back.
 
     Shard sizes differ by one row at most. Added columns: ``slot``, the row's
     place in its shard from 0 without gaps, and ``shard``; they are replaced if
-    they exist. A shard is a folder of files of at most about ``max_file_rows``
-    rows, each a run of the curve. ``key`` is a whole number that breaks ties; it may be null or repeated.
+    they exist. A shard is a folder of files, each a run of the curve of at most about
+    ``max_file_rows`` rows and, but for its first row, ``max_file_bytes`` of text.
+    ``key`` is a whole number that breaks ties; it may be null or repeated.
     ``folder`` must not exist; by default it is a new one under the checkpoint folder.
     """
     spark = docs.sparkSession
@@ -112,18 +127,22 @@ def write_shards(
     place = ["_curve", "_key", "_row"]
 
     # The place of every row in order, numbered inside each sorted part.
-    order = placed.select(place).orderBy(place)
+    texts = [F.coalesce(F.octet_length(f.name), F.lit(0)).cast("long") for f in docs.schema if isinstance(f.dataType, StringType)]
+    order = placed.select(*place, reduce(add, texts, F.lit(0).cast("long")).alias("_bytes")).orderBy(place)
     order = cut_lineage(order.withColumns({"_part": F.spark_partition_id(), "_id": F.monotonically_increasing_id()}), "curve-order")
-    parts = {r["_part"]: r["n"] for r in order.groupBy("_part").agg(F.count("*").alias("n")).collect()}
-    total = sum(parts.values())
+    parts = order.groupBy("_part").agg(F.count("*"), F.sum("_bytes")).orderBy("_part").collect()
+    part, sizes, sums = np.array(parts, np.int64).reshape(-1, 3).T
+    firsts, total = np.cumsum(sizes) - sizes, int(sizes.sum())
     runs = shards * max(1, -(-total // (shards * max_file_rows)))
     # Run r begins at row total * r // runs, which gives shards the same cuts however many runs they have.
-    begins = sorted({total * r // runs for r in range(1, runs)} - {0, total})
-    first, wanted = 0, []
-    for part in sorted(parts):
-        wanted += [((part << 33) + at - first,) for at in begins if first <= at < first + parts[part]]
-        first += parts[part]
-    edges = order.join(F.broadcast(spark.createDataFrame(wanted, "_id long")), "_id").orderBy("_id").select(place).collect()
+    # Where long texts lie together, more runs begin.
+    heavy = _crossings(order, list(zip(part.tolist(), sums.tolist())), "_id", "_bytes", max_file_bytes).select("_id").collect()
+    heavy = np.array([r["_id"] for r in heavy], np.int64)
+    heavy = firsts[np.searchsorted(part, heavy >> 33)] + (heavy & (1 << 33) - 1)
+    begins = sorted(({total * r // runs for r in range(1, runs)} | set(heavy.tolist())) - {0, total})
+    within = np.searchsorted(firsts, begins, side="right") - 1
+    wanted = (part[within] << 33) + np.array(begins, np.int64) - firsts[within]
+    edges = order.join(F.broadcast(spark.createDataFrame([(i,) for i in wanted.tolist()], "_id long")), "_id").orderBy("_id").select(place).collect()
     edges = np.array(edges, np.int64).reshape(-1, len(place))
 
     @F.pandas_udf("int")
