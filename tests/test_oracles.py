@@ -2,7 +2,7 @@
 
 import pytest
 
-from redd.plans import enrichment, history, names, preparation, report_tables, sites, summary, surveys
+from redd.plans import enrichment, estimates, history, names, preparation, report_tables, sites, summary, surveys
 from redd.streaming import summary as stream_summary
 from tests.conftest import assert_same_rows
 
@@ -50,6 +50,7 @@ CASES = {
     "extract_release_changes": (history.extract_release_changes, history.EXTRACT_RELEASE_CHANGES_SQL),
     "population_trends": (history.population_trends, history.POPULATION_TRENDS_SQL),
     "watershed_returns": (history.watershed_returns, history.WATERSHED_RETURNS_SQL),
+    "indicator_proxies": (estimates.indicator_proxies, estimates.INDICATOR_PROXIES_SQL),
     "stream_name_matches": (names.stream_name_matches, names.STREAM_NAME_MATCHES_SQL),
     "cu_coverage_table": (preparation.cu_coverage_table, report_tables.CU_COVERAGE_TABLE_SQL),
 }
