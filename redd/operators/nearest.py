@@ -13,6 +13,9 @@ from itertools import pairwise
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from redd.operators.joins import hashed
+from redd.session import cut_lineage
+
 EARTH_RADIUS_KM = 6371.0
 
 # How often the globe is halved, in either direction, for the cells of each depth. The last ones are about 100 m wide.
@@ -46,22 +49,21 @@ def nearest_places(points: DataFrame, places: DataFrame, group: str) -> DataFram
 
     ``points`` (``group``, LAT, LON) and ``places`` (the same and ID) have no repeated places and no nulls.
     Places at the same distance are told apart by the least ID. ``places`` is read several times.
+    The parts of the cells are measured twice, for the bound and for the choice, so that they need never be kept.
     """
     point = [group, "LAT", "LON"]
-    found = points.select(*point, F.lit(0).cast("long").alias("cell"))
+    found = cut_lineage(points.select(*point, F.lit(0).cast("long").alias("cell")), "near-cells")
     for outer, inner in pairwise(HALVINGS):
         ends = [end(value).alias(f"{name}_{axis}") for axis, value in _axes().items() for name, end in (("low", F.min), ("high", F.max))]
-        boxes = places.groupBy(group, _cell(outer).alias("cell"), _cell(inner).alias("part")).agg(*ends)
+        boxes = hashed(places.groupBy(group, _cell(outer).alias("cell"), _cell(inner).alias("part")).agg(*ends))
         least, most = F.lit(0.0), F.lit(0.0)
         for axis, at in _axes().items():
             below, above = F.col(f"low_{axis}") - at, at - F.col(f"high_{axis}")
             least += F.pow(F.greatest(below, above, F.lit(0.0)), 2)
             most += F.pow(F.greatest(-below, -above), 2)
-        near = found.join(boxes, [group, "cell"]).select(*point, "part", F.sqrt(least).alias("least"), F.sqrt(most).alias("most"))
-        # A point has some dozens of parts here, as few outer cells are left for it.
-        parts = near.groupBy(*point).agg(F.min("most").alias("bound"), F.collect_list(F.struct("part", "least")).alias("parts"))
-        kept = F.filter("parts", lambda p: p["least"] <= F.col("bound") + ROUNDING)
-        found = parts.select(*point, F.explode(kept["part"]).alias("cell"))
+        bounds = found.join(boxes, [group, "cell"]).groupBy(*point).agg(F.min(F.sqrt(most)).alias("bound"))
+        near = found.join(hashed(bounds), point).join(boxes, [group, "cell"]).where(F.sqrt(least) <= F.col("bound") + ROUNDING)
+        found = cut_lineage(near.select(*point, F.col("part").alias("cell")), "near-cells")
     ends = places.select(group, _cell(HALVINGS[-1]).alias("cell"), F.col("LAT").alias("to_lat"), F.col("LON").alias("to_lon"), "ID")
     distance = distance_km(F.col("LAT"), F.col("LON"), F.col("to_lat"), F.col("to_lon"))
     best = found.join(ends, [group, "cell"]).groupBy(*point).agg(F.min(F.struct(distance.alias("DISTANCE_KM"), "ID")).alias("best"))
