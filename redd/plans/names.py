@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from redd.functions.text import squish_upper
+from redd.operators.joins import hashed
 from redd.session import cut_lineage
 from redd.sources.tables import SurveyTables
 
@@ -22,17 +23,20 @@ def with_forms(names: DataFrame, name: str) -> DataFrame:
     """``names`` (distinct) with a row for each FORM that leaves out up to two characters.
 
     Two names whose edit distance is at most two have such a form in common. A
-    name of n characters has about n * n / 2 forms.
+    name of n characters has about n * n / 2 forms, which are told apart within its row.
     """
-    once = names.select(name, F.explode(F.array_distinct(F.concat(F.array(name), shortened(F.col(name))))).alias("FORM"))
-    twice = once.select(name, F.explode(F.concat(F.array("FORM"), shortened(F.col("FORM")))).alias("FORM"))
-    return twice.select(name, F.xxhash64("FORM").alias("FORM")).distinct()
+    once = F.array_distinct(F.concat(F.array(name), shortened(F.col(name))))
+    twice = F.flatten(F.transform(once, lambda form: F.concat(F.array(form), shortened(form))))
+    return names.select(name, F.explode(F.array_distinct(F.transform(twice, lambda form: F.xxhash64(form)))).alias("FORM"))
 
 
 def close_names(names: DataFrame, candidates: DataFrame) -> DataFrame:
-    """Pairs of a NAME and a CANDIDATE at an edit distance of at most MAX_DISTANCE, without comparing all names."""
-    pairs = with_forms(names, "NAME").join(with_forms(candidates, "CANDIDATE"), "FORM").select("NAME", "CANDIDATE").distinct()
-    return pairs.where(F.levenshtein("NAME", "CANDIDATE") <= MAX_DISTANCE)
+    """Pairs of a NAME and a CANDIDATE at an edit distance of at most MAX_DISTANCE, without comparing all names.
+
+    The forms take many times the room of the names, so neither side is broadcast.
+    """
+    pairs = with_forms(names, "NAME").join(hashed(with_forms(candidates, "CANDIDATE")), "FORM").select("NAME", "CANDIDATE")
+    return pairs.where(F.levenshtein("NAME", "CANDIDATE") <= MAX_DISTANCE).distinct()
 
 
 def suggest_streams(tables: SurveyTables) -> DataFrame:

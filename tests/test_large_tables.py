@@ -18,6 +18,13 @@ def _plan(df):
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def test_forms_of_names_are_not_broadcast(spark):
+    left, right = spark.createDataFrame([("ABCD",)], "NAME string"), spark.createDataFrame([("ABXY",), ("WXYZ",)], "CANDIDATE string")
+    found = names.close_names(left, right)
+    assert "Broadcast" not in _plan(found)
+    assert [tuple(r) for r in found.collect()] == [("ABCD", "ABXY")]
+
+
 def test_parts_of_cells_are_not_gathered(spark):
     points = spark.createDataFrame([("CO", 50.0, -120.0)], "code string, LAT double, LON double")
     places = spark.createDataFrame([("CO", 51.0, -120.0, 7), ("CO", -50.0, 60.0, 8)], "code string, LAT double, LON double, ID long")
