@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -22,42 +24,69 @@ LEAST_ESTIMATE = 0.01
 CODE = "SPECIES_QUALIFIED"
 
 
-def _year_sums(populations: pd.DataFrame) -> pd.DataFrame:
-    """What populations of one unit add to the equations of its years: a row for each year.
+class YearSums(NamedTuple):
+    """What populations of one unit add to the equations of its years.
 
-    Beside a column for each year, which says how far the two years share populations, ABOVE sums by how much the
+    SHARED says how far two years share populations, ABOVE sums by how much a
     year's logarithms lie above their population's mean, and N counts them.
     """
-    sizes = populations["YR"].str.len().to_numpy()
-    owner, logs = np.repeat(np.arange(len(sizes)), sizes), np.concatenate(populations["LOG"].to_list())
-    years, at = np.unique(np.concatenate(populations["YR"].to_list()), return_inverse=True)
-    counted = np.zeros((len(sizes), len(years)))
-    counted[owner, at] = 1
-    sums = pd.DataFrame(counted.T @ (counted / sizes[:, None]), years, years)
-    return sums.assign(ABOVE=np.bincount(at, logs - populations["MEAN"].to_numpy()[owner]), N=counted.sum(axis=0))
 
+    years: np.ndarray
+    shared: np.ndarray
+    above: np.ndarray
+    n: np.ndarray
+
+    @classmethod
+    def of(cls, sizes: np.ndarray, years: np.ndarray, above: np.ndarray) -> YearSums:
+        """The sums of populations with ``sizes`` counted years each, which lie one after another."""
+        years, at = np.unique(years, return_inverse=True)
+        counted = np.zeros((len(sizes), len(years)))
+        counted[np.repeat(np.arange(len(sizes)), sizes), at] = 1
+        return cls(years, counted.T @ (counted / sizes[:, None]), np.bincount(at, above), counted.sum(axis=0))
+
+    def __add__(self, other: YearSums) -> YearSums:
+        years = np.union1d(self.years, other.years)
+        total = YearSums(years, np.zeros((len(years), len(years))), np.zeros(len(years)), np.zeros(len(years)))
+        for part in (self, other):
+            at = np.searchsorted(years, part.years)
+            total.shared[np.ix_(at, at)] += part.shared
+            total.above[at] += part.above
+            total.n[at] += part.n
+        return total
+
+
+def _sum_rows(units: list[tuple[tuple, YearSums]]) -> pd.DataFrame:
+    """A row for each unit and year."""
+    sums = [s for _, s in units]
+    names = {c: [unit[i] for unit, s in units for _ in s.years] for i, c in enumerate(UNIT)}
+    values = {"YR": np.concatenate([s.years for s in sums]), "SHARED": [row for s in sums for row in s.shared]}
+    return pd.DataFrame(names | values | {"ABOVE": np.concatenate([s.above for s in sums]), "N": np.concatenate([s.n for s in sums])})
 
-def _add_populations(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """The sums of every unit of a partition that is sorted by unit."""
-
-    def rows(unit: tuple, sums: pd.DataFrame) -> pd.DataFrame:
-        years = sums.columns.drop(["ABOVE", "N"])
-        shared = sums[years].to_numpy()
-        return pd.DataFrame(dict(zip(UNIT, unit)) | {"YR": years.astype(int), "SHARED": list(shared), "ABOVE": sums["ABOVE"], "N": sums["N"]})
 
-    unit, total = None, None
+def _add_populations(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The sums of every unit of a partition that is sorted by unit. A unit may go on in the next batch."""
+    last = None
     for batch in batches:
-        for key, populations in batch.groupby(UNIT, sort=False):
-            sums = _year_sums(populations)
-            if key == unit:
-                total = total.add(sums, fill_value=0).fillna(0)
-                total = total[[*total.index, "ABOVE", "N"]]
+        sizes = batch["YR"].str.len().to_numpy()
+        years = np.concatenate(batch["YR"].to_list())
+        above = np.concatenate(batch["LOG"].to_list()) - np.repeat(batch["MEAN"].to_numpy(), sizes)
+        ends = np.concatenate([[0], np.cumsum(sizes)])
+        units = list(zip(*(batch[c] for c in UNIT)))
+        starts = [i for i, unit in enumerate(units) if i == 0 or unit != units[i - 1]]
+        whole = []
+        for start, end in pairwise([*starts, len(units)]):
+            at = slice(ends[start], ends[end])
+            sums = YearSums.of(sizes[start:end], years[at], above[at])
+            if last and last[0] == units[start]:
+                last = (last[0], last[1] + sums)
                 continue
-            if unit:
-                yield rows(unit, total)
-            unit, total = key, sums
-    if unit:
-        yield rows(unit, total)
+            if last:
+                whole.append(last)
+            last = (units[start], sums)
+        if whole:
+            yield _sum_rows(whole)
+    if last:
+        yield _sum_rows([last])
 
 
 def _solve_years(parts: pd.DataFrame) -> pd.DataFrame:

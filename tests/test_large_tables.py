@@ -31,3 +31,11 @@ def test_parts_of_cells_are_not_gathered(spark):
     found = nearest_places(points, places, "code")
     assert "collect_list" not in found._jdf.queryExecution().toString()
     assert [r.ID for r in found.collect()] == [7]
+
+
+def test_sums_of_years_add_up(spark):
+    sizes, years, above = np.array([2, 1, 2]), np.array([2001, 2000, 2002, 2000, 2002]), np.array([0.5, -0.5, 0.0, 1.0, -1.0])
+    whole = estimates.YearSums.of(sizes, years, above)
+    parts = estimates.YearSums.of(sizes[:1], years[:2], above[:2]) + estimates.YearSums.of(sizes[1:], years[2:], above[2:])
+    for one, other in zip(whole, parts):
+        np.testing.assert_allclose(one, other)
