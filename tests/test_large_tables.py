@@ -39,3 +39,18 @@ def test_sums_of_years_add_up(spark):
     parts = estimates.YearSums.of(sizes[:1], years[:2], above[:2]) + estimates.YearSums.of(sizes[1:], years[2:], above[2:])
     for one, other in zip(whole, parts):
         np.testing.assert_allclose(one, other)
+
+
+def test_partitioned_writes_need_no_sort(spark, tmp_path, monkeypatch):
+    name = "spark.sql.maxConcurrentOutputFileWriters"
+    before, seen = spark.conf.get(name), []
+    commit = sinks.open_partitions
+
+    def spied(session):
+        seen.append(session)
+        return commit(session)
+
+    monkeypatch.setattr(sinks, "open_partitions", spied)
+    version = sinks.write_versioned(spark.range(6).selectExpr("id", "id % 3 AS p"), str(tmp_path), partition_by=["p"])
+    assert seen and spark.conf.get(name) == before
+    assert sinks.read_version(spark, str(tmp_path), version).count() == 6
