@@ -4,8 +4,7 @@ A merge unions the table's current rows with new extract rows and keeps,
 per (POP_ID, ANALYSIS_YR), the greatest row under a total order: created
 time, then reported total return, then maximum estimate, then every other
 column in table order (NULL least everywhere). ``max`` over a struct of
-those fields is a combinable aggregate, so the merge is one map-side
-combined shuffle on the key, and because the winner depends only on the set
+those fields is an aggregate of one shuffle on the key, and because the winner depends only on the set
 of rows, batches merge the same in any order and a repeated batch changes
 nothing.
 """
@@ -31,8 +30,12 @@ def version_order(*others: str) -> Column:
 
 
 def current_versions(rows: DataFrame) -> DataFrame:
-    """One row per population-year: the winner of the version order."""
-    best = rows.groupBy(*KEY).agg(F.max(version_order()).alias("__best"))
+    """One row per population-year: the winner of the version order.
+
+    A population-year has few versions, so the rows are shuffled as they are.
+    Combining them before would sort whole rows in tasks as large as the files.
+    """
+    best = rows.repartition(*KEY).groupBy(*KEY).agg(F.max(version_order()).alias("__best"))
     return best.select(*[F.col(c) if c in KEY else F.col(f"__best.{c}").alias(c) for c in SURVEY_COLUMNS])
 
 

@@ -64,7 +64,8 @@ class BucketedTable:
         merged = combine(self._rows({b: versions[b] for b in touched if b in versions}), rows)
         version = sinks.new_version()
         dealt = merged.select(*self.schema.names, bucket.alias("_b")).hint("rebalance", "_b")
-        dealt.write.partitionBy("_b").parquet(f"{self.base}/data/{version}")
+        with sinks.open_partitions(self.spark):
+            dealt.write.partitionBy("_b").parquet(f"{self.base}/data/{version}")
         versions.update((b, version) for b in touched)
         listed = self.spark.createDataFrame([(version, b, v, self.buckets) for b, v in sorted(versions.items())], MANIFEST)
         listed.coalesce(1).write.json(f"{self.base}/manifests/{version}")

@@ -18,6 +18,11 @@ def _plan(df):
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def test_versions_are_shuffled_before_they_are_compared(spark):
+    plan = _plan(merge.current_versions(_surveys(spark, {}, {"AREA": 1})))
+    assert "Aggregate" in plan and "Aggregate" not in plan.split("Exchange")[-1]
+
+
 def test_forms_of_names_are_not_broadcast(spark):
     left, right = spark.createDataFrame([("ABCD",)], "NAME string"), spark.createDataFrame([("ABXY",), ("WXYZ",)], "CANDIDATE string")
     found = names.close_names(left, right)
