@@ -11,19 +11,34 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from redd.functions import classify, returns
-from redd.operators.joins import join_null_safe
+from redd.operators.joins import bounded_broadcast, join_null_safe, semi_null_safe
 from redd.plans.merge import KEY, PRIORITY, current_versions, version_order
 from redd.plans.surveys import TOTAL_RETURN_NEW_SQL_EXPR
 from redd.schemas import ENRICHED_SPECIES, SURVEY_COLUMNS, WINDOW_FROM_15
+from redd.session import cut_lineage
 from redd.sources.tables import read_surveys, read_table
 
 UNIT = ["SPECIES_QUALIFIED", "CU_INDEX"]
 
 
 def current_returns(surveys: DataFrame) -> DataFrame:
-    """POP_ID, ANALYSIS_YR, SPECIES and RETURN of every current row that has a return."""
-    rows = current_versions(surveys).select(*KEY, "SPECIES", returns.total_return_recalc().alias("RETURN"))
-    return rows.where("RETURN is not null")
+    """POP_ID, ANALYSIS_YR, SPECIES and RETURN of every current row that has a return.
+
+    The first columns of the version order nearly always decide, so only these and the two
+    values are compared. Whole rows are compared for population-years where versions with other values tie in them.
+    """
+    values = surveys.select(*KEY, *PRIORITY, "SPECIES", returns.total_return_recalc().alias("RETURN"))
+    # Equal for equal values only. The hash skips nulls, so it also takes which values are missing.
+    mark = F.xxhash64(F.isnull("SPECIES"), F.isnull("RETURN"), "SPECIES", "RETURN")
+    best = values.groupBy(*KEY).agg(
+        F.max(F.struct(*PRIORITY, mark.alias("MARK"), "SPECIES", "RETURN")).alias("BEST"),
+        F.max(F.struct(*PRIORITY, F.bitwise_not(mark).alias("MARK"))).alias("LEAST"),
+    )
+    best = best.select(*KEY, "BEST.SPECIES", "BEST.RETURN", (F.col("BEST.MARK") != F.bitwise_not("LEAST.MARK")).alias("TIED"))
+    best = cut_lineage(best.where("TIED or RETURN is not null"), "current-returns")
+    tied = bounded_broadcast(best.where("TIED").select(*KEY))
+    resolved = current_versions(semi_null_safe(surveys, tied, KEY)).select(*KEY, "SPECIES", returns.total_return_recalc().alias("RETURN"))
+    return best.where("not TIED").drop("TIED").unionByName(resolved.where("RETURN is not null"))
 
 
 def plausible(value: Column) -> Column:

@@ -18,6 +18,20 @@ def _plan(df):
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def test_current_returns_leave_other_columns_unread(spark):
+    table = _surveys(spark, {"SPECIES": "Coho", "TOTAL_RETURN_TO_RIVER": 4.0}, {"SPECIES": "Chum", "TOTAL_RETURN_TO_RIVER": 3.0})
+    unread = table.withColumn("GAZETTED_NAME", F.raise_error(F.lit("read")).cast("string"))
+    assert [tuple(r) for r in history.current_returns(unread).collect()] == [(1, 2000, "Coho", 4.0)]
+
+
+@pytest.mark.parametrize("values", [[("Coho", 1.0), ("Chum", 2.0)], [(None, 1.0), ("Chum", None)], [("Coho", None), ("Coho", 5.0)]])
+def test_current_returns_of_tied_versions(spark, values):
+    # The area decides, as it comes before the values in the version order.
+    rows = [{"AREA": -i, "SPECIES": s, "OTHER_REMOVALS": r} for i, (s, r) in enumerate(values)]
+    found = [tuple(r) for r in history.current_returns(_surveys(spark, *rows, *rows)).collect()]
+    assert found == ([(1, 2000, *values[0])] if values[0][1] is not None else [])
+
+
 def test_versions_are_shuffled_before_they_are_compared(spark):
     plan = _plan(merge.current_versions(_surveys(spark, {}, {"AREA": 1})))
     assert "Aggregate" in plan and "Aggregate" not in plan.split("Exchange")[-1]
