@@ -32,6 +32,22 @@ def test_current_returns_of_tied_versions(spark, values):
     assert found == ([(1, 2000, *values[0])] if values[0][1] is not None else [])
 
 
+def test_shares_of_the_maximum_are_attached_without_a_sort(spark):
+    rows = spark.createDataFrame([("a", "Recent", 2.0), ("a", "Historical", 4.0), (None, "Recent", 0.0)], "G string, EPOCH string, ESCAPEMENT double")
+    found = enrichment.with_maxima(rows, ["G"])
+    assert "ShuffledHashJoin" in _plan(found)
+    assert {(r.G, r.EPOCH, r.PMAX, r.PMAX_EPOCH) for r in found.collect()} == {
+        ("a", "Recent", 0.5, 1.0), ("a", "Historical", 1.0, 1.0), (None, "Recent", None, None)
+    }
+
+
+def test_scores_are_attached_without_a_sort(spark):
+    rows = spark.createDataFrame([("A", "Coho", "Fall", 1.0), ("A", "Coho", "Fall", 3.0)], "WATERBODY string, SPECIES string, RUN_TYPE_STD string, ESCAPEMENT double")
+    found = surveys.with_zscore(rows)
+    assert "ShuffledHashJoin" in _plan(found)
+    assert sorted(round(r.Z, 3) for r in found.collect()) == [-0.707, 0.707]
+
+
 def test_versions_are_shuffled_before_they_are_compared(spark):
     plan = _plan(merge.current_versions(_surveys(spark, {}, {"AREA": 1})))
     assert "Aggregate" in plan and "Aggregate" not in plan.split("Exchange")[-1]
