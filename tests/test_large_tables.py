@@ -32,6 +32,15 @@ def test_current_returns_of_tied_versions(spark, values):
     assert found == ([(1, 2000, *values[0])] if values[0][1] is not None else [])
 
 
+def test_repeated_years_compare_digests(spark, monkeypatch):
+    # A value that changes its column makes another version, an equal row doesn't.
+    rows = [{"LOCAL_NAME_1": "A"}, {"LOCAL_NAME_2": "A"}, {"LOCAL_NAME_2": "A"}, {"POP_ID": 2}]
+    monkeypatch.setattr(surveys, "read_surveys", lambda *_: _surveys(spark, *rows))
+    found = surveys.repeated_population_years(spark, "")
+    assert "Join" not in _plan(found)
+    assert [tuple(r)[:4] for r in found.collect()] == [(1, 2000, 3, 2)]
+
+
 def test_shares_of_the_maximum_are_attached_without_a_sort(spark):
     rows = spark.createDataFrame([("a", "Recent", 2.0), ("a", "Historical", 4.0), (None, "Recent", 0.0)], "G string, EPOCH string, ESCAPEMENT double")
     found = enrichment.with_maxima(rows, ["G"])
