@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 
 from redd.schemas import SITE_COLUMNS, SURVEY_COLUMNS
 from redd.sources import ingest
-from redd.sources.tables import TABLE_SCHEMAS, read_table, table_path
+from redd.sources.records import read_records
+from redd.sources.sinks import CSV_READ_OPTIONS
+from redd.sources.tables import TABLE_SCHEMAS, read_table, read_text_fields, table_path
 
 
 def blank_as_missing(df):
@@ -79,3 +81,37 @@ def test_site_text_tells_empty_from_missing(spark, tmp_path):
     ingest.load_text_extracts(spark, str(tmp_path), str(tmp_path / "data"), ["system_sites"])
     rows = sorted(map(tuple, read_table(spark, str(tmp_path / "data"), "system_sites").collect()), key=str)
     assert rows == [("A CREEK", None, 1.5, "CO", 7, None, "", "CO-03", "", "Y", "", ""), (None, None, None, "", None, "", "", "", "", "", "", "")]
+
+
+@pytest.fixture
+def small_parts(spark):
+    """Files are cut into parts of 50 bytes, so that records go on in other parts."""
+    sizes = {"spark.sql.files.maxPartitionBytes": "50b", "spark.sql.files.openCostInBytes": "1b"}
+    before = {name: spark.conf.get(name) for name in sizes}
+    for name, value in sizes.items():
+        spark.conf.set(name, value)
+    yield
+    for name, value in before.items():
+        spark.conf.set(name, value)
+
+
+def test_one_file_is_read_by_many_tasks(spark, tmp_path, small_parts):
+    header = ",".join(c for c in TABLE_SCHEMAS["interest_streams"].fieldNames())
+    names = [f"CREEK\n{i}" for i in range(40)]
+    (tmp_path / "interest_streams.csv").write_text("\n".join([header, *(f'"{n}"' + "," * header.count(",") for n in names)]))
+    rows = read_text_fields(spark, str(tmp_path), "interest_streams")
+    assert rows.select("WATERBODY").where("WATERBODY is not null").rdd.getNumPartitions() > 1
+    assert sorted(r.WATERBODY for r in rows.collect()) == sorted(names)
+
+
+@pytest.mark.parametrize("line_end", ["\n", "\r\n", "\r"])
+def test_records_equal_those_of_whole_files(spark, tmp_path, small_parts, line_end):
+    # Made up for the test, with misplaced quotes, blank lines, and rows that are too short or too long.
+    lines = ["\ufeffA,B,C", *(",".join(['"x', 'y""', f'{i}"', f, "last"]) for i, (f, _) in enumerate(FIELDS)), ""]
+    lines += ['5" pipe,"q"x,"a,b"', '"q" ,a""b', '1,2,3,4', '"' + f"long{line_end}" * 40 + '",b,c', "end,,"]
+    for name in ("one", "two"):
+        (tmp_path / f"{name}.csv").write_bytes(line_end.join([*lines, name]).encode())
+    want = spark.read.options(**CSV_READ_OPTIONS).csv(str(tmp_path))
+    got = read_records(spark, str(tmp_path), CSV_READ_OPTIONS)
+    assert got.columns == want.columns
+    assert sorted(map(repr, got.collect())) == sorted(map(repr, want.collect()))
