@@ -50,6 +50,19 @@ def test_shares_of_the_maximum_are_attached_without_a_sort(spark):
     }
 
 
+def test_enrichment_joins_survey_rows_once(spark):
+    # However many focus species and site rows repeat a row, it isn't sent again for its maxima and score.
+    rows = [{"ANALYSIS_YR": y, "WATERBODY": w, "SPECIES": "Coho", "TOTAL_RETURN_TO_RIVER": r} for y, w, r in ((2000, "A", 1.0), (2001, "a", 4.0), (2006, "A", 3.0))]
+    returns = surveys.with_returns(_surveys(spark, *rows, {"POP_ID": 2, "WATERBODY": "A", "SPECIES": "Coho", "TOTAL_RETURN_TO_RIVER": 9.0}))
+    returns = returns.withColumn("ESCAPEMENT", F.col("TOTAL_RETURN_TO_RIVER"))
+    sites = [(focus, 1, code, "CO", "Unit", "CO-1", "A", "Y") for focus in ("Coho", "Chum") for code in ("CO", "CM")]
+    isites = spark.createDataFrame(sites, "FOCUS_SPECIES string, POP_ID long, " + ", ".join(f"{c} string" for c in enrichment.SITE_JOIN_COLUMNS))
+    found = enrichment.enrich(returns, isites, isites_bound=len(sites))
+    assert _plan(found).count("Join") == 1
+    got = [(r.ANALYSIS_YR, r.MAX_ESC, r.PMAX, r.MAX_ESC_EPOCH, r.Z is None) for r in found.collect()]
+    assert sorted(got) == [(2000, 4.0, 0.25, 4.0, False)] * 4 + [(2001, 4.0, 1.0, 4.0, True)] * 4 + [(2006, 4.0, 0.75, 3.0, False)] * 4
+
+
 def test_scores_are_attached_without_a_sort(spark):
     rows = spark.createDataFrame([("A", "Coho", "Fall", 1.0), ("A", "Coho", "Fall", 3.0)], "WATERBODY string, SPECIES string, RUN_TYPE_STD string, ESCAPEMENT double")
     found = surveys.with_zscore(rows)
